@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import cleaning
-from farebox.plans import demand, fleet, outliers, quality, revenue
+import posixpath
+
+from farebox.plans import charts, demand, fleet, outliers, quality, report, revenue
 from farebox.plans import rides as rides_plan
-from farebox.sources.csv import parse_csv_lines
+from farebox.sources.csv import parse_csv_lines, read_result_csv, write_result_csv as write_csv
+from farebox.sources.locations import output_root
 from farebox.sources.tables import read_fare_data, read_table, read_trip_data
 from farebox.schemas import FARE_SCHEMA, TRIP_SCHEMA
 
@@ -255,3 +258,31 @@ def overlapping_driver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rising_earnings_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.rising_earnings_streaks(load_rides(spark, data_dir))
+
+
+# Charts and the batch report -----------------------------------------------
+
+def bar_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charts.bar_chart_series(load_rides(spark, data_dir))
+
+
+def line_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charts.line_chart_series(load_rides(spark, data_dir))
+
+
+def write_result_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the weekend busy hours to a CSV folder and return what the folder holds."""
+    folder = out_dir or posixpath.join(output_root(spark), "write_result_csv", "weekend_busy_hours")
+    result = demand.weekend_busy_hours(load_rides(spark, data_dir))
+    write_csv(result, folder)
+    return read_result_csv(spark, folder, result.schema)
+
+
+def taxi_batch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the raw CSV line tables, build rides and write all 24 analyses as CSV.
+
+    Runs the writes eagerly; returns one (result_name, row_count) row per analysis.
+    """
+    folder = out_dir or posixpath.join(output_root(spark), "taxi_batch_report")
+    rides = report.rides_from_csv_lines(read_table(spark, data_dir, "trip_csv"), read_table(spark, data_dir, "fare_csv"))
+    return report.run_report(spark, rides, folder)

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators import cleaning
 import posixpath
 
-from farebox.plans import charts, demand, fleet, outliers, quality, report, revenue
+from farebox.plans import approx, charts, demand, fleet, outliers, quality, report, revenue
 from farebox.plans import rides as rides_plan
 from farebox.sources.csv import parse_csv_lines, read_result_csv, write_result_csv as write_csv
-from farebox.sources.locations import output_root
+from farebox.sources.locations import checkpoint_root, output_root
 from farebox.sources.tables import read_fare_data, read_table, read_trip_data
 from farebox.schemas import FARE_SCHEMA, TRIP_SCHEMA
 
@@ -260,6 +260,11 @@ def rising_earnings_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.rising_earnings_streaks(load_rides(spark, data_dir))
 
 
+def driver_vehicle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return fleet.driver_vehicle_components(load_rides(spark, data_dir))
+
+
 # Charts and the batch report -----------------------------------------------
 
 def bar_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,3 +291,21 @@ def taxi_batch_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = out_dir or posixpath.join(output_root(spark), "taxi_batch_report")
     rides = report.rides_from_csv_lines(read_table(spark, data_dir, "trip_csv"), read_table(spark, data_dir, "fare_csv"))
     return report.run_report(spark, rides, folder)
+
+
+# Approximate answers and sampling ------------------------------------------
+
+def approx_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_fare_percentiles(load_rides(spark, data_dir))
+
+
+def approx_distinct_drivers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_drivers_daily(load_rides(spark, data_dir))
+
+
+def approx_zero_tip_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_zero_tip_drivers(load_rides(spark, data_dir))
+
+
+def stratified_ride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.stratified_ride_sample(load_rides(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.plans import demand, fleet, revenue
@@ -17,10 +17,11 @@ from farebox.plans import demand, fleet, revenue
 BAR_LIMIT = 20
 
 # Bar charts: result name -> (analysis, x column, y column, order of the first rows or None).
-# None means "y descending, then x ascending"; the two ordered results keep their own order.
-BAR_CHARTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str, list[Column] | None]] = {
-    "weekend_busy_hours": (demand.weekend_busy_hours, "hour", "count", [F.col("count").desc(), F.col("hour").asc()]),
-    "avg_total_by_passengers": (revenue.avg_total_by_passengers, "passenger_count", "avg_total", [F.col("passenger_count").asc()]),
+# An order is a list of (column, ascending) pairs; None means "y descending, then x
+# ascending". The two results with an order of their own keep it.
+BAR_CHARTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str, list[tuple[str, bool]] | None]] = {
+    "weekend_busy_hours": (demand.weekend_busy_hours, "hour", "count", [("count", False), ("hour", True)]),
+    "avg_total_by_passengers": (revenue.avg_total_by_passengers, "passenger_count", "avg_total", [("passenger_count", True)]),
     "vendor_peak_hour": (revenue.vendor_peak_hour, "vendor_id", "total_revenue", None),
     "revenue_by_payment_type": (revenue.revenue_by_payment_type, "payment_type", "total_revenue", None),
     "zero_tip_drivers": (fleet.zero_tip_drivers, "hack_license", "count", None),
@@ -39,11 +40,13 @@ LINE_CHARTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str]] = {
 }
 
 
-def bar_series(result: DataFrame, chart: str, x: str, y: str, order: list[Column] | None = None, limit: int = BAR_LIMIT) -> DataFrame:
+def bar_series(
+    result: DataFrame, chart: str, x: str, y: str, order: list[tuple[str, bool]] | None = None, limit: int = BAR_LIMIT
+) -> DataFrame:
     """The first ``limit`` rows of a result in ``order`` (default y descending,
     then x ascending), reduced to one mean ``y`` per distinct ``x``."""
-    order = order or [F.col(y).desc(), F.col(x).asc()]
-    head = result.orderBy(*order).limit(limit)
+    order = order or [(y, False), (x, True)]
+    head = result.orderBy(*[F.col(c).asc() if up else F.col(c).desc() for c, up in order]).limit(limit)
     return head.groupBy(x).agg(F.avg(y).alias("y")).select(
         F.lit(chart).alias("chart"), F.col(x).cast("string").alias("x"), "y"
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.models import demand_models, rides_models
 from farebox.operators import cleaning
 import posixpath
 
@@ -309,3 +310,29 @@ def approx_zero_tip_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_ride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.stratified_ride_sample(load_rides(spark, data_dir))
+
+
+# Models --------------------------------------------------------------------
+
+def tip_amount_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides_models.tip_amount_regression(load_rides(spark, data_dir))
+
+
+def trip_duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides_models.trip_duration_regression(load_rides(spark, data_dir))
+
+
+def payment_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides_models.payment_type_classifier(load_rides(spark, data_dir))
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand_models.hourly_demand_forecast(load_rides(spark, data_dir))
+
+
+def pickup_zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand_models.pickup_zone_clusters(read_trip_data(spark, data_dir))
+
+
+def fare_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand_models.fare_anomaly_scores(load_rides(spark, data_dir))

@@ -18,7 +18,7 @@ from farebox.plans import approx, charts, demand, fleet, outliers, quality, repo
 from farebox.plans import rides as rides_plan
 from farebox.sources.csv import parse_csv_lines, read_result_csv, write_result_csv as write_csv
 from farebox.sources.locations import checkpoint_root, output_root
-from farebox.sources.tables import read_fare_data, read_table, read_trip_data
+from farebox.sources.tables import read_csv_lines, read_fare_data, read_trip_data
 from farebox.schemas import FARE_SCHEMA, TRIP_SCHEMA
 
 
@@ -46,11 +46,11 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_csv_lines(read_table(spark, data_dir, "trip_csv"), TRIP_SCHEMA)
+    return parse_csv_lines(read_csv_lines(spark, data_dir, "trip_csv"), TRIP_SCHEMA)
 
 
 def scan_fare_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_csv_lines(read_table(spark, data_dir, "fare_csv"), FARE_SCHEMA)
+    return parse_csv_lines(read_csv_lines(spark, data_dir, "fare_csv"), FARE_SCHEMA)
 
 
 # The 24 analyses -------------------------------------------------------------
@@ -290,7 +290,7 @@ def taxi_batch_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     Runs the writes eagerly; returns one (result_name, row_count) row per analysis.
     """
     folder = out_dir or posixpath.join(output_root(spark), "taxi_batch_report")
-    rides = report.rides_from_csv_lines(read_table(spark, data_dir, "trip_csv"), read_table(spark, data_dir, "fare_csv"))
+    rides = report.rides_from_csv_lines(read_csv_lines(spark, data_dir, "trip_csv"), read_csv_lines(spark, data_dir, "fare_csv"))
     return report.run_report(spark, rides, folder)
 
 

@@ -19,12 +19,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    De-duplication and the ride join keep every key they have seen (late
+    records are never dropped), so state grows with the distinct records; the
+    RocksDB provider holds it on local disk instead of the executor heap. The
+    provider is recorded in each query's checkpoint, so restarts keep it.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None) in (None, "", DEFAULT_PROVIDER):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+
+
 def start_append(df: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append a stream to a Parquet table folder.
 
     With ``available_now`` the query processes what has arrived and stops
     (an incremental batch run); otherwise it keeps running on new files.
     """
+    prefer_disk_state(df.sparkSession)
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -48,6 +66,7 @@ class ChangelogWriter:
 def start_changelog(
     df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint_dir: str, output_mode: str = "update"
 ) -> StreamingQuery:
+    prefer_disk_state(df.sparkSession)
     return (
         df.writeStream.outputMode(output_mode)
         .foreachBatch(fn)

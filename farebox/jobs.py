@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.models import demand_models, rides_models
 from farebox.operators import cleaning
+from farebox.operators.materialize import materialize
 import posixpath
 
 from farebox.plans import approx, charts, demand, fleet, outliers, quality, report, revenue
@@ -23,10 +24,20 @@ from farebox.schemas import FARE_SCHEMA, TRIP_SCHEMA
 
 
 def load_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides table built from the trip and fare tables of ``data_dir``."""
+    """The rides table built from the trip and fare tables of ``data_dir`` (lazy)."""
     return rides_plan.build_rides(read_trip_data(spark, data_dir), read_fare_data(spark, data_dir))
 
 
+def saved_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides table computed once and saved to the checkpoint folder.
+
+    For analyses that read rides more than once (a key list and the rides it
+    selects, several results of one chart set, model fitting and scoring):
+    without it every read would redo the cleaning and the join.
+    """
+    return materialize(load_rides(spark, data_dir))
+
+
 # Preparation ---------------------------------------------------------------
 
 def clean_trip_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +79,7 @@ def longest_trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.duration_deviation(load_rides(spark, data_dir))
+    return outliers.duration_deviation(saved_rides(spark, data_dir))
 
 
 def tip_exceeds_fare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +103,7 @@ def cost_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.driver_running_total(load_rides(spark, data_dir))
+    return fleet.driver_running_total(saved_rides(spark, data_dir))
 
 
 def short_expensive_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +143,7 @@ def busy_vehicle_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_drivers_best_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.top_drivers_best_trips(load_rides(spark, data_dir))
+    return fleet.top_drivers_best_trips(saved_rides(spark, data_dir))
 
 
 def high_fee_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +169,7 @@ def daily_card_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_driver_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.top_driver_rides(load_rides(spark, data_dir))
+    return fleet.top_driver_rides(saved_rides(spark, data_dir))
 
 
 # Data quality --------------------------------------------------------------
@@ -269,11 +280,11 @@ def driver_vehicle_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # Charts and the batch report -----------------------------------------------
 
 def bar_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.bar_chart_series(load_rides(spark, data_dir))
+    return charts.bar_chart_series(saved_rides(spark, data_dir))
 
 
 def line_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.line_chart_series(load_rides(spark, data_dir))
+    return charts.line_chart_series(saved_rides(spark, data_dir))
 
 
 def write_result_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -305,7 +316,7 @@ def approx_distinct_drivers_daily(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_zero_tip_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_zero_tip_drivers(load_rides(spark, data_dir))
+    return approx.approx_zero_tip_drivers(saved_rides(spark, data_dir))
 
 
 def stratified_ride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,15 +326,15 @@ def stratified_ride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models --------------------------------------------------------------------
 
 def tip_amount_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rides_models.tip_amount_regression(load_rides(spark, data_dir))
+    return rides_models.tip_amount_regression(saved_rides(spark, data_dir))
 
 
 def trip_duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rides_models.trip_duration_regression(load_rides(spark, data_dir))
+    return rides_models.trip_duration_regression(saved_rides(spark, data_dir))
 
 
 def payment_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rides_models.payment_type_classifier(load_rides(spark, data_dir))
+    return rides_models.payment_type_classifier(saved_rides(spark, data_dir))
 
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,4 +346,4 @@ def pickup_zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand_models.fare_anomaly_scores(load_rides(spark, data_dir))
+    return demand_models.fare_anomaly_scores(saved_rides(spark, data_dir))

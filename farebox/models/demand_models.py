@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farebox.functions import day_of_week, hour_of_day, hour_start
 from farebox.models.features import assembler, categorical_stages, clean_number, with_time_features
 from farebox.operators.cleaning import valid_trip
+from farebox.operators.materialize import materialize
 from farebox.schemas import RIDE_KEYS
 
 # Default forecast set-up: the hours of January 2013, forecasting from 2013-01-25.
@@ -66,9 +67,11 @@ def hourly_demand_forecast(
     the ratio of the last training week's volume to the profile's volume.
     Everything is a grouped aggregate over the hour grid.
     """
-    filled = hourly_counts_filled(rides, list(vendors), range_start, range_end).withColumn(
-        "_dow", day_of_week("time_hr")
-    ).withColumn("_hour", hour_of_day("time_hr"))
+    filled = materialize(
+        hourly_counts_filled(rides, list(vendors), range_start, range_end)
+        .withColumn("_dow", day_of_week("time_hr"))
+        .withColumn("_hour", hour_of_day("time_hr"))
+    )
     cutoff = F.lit(forecast_start).cast("timestamp_ntz")
     train = filled.where(F.col("time_hr") < cutoff)
     profile = train.groupBy("vendor_id", "_dow", "_hour").agg(
@@ -102,11 +105,9 @@ def pickup_zone_clusters(trips: DataFrame, zones: int = 12, seed: int = 7) -> Da
     and the mean distance and duration of trips starting there.
     """
     lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
-    located = trips.where(
-        valid_trip()
-        & lon.between(*CITY_LONGITUDE)
-        & lat.between(*CITY_LATITUDE)
-    ).distinct()
+    located = materialize(
+        trips.where(valid_trip() & lon.between(*CITY_LONGITUDE) & lat.between(*CITY_LATITUDE)).distinct()
+    )
     vec = VectorAssembler(inputCols=["pickup_longitude", "pickup_latitude"], outputCol="features")
     km = KMeans(k=zones, seed=seed, featuresCol="features", predictionCol="zone", maxIter=30)
     model = Pipeline(stages=[vec, km]).fit(located)

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.operators.materialize import materialize
+
 _BUCKET = "_bucket"
 
 
@@ -36,10 +38,11 @@ def running_sum(
     ``bucket`` must be monotone in ``order`` (a row in an earlier bucket always
     comes first), e.g. the date or the minute of the ordering timestamp.
     Computed as a running sum within each (keys, bucket) plus the total of all
-    earlier buckets of the key.
+    earlier buckets of the key. The input feeds both parts, so it is saved
+    once (``materialize``) rather than computed twice.
     """
     keys = list(keys)
-    df = df.withColumn(_BUCKET, bucket)
+    df = materialize(df.withColumn(_BUCKET, bucket))
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -63,21 +66,22 @@ def neighbour_times(
     keys: Sequence[str],
     time_col: str,
     bucket: Column | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Distinct (keys, time) pairs with the previous and next distinct time of
     the same key: columns ``keys..., time_col, prev_time, next_time``.
 
     Null times are ignored. ``bucket`` defaults to the calendar date of the
-    time; it must be monotone in time.
+    time; it must be monotone in time. With ``unique`` the input already has
+    one row per (keys, time); it is then not de-duplicated and all its other
+    columns are kept.
     """
     keys = list(keys)
     t = F.col(time_col)
-    points = (
-        df.select(*keys, time_col)
-        .where(t.isNotNull())
-        .distinct()
-        .withColumn(_BUCKET, bucket if bucket is not None else F.to_date(t))
-    )
+    points = df.where(t.isNotNull())
+    if not unique:
+        points = points.select(*keys, time_col).distinct()
+    points = materialize(points.withColumn(_BUCKET, bucket if bucket is not None else F.to_date(t)))
     within = Window.partitionBy(*keys, _BUCKET).orderBy(time_col)
     local = points.withColumn("_prev", F.lag(t).over(within)).withColumn("_next", F.lead(t).over(within))
     edges = points.groupBy(*keys, _BUCKET).agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
@@ -88,9 +92,11 @@ def neighbour_times(
         F.lag("_last").over(across).alias("_prev_bucket"),
         F.lead("_first").over(across).alias("_next_bucket"),
     )
+    carried = [c for c in points.columns if c not in (*keys, time_col, _BUCKET)]
     return local.join(edges, [*keys, _BUCKET]).select(
         *keys,
         time_col,
+        *carried,
         F.coalesce("_prev", "_prev_bucket").alias("prev_time"),
         F.coalesce("_next", "_next_bucket").alias("next_time"),
     )

@@ -51,22 +51,62 @@ def hourly_demand_filled(rides: DataFrame, window_hours: int = 3) -> DataFrame:
     """Rides per vendor for every clock hour from the first to the last pickup
     hour, empty hours as 0, with a calendar moving mean over ``window_hours``.
 
-    The hour grid is generated per vendor with ``sequence`` + ``explode`` from
-    the span's two bounds (one row), then the counts are joined onto it; no
-    cross join. The grid has one row per vendor and hour of the span.
+    Built from the hourly counts alone (one pass over rides): each present
+    hour also emits the empty hours up to the vendor's next present hour (or
+    the span's end), and a vendor's first hour emits the empty hours from the
+    span's start. The span's bounds come from a window over the hourly counts,
+    at most one row per vendor and hour of the span.
     """
     hourly = rides.groupBy("vendor_id", hour_start().alias("time_hr")).agg(F.count(F.lit(1)).alias("rides"))
-    span = hourly.agg(F.min("time_hr").alias("_lo"), F.max("time_hr").alias("_hi")).withColumn("_one", F.lit(1))
-    vendors = hourly.select("vendor_id").distinct().withColumn("_one", F.lit(1))
-    grid = vendors.join(F.broadcast(span), "_one").select(
+    return moving_mean(
+        fill_gaps(hourly, "vendor_id", "time_hr", "rides", F.expr("INTERVAL 1 HOUR")),
         "vendor_id",
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("time_hr"),
+        "time_hr",
+        "rides",
+        window_hours,
+        "moving_avg_3h",
     )
-    filled = grid.join(hourly, ["vendor_id", "time_hr"], "left").select(
-        "vendor_id", "time_hr", F.coalesce("rides", F.lit(0)).cast("long").alias("rides")
+
+
+def fill_gaps(df: DataFrame, key: str | None, time_col: str, value: str, step) -> DataFrame:
+    """Add rows with ``value`` 0 for every missing step between the overall first
+    and last ``time_col``, per ``key`` (or overall when ``key`` is None).
+
+    ``df`` has one row per (key, time). The output has one row per key and
+    step of the span, in the columns ``key, time_col, value``.
+    """
+    t = F.col(time_col)
+    everything = Window.partitionBy()
+    per_key = Window.partitionBy(key).orderBy(time_col) if key else Window.orderBy(time_col)
+    bounds = (
+        df.withColumn("_lo", F.min(t).over(everything))
+        .withColumn("_hi", F.max(t).over(everything))
+        .withColumn("_next", F.lead(t).over(per_key))
+        .withColumn("_first", F.lag(t).over(per_key).isNull())
     )
-    w = Window.partitionBy("vendor_id").orderBy("time_hr").rowsBetween(-(window_hours - 1), 0)
-    return filled.withColumn("moving_avg_3h", F.avg("rides").over(w))
+    after_from, after_to = t + step, F.coalesce(F.col("_next") - step, F.col("_hi"))
+    before_from, before_to = F.col("_lo"), t - step
+
+    def steps(lo, hi, use):
+        return F.when(use & (lo <= hi), F.sequence(lo, hi, step)).otherwise(F.array().cast(f"array<{df.schema[time_col].dataType.simpleString()}>"))
+
+    filled = bounds.select(
+        *([key] if key else []),
+        F.explode(
+            F.concat(
+                F.array(F.struct(t.alias("t"), F.col(value).cast("long").alias("v"))),
+                F.transform(steps(before_from, before_to, F.col("_first")), lambda x: F.struct(x.alias("t"), F.lit(0).cast("long").alias("v"))),
+                F.transform(steps(after_from, after_to, F.lit(True)), lambda x: F.struct(x.alias("t"), F.lit(0).cast("long").alias("v"))),
+            )
+        ).alias("_p"),
+    )
+    return filled.select(*([key] if key else []), F.col("_p.t").alias(time_col), F.col("_p.v").alias(value))
+
+
+def moving_mean(df: DataFrame, key: str | None, time_col: str, value: str, rows: int, out: str) -> DataFrame:
+    """Mean of ``value`` over this row and the ``rows - 1`` before it in time order, per ``key``."""
+    w = (Window.partitionBy(key) if key else Window.partitionBy()).orderBy(time_col).rowsBetween(-(rows - 1), 0)
+    return df.withColumn(out, F.avg(value).over(w))
 
 
 WEEKEND_BUSY_HOURS_SQL = with_rides(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import day_of_week, distance_band, pickup_date, seconds_between
+from farebox.operators.materialize import materialize
 from farebox.operators.ranking import top_k_with_ties
 from farebox.operators.sequences import count_before
 from farebox.plans.sql import CLEAN_TRIPS_SQL, DATE_SQL, DAY_SQL, DIST_CAT_SQL, RIDE_COLUMNS_SQL, with_rides
@@ -74,28 +75,27 @@ def overlapping_driver_trips(rides: DataFrame) -> DataFrame:
     in a driver's rides), the number of such B is the number of the driver's
     pickups before A's dropoff minus those at or before A's pickup; both are
     as-of counts over the driver's timeline (``count_before``), which stays
-    balanced however many rides one licence carries.
+    balanced however many rides one licence carries. Rides are first reduced
+    to distinct (driver, vehicle, pickup, dropoff) with their multiplicity,
+    saved once, and expanded back to one row per ride at the end.
     """
+    cols = ["hack_license", "medallion", "pickup_datetime", "dropoff_datetime"]
+    a = materialize(rides.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
     driver = ["hack_license"]
-    pickups = rides.select(*driver, F.col("pickup_datetime").alias("t"), F.lit(1).alias("w"))
+    pickups = a.select(*driver, F.col("pickup_datetime").alias("t"), F.col("_n").alias("w"))
     before_dropoff = count_before(
-        pickups, rides.select(*driver, F.col("dropoff_datetime").alias("t")), driver, "t", "w", "n_before_dropoff"
+        pickups, a.select(*driver, F.col("dropoff_datetime").alias("t")), driver, "t", "w", "n_before_dropoff"
     ).withColumnRenamed("t", "dropoff_datetime")
     upto_pickup = count_before(
-        pickups, rides.select(*driver, F.col("pickup_datetime").alias("t")), driver, "t", "w", "n_upto_pickup", inclusive=True
+        pickups, a.select(*driver, F.col("pickup_datetime").alias("t")), driver, "t", "w", "n_upto_pickup", inclusive=True
     ).withColumnRenamed("t", "pickup_datetime")
     return (
-        rides.select("hack_license", "medallion", "pickup_datetime", "dropoff_datetime")
-        .join(before_dropoff, ["hack_license", "dropoff_datetime"])
+        a.join(before_dropoff, ["hack_license", "dropoff_datetime"])
         .join(upto_pickup, ["hack_license", "pickup_datetime"])
-        .select(
-            "hack_license",
-            "medallion",
-            "pickup_datetime",
-            "dropoff_datetime",
-            (F.col("n_before_dropoff") - F.col("n_upto_pickup")).alias("overlaps"),
-        )
+        .withColumn("overlaps", F.col("n_before_dropoff") - F.col("n_upto_pickup"))
         .where(F.col("overlaps") > 0)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
+        .select(*cols, "overlaps")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import (
+    to_cents,
     card_flag,
     distance_band,
     hour_of_day,
@@ -118,20 +119,39 @@ def vendor_daily_kpis(rides: DataFrame) -> DataFrame:
 def daily_revenue_7day(rides: DataFrame, days: int = 7) -> DataFrame:
     """Revenue per calendar date (every date of the span, empty ones as 0)
     with a trailing mean over this and the previous ``days - 1`` dates.
+
+    One pass over rides: the daily table (one row per date) is gap-filled from
+    each date's successor and averaged with a rows frame.
     """
     daily = rides.groupBy(pickup_date().alias("date")).agg(
-        F.count(F.lit(1)).alias("rides"), money_sum("total_amount").alias("revenue")
+        F.count(F.lit(1)).alias("rides"),
+        F.sum(to_cents("total_amount")).alias("_cents"),
+        F.count_if(F.isnan("total_amount")).alias("_nans"),
     )
-    calendar = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("date")
+    packed = daily.select(
+        "date", F.struct("rides", "_cents", "_nans").alias("_v"), F.lead("date").over(Window.orderBy("date")).alias("_next")
     )
-    filled = calendar.join(daily, "date", "left").select(
-        "date",
-        F.coalesce("rides", F.lit(0)).cast("long").alias("rides"),
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    t = F.col("date")
+    one_day = F.expr("INTERVAL 1 DAY")
+    empty = F.struct(F.lit(0).cast("long").alias("rides"), F.lit(0).cast("long").alias("_cents"), F.lit(0).cast("long").alias("_nans"))
+    gaps = F.when(
+        F.col("_next") > F.date_add(t, 1), F.sequence(F.date_add(t, 1), F.date_sub(F.col("_next"), 1), one_day)
+    ).otherwise(F.array().cast("array<date>"))
+    filled = packed.select(
+        F.explode(
+            F.concat(
+                F.array(F.struct(t.alias("date"), F.col("_v").alias("v"))),
+                F.transform(gaps, lambda d: F.struct(d.alias("date"), empty.alias("v"))),
+            )
+        ).alias("_p")
+    ).select(
+        F.col("_p.date").alias("date"),
+        F.col("_p.v.rides").alias("rides"),
+        F.when(F.col("_p.v._nans") > 0, F.lit(float("nan")))
+        .otherwise(F.coalesce(F.col("_p.v._cents"), F.lit(0)) / 100.0)
+        .alias("revenue"),
     )
-    w = Window.orderBy("date").rowsBetween(-(days - 1), 0)
-    return filled.withColumn("revenue_7d", F.avg("revenue").over(w))
+    return filled.withColumn("revenue_7d", F.avg("revenue").over(Window.orderBy("date").rowsBetween(-(days - 1), 0)))
 
 
 def tip_rate_by_hour(rides: DataFrame) -> DataFrame:

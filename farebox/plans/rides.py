@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import cleaning, joins
 from farebox.plans.sql import CLEAN_FARES_SQL, CLEAN_TRIPS_SQL, with_rides
+from farebox.schemas import RIDE_KEYS
 
 
 def build_rides(trips: DataFrame, fares: DataFrame) -> DataFrame:
@@ -26,18 +27,29 @@ def build_rides(trips: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def stage_row_counts(trips: DataFrame, fares: DataFrame) -> DataFrame:
-    """Rows left after each preparation stage: clean trips, clean fares, rides."""
+    """Rows left after each preparation stage: clean trips, clean fares, rides.
 
-    def count(stage: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(stage).alias("stage"), "row_count"
-        )
-
-    return (
-        count("clean_trips", cleaning.clean_trips(trips))
-        .unionByName(count("clean_fares", cleaning.clean_fares(fares)))
-        .unionByName(count("rides", build_rides(trips, fares)))
+    One pass: clean trips and fares are counted per ride key (on the same
+    key partitioning the cleaning uses), the two counts are full-outer joined
+    on the key, and the rides of a key are the product of its two counts.
+    Keys with a null part never match and count only toward their own side.
+    """
+    trip_counts = cleaning.clean_trips(trips, partition_by_ride_key=True).groupBy(*RIDE_KEYS).agg(
+        F.count(F.lit(1)).alias("_trips")
+    )
+    fare_counts = cleaning.clean_fares(fares, partition_by_ride_key=True).groupBy(*RIDE_KEYS).agg(
+        F.count(F.lit(1)).alias("_fares")
+    )
+    totals = trip_counts.join(fare_counts, RIDE_KEYS, "full_outer").agg(
+        F.coalesce(F.sum("_trips"), F.lit(0)).alias("clean_trips"),
+        F.coalesce(F.sum("_fares"), F.lit(0)).alias("clean_fares"),
+        F.coalesce(F.sum(F.col("_trips") * F.col("_fares")), F.lit(0)).alias("rides"),
     )
+    return totals.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("row_count")) for s in ("clean_trips", "clean_fares", "rides")])
+        ).alias("_s")
+    ).select("_s.stage", "_s.row_count")
 
 
 CLEAN_TRIP_DATA_SQL = CLEAN_TRIPS_SQL

@@ -53,12 +53,16 @@ def test_no_python_in_any_plan(spark, data_root):
 
 
 def test_building_plans_runs_no_job(spark, data_root):
+    """Key lists are applied with semi-joins, never collected while a plan is built."""
+    from farebox.plans import demand, fleet, revenue
+
     d = os.path.join(data_root, "sf0.001")
     tracker = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("plan-only", "building plans")
     try:
-        for fn in (jobs.driver_running_total, jobs.top_drivers_best_trips, jobs.top_driver_rides, jobs.hourly_demand_filled):
-            fn(spark, d)
+        rides = jobs.load_rides(spark, d)
+        for fn in (fleet.top_drivers_best_trips, fleet.top_driver_rides, demand.hourly_demand_filled, revenue.daily_revenue_7day, revenue.card_share_by_day):
+            fn(rides)
         assert tracker.getJobIdsForGroup("plan-only") == []
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.plans import demand, fleet, revenue
+from farebox.plans.sql import rides_body, with_rides
 
 BAR_LIMIT = 20
 
@@ -69,3 +70,43 @@ def line_chart_series(rides: DataFrame) -> DataFrame:
     """Points of the four line charts, in time order within each chart."""
     parts = [line_series(fn(rides), name, x, y) for name, (fn, x, y) in LINE_CHARTS.items()]
     return reduce(DataFrame.unionByName, parts).orderBy("chart", "x")
+
+
+def _bar_sql() -> str:
+    sources = {
+        "weekend_busy_hours": demand.WEEKEND_BUSY_HOURS_SQL,
+        "avg_total_by_passengers": revenue.AVG_TOTAL_BY_PASSENGERS_SQL,
+        "vendor_peak_hour": revenue.VENDOR_PEAK_HOUR_SQL,
+        "revenue_by_payment_type": revenue.REVENUE_BY_PAYMENT_TYPE_SQL,
+        "zero_tip_drivers": fleet.ZERO_TIP_DRIVERS_SQL,
+        "cost_per_mile": revenue.COST_PER_MILE_SQL,
+        "tip_by_tolls": revenue.TIP_BY_TOLLS_SQL,
+        "distance_band_counts": demand.DISTANCE_BAND_COUNTS_SQL,
+        "busy_vehicle_averages": fleet.BUSY_VEHICLE_AVERAGES_SQL,
+    }
+    ctes, parts = [], []
+    for name, (_, x, y, order) in BAR_CHARTS.items():
+        order = order or [(y, False), (x, True)]
+        order_sql = ", ".join(f'"{c}" ' + ("ASC NULLS FIRST" if up else "DESC NULLS LAST") for c, up in order)
+        ctes.append(f"{name} AS ({rides_body(sources[name])})")
+        ctes.append(f"{name}_head AS (SELECT * FROM {name} ORDER BY {order_sql} LIMIT {BAR_LIMIT})")
+        parts.append(f"SELECT '{name}' AS chart, CAST(\"{x}\" AS VARCHAR) AS x, AVG(\"{y}\") AS y FROM {name}_head GROUP BY \"{x}\"")
+    return with_rides(", " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(parts))
+
+
+def _line_sql() -> str:
+    sources = {
+        "driver_running_total": fleet.DRIVER_RUNNING_TOTAL_SQL,
+        "daily_avg_change": revenue.DAILY_AVG_CHANGE_SQL,
+        "card_share_by_day": revenue.CARD_SHARE_BY_DAY_SQL,
+        "hourly_moving_average": demand.HOURLY_MOVING_AVERAGE_SQL,
+    }
+    ctes, parts = [], []
+    for name, (_, x, y) in LINE_CHARTS.items():
+        ctes.append(f"{name} AS ({rides_body(sources[name])})")
+        parts.append(f"SELECT '{name}' AS chart, CAST(\"{x}\" AS TIMESTAMP) AS x, AVG(\"{y}\") AS y FROM {name} GROUP BY 2")
+    return with_rides(", " + ",\n".join(ctes) + "\nSELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") ORDER BY chart, x")
+
+
+BAR_CHART_SERIES_SQL = _bar_sql()
+LINE_CHART_SERIES_SQL = _line_sql()

@@ -42,6 +42,14 @@ def with_rides(body: str) -> str:
     )
 
 
+def rides_body(sql: str) -> str:
+    """The part of a ``with_rides`` statement after the shared CTEs."""
+    prefix = with_rides("")
+    if not sql.startswith(prefix):
+        raise ValueError("not a statement over rides")
+    return sql[len(prefix):]
+
+
 def money_sum(col: str) -> str:
     """Exact sum in cents of an amount column, as a double; NaN if any value is NaN."""
     return (

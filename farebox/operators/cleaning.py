@@ -88,6 +88,21 @@ def clean_fares(fares: DataFrame, partition_by_ride_key: bool = False) -> DataFr
     return distinct_fares(fares, partition_by_ride_key).where(valid_fare())
 
 
+def clean_records(df: DataFrame) -> DataFrame:
+    """Clean either feed, choosing the rules by the columns present.
+
+    Strips column names, drops whichever unused columns exist, keeps one copy
+    of each distinct record, then applies the trip rules if the frame has
+    ``trip_distance`` and the fare rule if it has ``total_amount``.
+    """
+    df = drop_unused_columns(trim_column_names(df)).distinct()
+    if "trip_distance" in df.columns:
+        df = df.where(valid_trip())
+    if "total_amount" in df.columns:
+        df = df.where(valid_fare())
+    return df
+
+
 def rejected_trips(trips: DataFrame) -> DataFrame:
     """Distinct trip records the validity rules drop, with the first failed rule."""
     return (

@@ -62,11 +62,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .checkpoint()
     )
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).count() + current.exceptAll(nxt).count()
-        current = nxt
-        if changed == 0:
+        # Both edge sets are distinct: equal sizes and no new edge means no change.
+        next_size = nxt.count()
+        unchanged = next_size == size and nxt.exceptAll(current).isEmpty()
+        current, size = nxt, next_size
+        if unchanged:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

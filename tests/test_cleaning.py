@@ -129,3 +129,12 @@ def test_column_null_profile_counts_nan_apart_from_null(spark):
     assert prof[("trip_data", "trip_distance")] == (1, 1, 2)
     assert prof[("trip_data", "medallion")] == (1, 0, 2)
     assert len(prof) == 14
+
+
+def test_clean_records_picks_rules_by_columns(spark):
+    trips = trips_df(spark, [trip(), trip(flag="Y"), trip(medallion="B", secs=0)])
+    fares = fares_df(spark, [fare(), fare(), fare(medallion="B", total=0.0)])
+    got_trips = cleaning.clean_records(trips)
+    assert got_trips.count() == 1 and "store_and_fwd_flag" not in got_trips.columns
+    assert cleaning.clean_records(fares).count() == 1
+    assert cleaning.clean_trips(trips).exceptAll(got_trips.select(*cleaning.clean_trips(trips).columns)).count() == 0

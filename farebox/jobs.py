@@ -18,7 +18,7 @@ import posixpath
 from farebox.plans import approx, charts, demand, fleet, outliers, quality, report, revenue
 from farebox.plans import rides as rides_plan
 from farebox.sources.csv import parse_csv_lines, read_result_csv, write_result_csv as write_csv
-from farebox.sources.locations import checkpoint_root, output_root
+from farebox.sources.locations import checkpoint_root, new_run_folder
 from farebox.sources.tables import read_csv_lines, read_fare_data, read_trip_data
 from farebox.schemas import FARE_SCHEMA, TRIP_SCHEMA
 
@@ -204,6 +204,14 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resent_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.resent_trip_records(read_trip_data(spark, data_dir))
+
+
+def vendor_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.vendor_clock_skew(cleaning.clean_trips(read_trip_data(spark, data_dir)))
+
+
 def duration_mismatch_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.duration_mismatch_trips(cleaning.clean_trips(read_trip_data(spark, data_dir)))
 
@@ -287,22 +295,28 @@ def line_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.line_chart_series(saved_rides(spark, data_dir))
 
 
-def write_result_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the weekend busy hours to a CSV folder and return what the folder holds."""
-    folder = out_dir or posixpath.join(output_root(spark), "write_result_csv", "weekend_busy_hours")
+def write_result_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    """Write the weekend busy hours to a CSV folder and return what the folder holds.
+
+    Without ``out_dir`` the folder is a new run folder under the output root.
+    """
+    folder = out_dir or posixpath.join(new_run_folder(spark, "write_result_csv"), "weekend_busy_hours")
     result = demand.weekend_busy_hours(load_rides(spark, data_dir))
-    write_csv(result, folder)
+    write_csv(result, folder, replace=replace)
     return read_result_csv(spark, folder, result.schema)
 
 
-def taxi_batch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def taxi_batch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
     """Parse the raw CSV line tables, build rides and write all 24 analyses as CSV.
 
-    Runs the writes eagerly; returns one (result_name, row_count) row per analysis.
+    Runs the writes eagerly; returns one (result_name, row_count) row per
+    analysis. Without ``out_dir`` the folders go to a new run folder under the
+    output root; with ``replace`` existing analysis folders in ``out_dir`` are
+    replaced.
     """
-    folder = out_dir or posixpath.join(output_root(spark), "taxi_batch_report")
+    folder = out_dir or new_run_folder(spark, "taxi_batch_report")
     rides = report.rides_from_csv_lines(read_csv_lines(spark, data_dir, "trip_csv"), read_csv_lines(spark, data_dir, "fare_csv"))
-    return report.run_report(spark, rides, folder)
+    return report.run_report(spark, rides, folder, replace=replace)
 
 
 # Approximate answers and sampling ------------------------------------------

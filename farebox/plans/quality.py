@@ -12,7 +12,8 @@ from farebox.functions import to_cents
 from farebox.operators import cleaning
 from farebox.operators.joins import without_partner
 from farebox.plans.sql import CLEAN_FARES_SQL, CLEAN_TRIPS_SQL
-from farebox.schemas import FARE_COLUMNS, RIDE_KEYS
+from farebox.functions import pickup_date, seconds_between
+from farebox.schemas import CLEAN_TRIP_COLUMNS, FARE_COLUMNS, RIDE_KEYS, TRIP_COLUMNS
 
 
 def unmatched_trips(trips: DataFrame, fares: DataFrame) -> DataFrame:
@@ -95,6 +96,38 @@ def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
+def resent_trip_records(trips: DataFrame) -> DataFrame:
+    """Feed quality per vendor and pickup date: how many trip records arrived,
+    how many were exact copies of another, and how many were resends that
+    differ from another record only in the resend flag or the coordinates.
+
+    Three partially aggregated group-bys: whole records, then used columns,
+    then vendor and date -- no record is ever compared with another pairwise.
+    """
+    whole = trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    used = whole.groupBy(*CLEAN_TRIP_COLUMNS).agg(
+        F.sum("_copies").alias("_records"), F.count(F.lit(1)).alias("_variants")
+    )
+    return used.groupBy("vendor_id", pickup_date().alias("date")).agg(
+        F.sum("_records").alias("records"),
+        F.sum(F.col("_records") - F.col("_variants")).alias("exact_copies"),
+        F.sum(F.col("_variants") - 1).alias("resent_copies"),
+    )
+
+
+def vendor_clock_skew(clean_trips: DataFrame, tolerance_secs: int = 60) -> DataFrame:
+    """Per vendor and pickup date: clean trips with both timestamps, how many
+    disagree with their meter duration by more than ``tolerance_secs``, and
+    that share -- a sign of a faulty meter clock."""
+    timed = clean_trips.where(F.col("pickup_datetime").isNotNull() & F.col("dropoff_datetime").isNotNull())
+    off = F.abs(F.col("trip_time_in_secs") - seconds_between("pickup_datetime", "dropoff_datetime")) > tolerance_secs
+    return (
+        timed.groupBy("vendor_id", pickup_date().alias("date"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.count_if(off).alias("skewed_trips"))
+        .withColumn("skew_share", F.col("skewed_trips") / F.col("trips"))
+    )
+
+
 UNMATCHED_TRIPS_SQL = f"""
 WITH clean_trips AS ({CLEAN_TRIPS_SQL}), clean_fares AS ({CLEAN_FARES_SQL})
 SELECT * FROM clean_trips t WHERE NOT EXISTS (
@@ -143,3 +176,22 @@ SELECT *, total_amount - parts_sum AS gap FROM (
     AND total_amount IS NOT NULL AND NOT isnan(total_amount))
 WHERE round((total_amount - parts_sum) * 100) <> 0
 """
+
+RESENT_TRIP_RECORDS_SQL = """
+WITH whole AS (SELECT *, COUNT(*) AS copies FROM trip_data GROUP BY ALL),
+used AS (SELECT medallion, hack_license, vendor_id, rate_code, pickup_datetime, dropoff_datetime, passenger_count,
+                trip_time_in_secs, trip_distance, SUM(copies) AS records, COUNT(*) AS variants
+         FROM whole GROUP BY ALL)
+SELECT vendor_id, CAST(pickup_datetime AS DATE) AS "date", CAST(SUM(records) AS BIGINT) AS records,
+       CAST(SUM(records - variants) AS BIGINT) AS exact_copies, CAST(SUM(variants - 1) AS BIGINT) AS resent_copies
+FROM used GROUP BY 1, 2
+"""
+
+VENDOR_CLOCK_SKEW_SQL = f"""
+WITH clean_trips AS ({CLEAN_TRIPS_SQL})
+SELECT vendor_id, CAST(pickup_datetime AS DATE) AS "date", COUNT(*) AS trips,
+       COUNT(*) FILTER (WHERE abs(trip_time_in_secs - date_diff('second', pickup_datetime, dropoff_datetime)) > 60) AS skewed_trips,
+       CAST(COUNT(*) FILTER (WHERE abs(trip_time_in_secs - date_diff('second', pickup_datetime, dropoff_datetime)) > 60) AS DOUBLE)
+         / COUNT(*) AS skew_share
+FROM clean_trips WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL GROUP BY 1, 2
+"""

@@ -53,9 +53,12 @@ def rides_from_csv_lines(trip_lines: DataFrame, fare_lines: DataFrame) -> DataFr
     return build_rides(parse_csv_lines(trip_lines, TRIP_SCHEMA), parse_csv_lines(fare_lines, FARE_SCHEMA))
 
 
-def run_report(spark: SparkSession, rides: DataFrame, out_dir: str) -> DataFrame:
+def run_report(spark: SparkSession, rides: DataFrame, out_dir: str, replace: bool = False) -> DataFrame:
     """Write every analysis of ``rides`` to ``out_dir/<name>`` as headered CSV.
 
+    Folders that already exist are an error unless ``replace`` is set, in which
+    case each is replaced by this run's result.
+
     ``rides`` is checkpointed once to the session's checkpoint folder, which
     cuts its lineage: the 24 writes read the saved table, and a lost executor
     costs a re-read, not a re-parse and re-join. Returns one row per analysis
@@ -65,7 +68,7 @@ def run_report(spark: SparkSession, rides: DataFrame, out_dir: str) -> DataFrame
     counts = []
     for name, analysis in ANALYSES.items():
         folder = posixpath.join(out_dir, name)
-        write_result_csv(analysis(saved), folder)
+        write_result_csv(analysis(saved), folder, replace=replace)
         counts.append(
             read_result_csv(spark, folder, _ANY_LINE).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("result_name"), "row_count"

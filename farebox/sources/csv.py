@@ -60,19 +60,20 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def write_result_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a result as headered CSV, replacing whatever the folder held.
-
-    Each task writes its own part file with its own header line, so the write
-    stays parallel at any size. ``single_file`` funnels the result through one
-    task into one file -- only for results known to be small. Wall-clock
-    timestamps are written in the same ``yyyy-MM-dd HH:mm:ss`` form the reader
-    accepts.
+def write_result_csv(df: DataFrame, path: str, single_file: bool = False, replace: bool = False) -> None:
+    """Write a result as headered CSV to the folder ``path``.
+
+    An existing folder is an error unless the caller asks to ``replace`` its
+    contents. Each task writes its own part file with its own header line, so
+    the write stays parallel at any size. ``single_file`` funnels the result
+    through one task into one file -- only for results known to be small.
+    Wall-clock timestamps are written in the same ``yyyy-MM-dd HH:mm:ss``
+    form the reader accepts.
     """
     if single_file:
         df = df.coalesce(1)
     (
-        df.write.mode("overwrite")
+        df.write.mode("overwrite" if replace else "errorifexists")
         .option("header", "true")
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")

@@ -10,6 +10,8 @@ registered with the SparkContext, so ``DataFrame.checkpoint()`` works.
 from __future__ import annotations
 
 import posixpath
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     return (configured or posixpath.join(_warehouse(spark), "farebox")).rstrip("/")
+
+
+def new_run_folder(spark: SparkSession, job: str) -> str:
+    """A folder name under the output root that no earlier run has used."""
+    return posixpath.join(output_root(spark), job, f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")

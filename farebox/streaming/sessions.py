@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.plans.fleet import ride_points, shifts_from_points
-from farebox.streaming.sinks import batch_folder
+from farebox.streaming.sinks import append_attempt, read_changelog
 
 
 class ShiftUpdater:
@@ -30,22 +30,20 @@ class ShiftUpdater:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new_points = ride_points(batch)
-        new_points.write.mode("overwrite").parquet(batch_folder(self.points_root, batch_id))
-        logged = spark.read.parquet(self.points_root).where(F.col("batch_id") <= batch_id)
+        append_attempt(new_points, self.points_root, batch_id)
+        logged = read_changelog(spark, self.points_root).where(F.col("batch_id") <= batch_id)
         touched = new_points.select("hack_license").distinct()
         points = (
             logged.join(touched, "hack_license", "left_semi")
             .groupBy("hack_license", "pickup_datetime")
             .agg(F.sum("rides").alias("rides"), F.sum("cents").alias("cents"), F.sum("nans").alias("nans"))
         )
-        shifts_from_points(points, self.gap_hours).write.mode("overwrite").parquet(
-            batch_folder(self.shifts_root, batch_id)
-        )
+        append_attempt(shifts_from_points(points, self.gap_hours), self.shifts_root, batch_id)
 
 
 def current_shifts(spark: SparkSession, root: str) -> DataFrame:
     """Each driver's shifts from the newest batch that recomputed them."""
-    shifts = spark.read.parquet(posixpath.join(root, "shifts"))
+    shifts = read_changelog(spark, posixpath.join(root, "shifts"))
     newest = shifts.groupBy("hack_license").agg(F.max("batch_id").alias("batch_id"))
     return shifts.join(newest, ["hack_license", "batch_id"]).select(
         "hack_license", "shift_start", "shift_end", "rides", "revenue"

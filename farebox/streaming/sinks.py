@@ -4,14 +4,17 @@
   committed in the sink's metadata log, so a restarted batch never leaves
   duplicates behind.
 * ``ChangelogWriter`` -- for update-mode aggregates: each micro-batch's updated
-  rows are written to their own ``batch_id=N`` folder, replacing that folder
-  if the batch is re-run after a failure. The current table is the latest
-  row per key (``latest_by_key``).
+  rows are appended under their own ``batch_id=N`` folder, tagged with a
+  fresh attempt id. A batch re-run after a failure appends an identical second
+  attempt; readers keep one attempt per batch (``read_changelog``), so nothing
+  is ever deleted and nothing is counted twice. The current table is the
+  latest row per key (``latest_by_key``).
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,14 +56,26 @@ def batch_folder(root: str, batch_id: int) -> str:
     return posixpath.join(root, f"batch_id={batch_id}")
 
 
+def append_attempt(df: DataFrame, root: str, batch_id: int) -> None:
+    """Append one attempt of a batch's rows under ``root/batch_id=N``."""
+    df.withColumn("attempt", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(batch_folder(root, batch_id))
+
+
+def read_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of a changelog, one attempt per batch (attempts of a batch are identical)."""
+    log = spark.read.parquet(root)
+    chosen = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return log.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 class ChangelogWriter:
-    """``foreachBatch`` function writing each batch's rows to ``root/batch_id=N``."""
+    """``foreachBatch`` function appending each batch's rows to ``root/batch_id=N``."""
 
     def __init__(self, root: str):
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(self.root, batch_id))
+        append_attempt(batch, self.root, batch_id)
 
 
 def start_changelog(
@@ -81,7 +96,7 @@ def latest_by_key(spark: SparkSession, root: str, keys: Sequence[str], schema_df
 
     A grouped ``max_by`` over the batch id -- one shuffle by key, no window.
     """
-    log = spark.read.parquet(root)
+    log = read_changelog(spark, root)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -6,6 +6,8 @@ import datetime as dt
 import math
 import os
 
+import pytest
+
 from farebox.schemas import FARE_SCHEMA, TRIP_SCHEMA
 from farebox.sources.csv import parse_csv_lines, read_csv_folder, read_result_csv, write_result_csv
 from farebox.plans.report import rides_from_csv_lines, run_report
@@ -58,7 +60,9 @@ def test_write_replaces_and_round_trips(spark, scratch):
     first = spark.createDataFrame([(1, "x", dt.datetime(2013, 1, 1, 0, 0, 1))], "n int, s string, t timestamp_ntz")
     second = spark.createDataFrame([(2, None, dt.datetime(2013, 1, 2, 3, 4, 5))], "n int, s string, t timestamp_ntz")
     write_result_csv(first, folder)
-    write_result_csv(second, folder)
+    with pytest.raises(Exception):
+        write_result_csv(second, folder)
+    write_result_csv(second, folder, replace=True)
     back = read_result_csv(spark, folder, second.schema).collect()
     assert [tuple(r) for r in back] == [(2, None, dt.datetime(2013, 1, 2, 3, 4, 5))]
     with open([os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".csv")][0]) as fh:
@@ -71,7 +75,7 @@ def test_report_counts_match_folders(spark, data_root, scratch):
     rides = rides_from_csv_lines(trip_lines, fare_lines)
     out = os.path.join(scratch, "report")
     first = {r.result_name: r.row_count for r in run_report(spark, rides, out).collect()}
-    again = {r.result_name: r.row_count for r in run_report(spark, rides, out).collect()}
+    again = {r.result_name: r.row_count for r in run_report(spark, rides, out, replace=True).collect()}
     assert len(first) == 24 and first == again
     from farebox.plans.report import ANALYSES
 

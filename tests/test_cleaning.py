@@ -138,3 +138,16 @@ def test_clean_records_picks_rules_by_columns(spark):
     assert got_trips.count() == 1 and "store_and_fwd_flag" not in got_trips.columns
     assert cleaning.clean_records(fares).count() == 1
     assert cleaning.clean_trips(trips).exceptAll(got_trips.select(*cleaning.clean_trips(trips).columns)).count() == 0
+
+
+def test_resent_and_exact_copies_are_told_apart(spark):
+    rows = [trip(), trip(), trip(flag="Y"), trip(lon=-74.0), trip(medallion="B", vendor="VTS")]
+    got = {(r.vendor_id, r.records, r.exact_copies, r.resent_copies) for r in quality.resent_trip_records(trips_df(spark, rows)).collect()}
+    assert got == {("CMT", 4, 1, 2), ("VTS", 1, 0, 0)}
+
+
+def test_clock_skew_share(spark):
+    rows = [trip(secs=600), trip(medallion="B", secs=600, dropoff="2013-01-05 08:26:01"), trip(medallion="C", secs=600, dropoff="2013-01-05 08:26:00")]
+    clean = cleaning.clean_trips(trips_df(spark, rows))
+    ((vendor, _, trips, skewed, share),) = [tuple(r) for r in quality.vendor_clock_skew(clean).collect()]
+    assert (vendor, trips, skewed) == ("CMT", 3, 1) and abs(share - 1 / 3) < 1e-12

@@ -72,8 +72,14 @@ def hour_start(c: str | Column = "pickup_datetime") -> Column:
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative if ``end`` is earlier)."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole seconds from ``start`` to ``end`` (negative if ``end`` is earlier).
+
+    Subtracting two ``timestamp_ntz`` values gives a day-time interval with no
+    time zone involved; ``timestamp_diff`` would first convert both to zoned
+    timestamps in the session zone, which misplaces times inside a
+    daylight-saving gap.
+    """
+    return (_col(end) - _col(start)).cast("interval second").cast("long")
 
 
 def distance_band(c: str | Column = "trip_distance") -> Column:

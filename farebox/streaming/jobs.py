@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.schemas import FARE_SCHEMA, RIDE_COLUMNS, TRIP_SCHEMA
 from farebox.sources.locations import checkpoint_root
 from farebox.streaming import pipeline
-from farebox.streaming.sessions import ShiftUpdater, current_shifts
+from farebox.streaming.sessions import current_shifts, shift_stream
 from farebox.streaming.sinks import ChangelogWriter, latest_by_key, start_append, start_changelog
 from farebox.streaming.sources import parquet_stream, table_stream
 
@@ -71,14 +71,15 @@ def run_payment_revenue(spark: SparkSession, rides_folder: str, folder: str) ->
 
 
 def run_driver_sessions(spark: SparkSession, rides_folder: str, folder: str, gap_hours: float = 6) -> DataFrame:
+    """Keep each driver's shifts current from the streamed rides; returns the current shifts."""
+    log = posixpath.join(folder, "state")
     q = start_changelog(
-        rides_table_stream(spark, rides_folder),
-        ShiftUpdater(posixpath.join(folder, "state"), gap_hours),
+        shift_stream(rides_table_stream(spark, rides_folder), gap_hours),
+        ChangelogWriter(posixpath.join(log, "shifts")),
         posixpath.join(folder, "checkpoint"),
-        output_mode="append",
     )
     q.awaitTermination()
-    return current_shifts(spark, posixpath.join(folder, "state"))
+    return current_shifts(spark, log)
 
 
 # Jobs over a folder of tables ------------------------------------------------

@@ -1,50 +1,147 @@
 """Driver shifts kept current as rides stream in.
 
-Each micro-batch of new rides is reduced to per-(driver, pickup second)
-points and appended to a points changelog. The drivers touched by the batch
-then have their shifts recomputed from all their points -- a late ride can
-extend or merge shifts already reported -- and the new shift list of each
-touched driver is written to the shifts changelog under the batch id. The
-current shifts of a driver are those of the newest batch that touched it.
+The state of a driver is its list of shifts (start, end, rides, revenue in
+cents, NaN totals) -- a few rows per worked day, not its rides. Each
+micro-batch streams the driver's new rides through in Arrow chunks, reduces
+them to one point per pickup second, and sweep-merges the points into the
+stored shifts: an item starts a new shift when it begins more than the gap
+after everything before it, so a late ride can extend a shift or bridge two
+shifts into one. The work per batch depends on the batch and the driver's
+number of shifts, never on its history of rides.
+
+Every update emits the driver's full, renumbered shift list with a version;
+the current shifts are the rows of each driver's newest version.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
+import sys
+from collections.abc import Iterator
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+from farebox.functions import seconds_between, to_cents
+from farebox.streaming.sinks import read_changelog
+
+# The state function runs in Python workers; ship this module's code with it
+# so executors need no copy of the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+STATE_SCHEMA = StructType(
+    [
+        StructField("starts", ArrayType(LongType())),
+        StructField("ends", ArrayType(LongType())),
+        StructField("rides", ArrayType(LongType())),
+        StructField("cents", ArrayType(LongType())),
+        StructField("nans", ArrayType(LongType())),
+        StructField("version", IntegerType()),
+    ]
+)
+
+OUTPUT_SCHEMA = StructType(
+    [
+        StructField("hack_license", StringType()),
+        StructField("shift_start", TimestampNTZType()),
+        StructField("shift_end", TimestampNTZType()),
+        StructField("rides", LongType()),
+        StructField("cents", LongType()),
+        StructField("nans", LongType()),
+        StructField("version", IntegerType()),
+    ]
+)
+
+
+def ride_seconds(rides: DataFrame) -> DataFrame:
+    """The columns the shift state needs, pickup time as wall-clock seconds since 1970."""
+    return rides.select(
+        "hack_license",
+        seconds_between(F.lit(EPOCH).cast("timestamp_ntz"), "pickup_datetime").alias("t"),
+        F.coalesce(to_cents("total_amount"), F.lit(0)).alias("cents"),
+        F.isnan("total_amount").cast("long").alias("nan"),
+    )
 
-from farebox.plans.fleet import ride_points, shifts_from_points
-from farebox.streaming.sinks import append_attempt, read_changelog
 
+def merge_into_shifts(items: list[tuple[int, int, int, int, int]], gap_secs: float) -> list[list[int]]:
+    """Sweep (start, end, rides, cents, nans) items sorted by start into shifts."""
+    merged: list[list[int]] = []
+    for start, end, rides, cents, nans in sorted(items):
+        if merged and start - merged[-1][1] <= gap_secs:
+            last = merged[-1]
+            last[1] = max(last[1], end)
+            last[2] += rides
+            last[3] += cents
+            last[4] += nans
+        else:
+            merged.append([start, end, rides, cents, nans])
+    return merged
 
-class ShiftUpdater:
-    """``foreachBatch`` function maintaining the points and shifts changelogs."""
 
-    def __init__(self, root: str, gap_hours: float = 6):
-        self.points_root = posixpath.join(root, "points")
-        self.shifts_root = posixpath.join(root, "shifts")
-        self.gap_hours = gap_hours
+def shift_state_updater(gap_hours: float):
+    """The per-driver state function for ``applyInPandasWithState``."""
+    gap_secs = gap_hours * 3600
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new_points = ride_points(batch)
-        append_attempt(new_points, self.points_root, batch_id)
-        logged = read_changelog(spark, self.points_root).where(F.col("batch_id") <= batch_id)
-        touched = new_points.select("hack_license").distinct()
-        points = (
-            logged.join(touched, "hack_license", "left_semi")
-            .groupBy("hack_license", "pickup_datetime")
-            .agg(F.sum("rides").alias("rides"), F.sum("cents").alias("cents"), F.sum("nans").alias("nans"))
+    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (driver,) = key
+        points: dict[int, list[int]] = {}
+        for chunk in chunks:
+            grouped = chunk.groupby("t").agg(n=("t", "size"), cents=("cents", "sum"), nans=("nan", "sum"))
+            for t, n, cents, nans in zip(grouped.index, grouped["n"], grouped["cents"], grouped["nans"]):
+                acc = points.setdefault(int(t), [0, 0, 0])
+                acc[0] += int(n)
+                acc[1] += int(cents)
+                acc[2] += int(nans)
+        if state.exists:
+            starts, ends, rides, cents, nans, version = state.get
+            items = list(zip(starts, ends, rides, cents, nans))
+        else:
+            items, version = [], 0
+        items += [(t, t, n, c, x) for t, (n, c, x) in points.items()]
+        shifts = merge_into_shifts(items, gap_secs)
+        version += 1
+        state.update(tuple([[s[i] for s in shifts] for i in range(5)] + [version]))
+        yield pd.DataFrame(
+            {
+                "hack_license": [driver] * len(shifts),
+                "shift_start": [EPOCH + dt.timedelta(seconds=s[0]) for s in shifts],
+                "shift_end": [EPOCH + dt.timedelta(seconds=s[1]) for s in shifts],
+                "rides": [s[2] for s in shifts],
+                "cents": [s[3] for s in shifts],
+                "nans": [s[4] for s in shifts],
+                "version": [version] * len(shifts),
+            }
         )
-        append_attempt(shifts_from_points(points, self.gap_hours), self.shifts_root, batch_id)
+
+    return update
+
+
+def shift_stream(rides: DataFrame, gap_hours: float = 6) -> DataFrame:
+    """Per-driver shift lists, re-emitted in full whenever a driver's rides arrive."""
+    return (
+        ride_seconds(rides)
+        .groupBy("hack_license")
+        .applyInPandasWithState(
+            shift_state_updater(gap_hours), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        )
+    )
 
 
 def current_shifts(spark: SparkSession, root: str) -> DataFrame:
-    """Each driver's shifts from the newest batch that recomputed them."""
+    """Each driver's shifts from its newest version in the shifts changelog."""
     shifts = read_changelog(spark, posixpath.join(root, "shifts"))
-    newest = shifts.groupBy("hack_license").agg(F.max("batch_id").alias("batch_id"))
-    return shifts.join(newest, ["hack_license", "batch_id"]).select(
-        "hack_license", "shift_start", "shift_end", "rides", "revenue"
+    newest = shifts.groupBy("hack_license").agg(F.max("version").alias("version"))
+    return shifts.join(newest, ["hack_license", "version"]).select(
+        "hack_license",
+        "shift_start",
+        "shift_end",
+        "rides",
+        F.when(F.col("nans") > 0, F.lit(float("nan"))).otherwise(F.col("cents") / 100.0).alias("revenue"),
     )

@@ -95,3 +95,22 @@ def test_overlaps_count_rides_started_inside_another(spark):
     pairs = [ride_pair(medallion=m, hack="H", pickup=p, secs=s) for m, p, s in specs]
     got = {r.medallion: r.overlaps for r in outliers.overlapping_driver_trips(rides_from_pairs(spark, pairs)).collect()}
     assert got == {"A": 1}
+
+
+def test_gaps_are_wall_clock_in_any_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2013-03-10 02:30 does not exist in New York local time; wall-clock gaps must still hold.
+        specs = [("A", "2013-03-10 01:50:00", 600), ("B", "2013-03-10 02:30:00", 2400)]
+        pairs = [ride_pair(medallion="V", hack=h, pickup=p, secs=s) for h, p, s in specs]
+        rides = rides_from_pairs(spark, pairs)
+        gaps = [r.gap_secs for r in fleet.vehicle_idle_gaps(rides).collect()]
+        assert gaps == [2400]
+        from farebox.operators.cleaning import clean_trips
+        from farebox.plans.outliers import duration_mismatch_trips
+        from builders import trip, trips_df
+
+        skew = duration_mismatch_trips(clean_trips(trips_df(spark, [trip(pickup="2013-03-10 02:30:00", secs=2400)])))
+        assert skew.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")

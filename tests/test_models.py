@@ -142,3 +142,16 @@ def test_components_match_union_find(spark, rides):
         for node in members:
             want[node] = (name, len(members))
     assert got == want
+
+
+def test_planted_fare_outlier_scores_highest(spark, rides):
+    from builders import ride_pair, rides_from_pairs
+
+    # An invented ride: 1.2 miles in 6 minutes billed a $95 fare.
+    planted = rides_from_pairs(
+        spark,
+        [ride_pair(medallion="PLANTED", hack="PLANTED", pickup="2013-01-15 12:00:00", secs=360, miles=1.2, fare_amount=95.0, total=96.0)],
+    )
+    scored = demand_models.fare_anomaly_scores(rides.unionByName(planted))
+    top = scored.orderBy(F.col("anomaly_score").desc_nulls_last()).first()
+    assert top.medallion == "PLANTED" and top.anomaly_score > 3

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect).
+"""Shared fragments of the SQL statements that restate the analyses (DuckDB dialect).
 
 Each analysis in ``farebox.plans`` that can be stated in SQL carries that
 statement beside its DataFrame code; the fragments here spell out the cleaning

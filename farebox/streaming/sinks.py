@@ -79,16 +79,22 @@ class ChangelogWriter:
 
 
 def start_changelog(
-    df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint_dir: str, output_mode: str = "update"
+    df: DataFrame,
+    fn: Callable[[DataFrame, int], None],
+    checkpoint_dir: str,
+    output_mode: str = "update",
+    available_now: bool = True,
 ) -> StreamingQuery:
+    """Run ``fn`` on every micro-batch of ``df`` (update mode by default).
+
+    With ``available_now`` the query processes what has arrived and stops;
+    otherwise it keeps running on new input.
+    """
     prefer_disk_state(df.sparkSession)
-    return (
-        df.writeStream.outputMode(output_mode)
-        .foreachBatch(fn)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(fn).option("checkpointLocation", checkpoint_dir)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def latest_by_key(spark: SparkSession, root: str, keys: Sequence[str], schema_df: DataFrame | None = None) -> DataFrame:

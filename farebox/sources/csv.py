@@ -12,15 +12,17 @@ the same options, so they agree field for field:
 Fields bind to the declared schema by position; header names are ignored.
 Empty fields become null, a field that does not parse as its column's type
 becomes null while the record survives, short records are padded with nulls
-and extra fields are dropped. Numbers must not carry spaces, ``NaN`` is a
-double NaN and timestamps must be ``yyyy-MM-dd HH:mm:ss``.
+and extra fields are dropped. Numbers must not carry spaces (numeric fields
+are read as text and converted by pattern, stricter than Spark's own number
+parsing), ``NaN`` is a double NaN and timestamps must be
+``yyyy-MM-dd HH:mm:ss``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType
 
 from farebox.schemas import ddl
 
@@ -38,9 +40,42 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Numbers as written in the files: optional sign, digits, optional fraction and
+# exponent, nothing around them. Spark's own CSV reader would also accept
+# padded (" 2"), suffixed ("2.5d") and hexadecimal forms.
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+_NUMERIC = (IntegerType, LongType, DoubleType, FloatType)
+
+
+def _as_text(schema: StructType) -> StructType:
+    """The schema with numeric columns read as text, to be converted strictly."""
+    return StructType(
+        [StructField(f.name, StringType()) if isinstance(f.dataType, _NUMERIC) else f for f in schema.fields]
+    )
+
+
+def _strict_number(text: Column, data_type) -> Column:
+    if isinstance(data_type, (IntegerType, LongType)):
+        return F.when(text.rlike(INTEGER_TEXT), text.try_cast(data_type))
+    return F.when(text == F.lit("NaN"), F.lit(float("nan")).cast(data_type)).when(
+        text.rlike(DECIMAL_TEXT), text.try_cast(data_type)
+    )
+
+
+def _typed(df: DataFrame, schema: StructType, prefix: str = "") -> DataFrame:
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"{prefix}{f.name}")
+        cols.append((_strict_number(c, f.dataType) if isinstance(f.dataType, _NUMERIC) else c).alias(f.name))
+    return df.select(*cols)
+
+
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder of headered CSV files with a fixed, positional schema."""
-    return spark.read.schema(schema).options(header="true", **CSV_READ_OPTIONS).csv(path)
+    raw = spark.read.schema(_as_text(schema)).options(header="true", **CSV_READ_OPTIONS).csv(path)
+    return _typed(raw, schema)
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -52,12 +87,9 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     is a per-row expression, so it runs in parallel over any partitioning of
     the lines and needs no shuffle.
     """
-    parsed = F.from_csv(F.col("line"), ddl(schema), CSV_READ_OPTIONS)
-    return (
-        lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-        .select(parsed.alias("r"))
-        .select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
-    )
+    parsed = F.from_csv(F.col("line"), ddl(_as_text(schema)), CSV_READ_OPTIONS)
+    records = lines.where((F.col("line_no") != 1) & (F.col("line") != "")).select(parsed.alias("r"))
+    return _typed(records, schema, prefix="r.")
 
 
 def write_result_csv(df: DataFrame, path: str, single_file: bool = False, replace: bool = False) -> None:

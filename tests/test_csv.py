@@ -91,3 +91,20 @@ def test_fare_lines_parse(spark):
     )
     (r,) = parse_csv_lines(lines, FARE_SCHEMA).collect()
     assert r.tip_amount == 2.0 and r.total_amount == 13.5 and r.payment_type == "CRD"
+
+
+def test_numbers_with_spaces_or_suffixes_are_null(spark):
+    lines = spark.createDataFrame(
+        [
+            ("g.csv", 1, "h"),
+            ("g.csv", 2, "M1,H1,CMT,2013-01-05 08:15:00,CSH, 2,0.5,0.5,2.5d,0x1p3,13.5 "),
+            ("g.csv", 3, 'M2,H2,CMT,2013-01-05 08:15:00,CSH,"2.5",.5,5.,1e1,-0.0,NaN'),
+        ],
+        "file_name string, line_no long, line string",
+    )
+    rows = {r.medallion: r for r in parse_csv_lines(lines, FARE_SCHEMA).collect()}
+    m1 = rows["M1"]
+    assert m1.fare_amount is None and m1.tip_amount is None and m1.tolls_amount is None and m1.total_amount is None
+    assert m1.surcharge == 0.5
+    m2 = rows["M2"]
+    assert (m2.fare_amount, m2.surcharge, m2.mta_tax, m2.tip_amount) == (2.5, 0.5, 5.0, 10.0) and math.isnan(m2.total_amount)

@@ -17,19 +17,27 @@ from farebox.schemas import CLEAN_TRIP_COLUMNS, FARE_COLUMNS, RIDE_KEYS, TRIP_CO
 
 
 def unmatched_trips(trips: DataFrame, fares: DataFrame) -> DataFrame:
-    """Clean trips with no clean fare of the same ride key (null keys never match)."""
-    return without_partner(cleaning.clean_trips(trips), cleaning.clean_fares(fares))
+    """Clean trips with no clean fare of the same ride key (null keys never match).
+
+    Both sides are partitioned on the ride key before de-duplication, so the
+    anti join needs no further shuffle.
+    """
+    return without_partner(
+        cleaning.clean_trips(trips, partition_by_ride_key=True), cleaning.clean_fares(fares, partition_by_ride_key=True)
+    )
 
 
 def orphan_fares(trips: DataFrame, fares: DataFrame) -> DataFrame:
     """Clean fares with no clean trip of the same ride key (null keys never match)."""
-    return without_partner(cleaning.clean_fares(fares), cleaning.clean_trips(trips))
+    return without_partner(
+        cleaning.clean_fares(fares, partition_by_ride_key=True), cleaning.clean_trips(trips, partition_by_ride_key=True)
+    )
 
 
 def duplicate_key_fares(fares: DataFrame) -> DataFrame:
     """Complete ride keys carried by more than one distinct clean fare."""
     return (
-        cleaning.clean_fares(fares)
+        cleaning.clean_fares(fares, partition_by_ride_key=True)
         .where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in RIDE_KEYS]))
         .groupBy(*RIDE_KEYS)
         .agg(F.count(F.lit(1)).alias("fare_count"))
@@ -101,10 +109,12 @@ def resent_trip_records(trips: DataFrame) -> DataFrame:
     how many were exact copies of another, and how many were resends that
     differ from another record only in the resend flag or the coordinates.
 
-    Three partially aggregated group-bys: whole records, then used columns,
-    then vendor and date -- no record is ever compared with another pairwise.
+    Records are partitioned once on the nine used columns; counting whole
+    records and then used-column records both run on that partitioning, and
+    only the small per-record counts are shuffled again by vendor and date.
+    No record is ever compared with another pairwise.
     """
-    whole = trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    whole = trips.repartition(*CLEAN_TRIP_COLUMNS).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     used = whole.groupBy(*CLEAN_TRIP_COLUMNS).agg(
         F.sum("_copies").alias("_records"), F.count(F.lit(1)).alias("_variants")
     )

@@ -18,7 +18,7 @@ import posixpath
 from farebox.plans import approx, charts, demand, fleet, outliers, quality, report, revenue
 from farebox.plans import rides as rides_plan
 from farebox.sources.csv import parse_csv_lines, read_result_csv, write_result_csv as write_csv
-from farebox.sources.locations import checkpoint_root, new_run_folder
+from farebox.sources.locations import new_run_folder
 from farebox.sources.tables import read_csv_lines, read_fare_data, read_trip_data
 from farebox.schemas import FARE_SCHEMA, TRIP_SCHEMA
 
@@ -281,7 +281,6 @@ def rising_earnings_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_vehicle_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    checkpoint_root(spark)
     return fleet.driver_vehicle_components(load_rides(spark, data_dir))
 
 

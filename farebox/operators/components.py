@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.materialize import materialize
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -53,18 +55,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     ``edges`` has ``src`` and ``dst`` of one comparable type; self-loops and
     repeats are allowed. Returns ``node, component``.
     """
-    current = (
-        edges.select(
-            F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-        )
+    current = materialize(
+        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint()
     )
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     size = current.count()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = materialize(_small_star(_large_star(current)))
         # Both edge sets are distinct: equal sizes and no new edge means no change.
         next_size = nxt.count()
         unchanged = next_size == size and nxt.exceptAll(current).isEmpty()

@@ -36,7 +36,8 @@ def running_sum(
     to and including this one in ``order``.
 
     ``bucket`` must be monotone in ``order`` (a row in an earlier bucket always
-    comes first), e.g. the date or the minute of the ordering timestamp.
+    comes first) and never null, e.g. the date or the minute of the ordering
+    timestamp.
     Computed as a running sum within each (keys, bucket) plus the total of all
     earlier buckets of the key. The input feeds both parts, so it is saved
     once (``materialize``) rather than computed twice.
@@ -117,10 +118,16 @@ def count_before(
 
     An as-of aggregate without pairing rows: points and queries are merged into
     one timeline and a bucketed running sum is read off at the query rows.
-    Both inputs are reduced to distinct (keys, time) first.
+    Both inputs are reduced to distinct (keys, time) first; null times are
+    ignored on both sides.
     """
     keys = list(keys)
-    pts = points.groupBy(*keys, time_col).agg(F.sum(weight).alias("_w")).withColumn("_kind", F.lit(1))
+    pts = (
+        points.where(F.col(time_col).isNotNull())
+        .groupBy(*keys, time_col)
+        .agg(F.sum(weight).alias("_w"))
+        .withColumn("_kind", F.lit(1))
+    )
     qs = (
         queries.select(*keys, time_col)
         .where(F.col(time_col).isNotNull())

@@ -114,3 +114,9 @@ def test_gaps_are_wall_clock_in_any_session_zone(spark):
         assert skew.count() == 0
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+def test_count_before_ignores_null_point_times(spark):
+    pts = spark.createDataFrame([("k", None, 5), ("k", BASE, 1)], "k string, t timestamp_ntz, w int")
+    qs = spark.createDataFrame([("k", BASE + dt.timedelta(days=2))], "k string, t timestamp_ntz")
+    assert [r.n for r in count_before(pts, qs, ["k"], "t", "w", "n").collect()] == [1]

@@ -17,7 +17,7 @@ import posixpath
 
 from farebox.plans import approx, charts, demand, fleet, outliers, quality, report, revenue
 from farebox.plans import rides as rides_plan
-from farebox.sources.csv import parse_csv_lines, read_result_csv, write_result_csv as write_csv
+from farebox.sources.csv import parse_csv_lines, read_csv_folder, read_result_csv, write_result_csv as write_csv
 from farebox.sources.locations import new_run_folder
 from farebox.sources.tables import read_csv_lines, read_fare_data, read_trip_data
 from farebox.schemas import FARE_SCHEMA, TRIP_SCHEMA
@@ -305,6 +305,18 @@ def write_result_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return read_result_csv(spark, folder, result.schema)
 
 
+def csv_folder_report(
+    spark: SparkSession, trip_dir: str, fare_dir: str, out_dir: str | None = None, replace: bool = False
+) -> DataFrame:
+    """The whole batch from two folders of headered CSV files (trips and fares).
+
+    Same as ``taxi_batch_report`` but reading the files directly.
+    """
+    folder = out_dir or new_run_folder(spark, "csv_folder_report")
+    rides = rides_plan.build_rides(read_csv_folder(spark, trip_dir, TRIP_SCHEMA), read_csv_folder(spark, fare_dir, FARE_SCHEMA))
+    return report.run_report(spark, rides, folder, replace=replace)
+
+
 def taxi_batch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
     """Parse the raw CSV line tables, build rides and write all 24 analyses as CSV.
 

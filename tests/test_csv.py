@@ -108,3 +108,18 @@ def test_numbers_with_spaces_or_suffixes_are_null(spark):
     assert m1.surcharge == 0.5
     m2 = rows["M2"]
     assert (m2.fare_amount, m2.surcharge, m2.mta_tax, m2.tip_amount) == (2.5, 0.5, 5.0, 10.0) and math.isnan(m2.total_amount)
+
+
+def test_csv_folder_report(spark, scratch):
+    from farebox.jobs import csv_folder_report
+
+    root = os.path.join(scratch, "folders")
+    trips_dir, fares_dir = os.path.join(root, "trips"), os.path.join(root, "fares")
+    os.makedirs(trips_dir, exist_ok=True)
+    os.makedirs(fares_dir, exist_ok=True)
+    with open(os.path.join(trips_dir, "t.csv"), "w") as fh:
+        fh.write(HEADER + "\n" + LINES[1][2] + "\n")
+    with open(os.path.join(fares_dir, "f.csv"), "w") as fh:
+        fh.write("m,h,v,p,t,a,b,c,d,e,f\nM1,H1,CMT,2013-01-05 08:15:00,CRD,10.5,0.5,0.5,2.0,0.0,13.5\n")
+    counts = {r.result_name: r.row_count for r in csv_folder_report(spark, trips_dir, fares_dir, out_dir=os.path.join(root, "out")).collect()}
+    assert counts["tip_by_tolls"] == 1 and counts["weekend_busy_hours"] == 1 and len(counts) == 24

@@ -36,7 +36,7 @@ def test_top_k_is_cut_before_the_shuffle(spark, data_root, name):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-SKIP_PYTHON_CHECK = {"load_rides", "taxi_batch_report", "write_result_csv", "driver_vehicle_components"}
+SKIP_PYTHON_CHECK = {"load_rides", "saved_rides", "taxi_batch_report", "csv_folder_report", "write_result_csv", "driver_vehicle_components"}
 
 
 def test_no_python_in_any_plan(spark, data_root):

@@ -276,6 +276,14 @@ def overlapping_driver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.overlapping_driver_trips(load_rides(spark, data_dir))
 
 
+def driver_licence_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.driver_licence_sharing(load_rides(spark, data_dir))
+
+
+def airport_flat_fare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.airport_flat_fare_audit(load_rides(spark, data_dir))
+
+
 def rising_earnings_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.rising_earnings_streaks(load_rides(spark, data_dir))
 

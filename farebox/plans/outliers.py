@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions import day_of_week, distance_band, pickup_date, seconds_between
+from farebox.functions import day_of_week, distance_band, pickup_date, seconds_between, to_cents
 from farebox.operators.materialize import materialize
 from farebox.operators.ranking import top_k_with_ties
 from farebox.operators.sequences import count_before
@@ -99,6 +99,65 @@ def overlapping_driver_trips(rides: DataFrame) -> DataFrame:
     )
 
 
+def _started_during(a: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """For each distinct row of ``a``: pickups of the same ``keys`` strictly
+    between its pickup and its dropoff (as-of counts, no pairing)."""
+    pickups = a.select(*keys, F.col("pickup_datetime").alias("t"), F.col("_n").alias("w"))
+    before_dropoff = count_before(
+        pickups, a.select(*keys, F.col("dropoff_datetime").alias("t")), keys, "t", "w", "_b"
+    ).withColumnRenamed("t", "dropoff_datetime")
+    upto_pickup = count_before(
+        pickups, a.select(*keys, F.col("pickup_datetime").alias("t")), keys, "t", "w", "_u", inclusive=True
+    ).withColumnRenamed("t", "pickup_datetime")
+    return (
+        a.join(before_dropoff, [*keys, "dropoff_datetime"])
+        .join(upto_pickup, [*keys, "pickup_datetime"])
+        .withColumn(out, F.greatest(F.col("_b") - F.col("_u"), F.lit(0)))
+        .drop("_b", "_u")
+    )
+
+
+def driver_licence_sharing(rides: DataFrame) -> DataFrame:
+    """Rides during which the same licence started a ride in another vehicle.
+
+    One driver cannot drive two cabs at once, so such rides point at a shared
+    or cloned licence. For ride A the count is the licence's pickups strictly
+    inside A's pickup-to-dropoff span minus those of A's own vehicle; both are
+    as-of counts (``count_before``) per licence and per (licence, vehicle).
+    One row per ride, repeats included: licence, vehicle, pickup, dropoff and
+    ``other_vehicle_rides``.
+    """
+    cols = ["hack_license", "medallion", "pickup_datetime", "dropoff_datetime"]
+    a = materialize(rides.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
+    per_licence = _started_during(a, ["hack_license"], "_all")
+    per_vehicle = _started_during(a, ["hack_license", "medallion"], "_same")
+    return (
+        per_licence.join(per_vehicle.select(*cols, "_same"), cols)
+        .withColumn("other_vehicle_rides", F.col("_all") - F.col("_same"))
+        .where(F.col("other_vehicle_rides") > 0)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
+        .select(*cols, "other_vehicle_rides")
+    )
+
+
+# Flat fare of the airport tariff (rate code 2), in dollars, for the period the data covers.
+AIRPORT_FLAT_FARE = 52.0
+AIRPORT_RATE_CODE = 2
+
+
+def airport_flat_fare_audit(rides: DataFrame, flat_fare: float = AIRPORT_FLAT_FARE, rate_code: int = AIRPORT_RATE_CODE) -> DataFrame:
+    """Per vendor and pickup date: rides on the airport flat-fare tariff, how
+    many were metered at a fare other than ``flat_fare`` (compared in cents),
+    and the exact sum of the differences."""
+    flat = rides.where(F.col("rate_code") == rate_code)
+    diff_cents = to_cents("fare_amount") - F.lit(int(round(flat_fare * 100)))
+    return flat.groupBy("vendor_id", pickup_date().alias("date")).agg(
+        F.count(F.lit(1)).alias("flat_rides"),
+        F.count_if(diff_cents != 0).alias("off_tariff_rides"),
+        (F.sum(diff_cents) / 100.0).alias("fare_difference"),
+    )
+
+
 def duration_mismatch_trips(clean_trips: DataFrame, tolerance_secs: int = 60) -> DataFrame:
     """Clean trips whose meter duration disagrees with their timestamps by more
     than ``tolerance_secs``."""
@@ -170,3 +229,23 @@ SELECT *, trip_time_in_secs - clock_secs AS diff_secs FROM (
   FROM clean_trips WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL)
 WHERE abs(trip_time_in_secs - clock_secs) > 60
 """
+
+DRIVER_LICENCE_SHARING_SQL = with_rides(
+    """
+SELECT a.hack_license, a.medallion, a.pickup_datetime, a.dropoff_datetime, COUNT(*) AS other_vehicle_rides
+FROM (SELECT *, ROW_NUMBER() OVER () AS rid FROM rides) a
+JOIN rides b ON a.hack_license = b.hack_license AND a.medallion <> b.medallion
+ AND b.pickup_datetime > a.pickup_datetime AND b.pickup_datetime < a.dropoff_datetime
+GROUP BY a.rid, a.hack_license, a.medallion, a.pickup_datetime, a.dropoff_datetime
+"""
+)
+
+AIRPORT_FLAT_FARE_AUDIT_SQL = with_rides(
+    f"""
+SELECT vendor_id, {DATE_SQL} AS "date", COUNT(*) AS flat_rides,
+       COUNT(*) FILTER (WHERE cents <> 5200) AS off_tariff_rides,
+       CAST(SUM(cents - 5200) AS DOUBLE) / 100 AS fare_difference
+FROM (SELECT *, CASE WHEN isnan(fare_amount) THEN NULL ELSE CAST(round(fare_amount * 100) AS BIGINT) END AS cents
+      FROM rides WHERE rate_code = 2) GROUP BY 1, 2
+"""
+)

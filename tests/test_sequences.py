@@ -120,3 +120,24 @@ def test_count_before_ignores_null_point_times(spark):
     pts = spark.createDataFrame([("k", None, 5), ("k", BASE, 1)], "k string, t timestamp_ntz, w int")
     qs = spark.createDataFrame([("k", BASE + dt.timedelta(days=2))], "k string, t timestamp_ntz")
     assert [r.n for r in count_before(pts, qs, ["k"], "t", "w", "n").collect()] == [1]
+
+
+def test_licence_sharing_counts_only_other_vehicles(spark):
+    specs = [
+        ("V1", "2013-01-01 10:00:00", 3600),  # inside it: one ride in V2, one in V1
+        ("V2", "2013-01-01 10:20:00", 600),
+        ("V1", "2013-01-01 10:40:00", 600),
+        ("V3", "2013-01-01 12:00:00", 60),
+    ]
+    pairs = [ride_pair(medallion=m, hack="SHARED", pickup=p, secs=s) for m, p, s in specs]
+    got = {(r.medallion, r.pickup_datetime.hour, r.pickup_datetime.minute): r.other_vehicle_rides for r in outliers.driver_licence_sharing(rides_from_pairs(spark, pairs)).collect()}
+    assert got == {("V1", 10, 0): 1}
+
+
+def test_airport_audit_compares_in_cents(spark):
+    from farebox.plans.outliers import airport_flat_fare_audit
+
+    specs = [dict(rate=2, fare_amount=52.0), dict(rate=2, fare_amount=45.5), dict(rate=1, fare_amount=10.0)]
+    pairs = [ride_pair(medallion=f"M{i}", **kw) for i, kw in enumerate(specs)]
+    ((vendor, _, rides, off, diff),) = [tuple(r) for r in airport_flat_fare_audit(rides_from_pairs(spark, pairs)).collect()]
+    assert (vendor, rides, off, diff) == ("CMT", 2, 1, -6.5)

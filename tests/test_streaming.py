@@ -48,3 +48,23 @@ def test_stream_join_and_shifts_over_deliveries(spark, scratch):
     want_shifts = driver_shift_sessions(want)
     assert sorted(map(tuple, shifts.collect())) == sorted(map(tuple, want_shifts.collect()))
     assert [(r.payment_type, r.rides, r.total_revenue) for r in counts.collect()] == [("CRD", 4, 47.5)]
+
+
+def test_stream_jobs_equal_batch_jobs(spark, data_root):
+    from farebox import jobs
+
+    d = os.path.join(data_root, "sf0.001")
+
+    def same(a, b):
+        return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    assert same(sj.stream_clean_trips(spark, d), jobs.clean_trip_data(spark, d))
+    assert same(sj.stream_rides_join(spark, d), jobs.build_rides_table(spark, d))
+    assert same(sj.stream_hourly_vendor_counts(spark, d), jobs.hourly_moving_average(spark, d).select("vendor_id", "time_hr", "count"))
+    assert same(
+        sj.stream_payment_revenue(spark, d).select("payment_type", "total_revenue"),
+        jobs.revenue_by_payment_type(spark, d).select("payment_type", "total_revenue"),
+    )
+    assert same(sj.stream_driver_sessions(spark, d), jobs.driver_shift_sessions(spark, d))
+    # A second run resumes from the saved progress and changes nothing.
+    assert same(sj.stream_rides_join(spark, d), jobs.build_rides_table(spark, d))

@@ -79,7 +79,7 @@ def run_driver_sessions(spark: SparkSession, rides_folder: str, folder: str, gap
         posixpath.join(folder, "checkpoint"),
     )
     q.awaitTermination()
-    return current_shifts(spark, log)
+    return current_shifts(spark, log, gap_hours)
 
 
 # Jobs over a folder of tables ------------------------------------------------

@@ -1,16 +1,23 @@
 """Driver shifts kept current as rides stream in.
 
-The state of a driver is its list of shifts (start, end, rides, revenue in
-cents, NaN totals) -- a few rows per worked day, not its rides. Each
-micro-batch streams the driver's new rides through in Arrow chunks, reduces
-them to one point per pickup second, and sweep-merges the points into the
-stored shifts: an item starts a new shift when it begins more than the gap
-after everything before it, so a late ride can extend a shift or bridge two
-shifts into one. The work per batch depends on the batch and the driver's
-number of shifts, never on its history of rides.
-
-Every update emits the driver's full, renumbered shift list with a version;
-the current shifts are the rows of each driver's newest version.
+Shifts split a driver's pickups wherever two consecutive ones are more than
+the gap apart. That split can be computed in parts and merged: split any
+subsets of the pickups, then sweep-merge the resulting intervals with the same
+gap rule, and the result equals the split of all pickups (no interval of a
+subset can straddle a true break, since its own consecutive pickups are within
+the gap).
+
+So the state is kept per (driver, salt), the salt being a hash of the pickup
+second: a licence shared by many cabs is spread over ``salts`` state groups
+and tasks. The state of a group is its list of intervals (start, end, rides,
+revenue in cents, NaN totals), not its rides. Each micro-batch streams the
+group's new rides through in Arrow chunks, reduces them to one point per
+second and sweep-merges them into the stored intervals, so a late ride can
+extend an interval or bridge two. Work per batch depends on the batch and the
+number of intervals, never on the history of rides.
+
+Every update emits the group's full interval list with a version. The current
+shifts are the newest version of every group, sweep-merged per driver.
 """
 
 from __future__ import annotations
@@ -22,7 +29,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -36,6 +43,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EPOCH = dt.datetime(1970, 1, 1)
 
+DEFAULT_SALTS = 16
+
 STATE_SCHEMA = StructType(
     [
         StructField("starts", ArrayType(LongType())),
@@ -50,6 +59,7 @@ STATE_SCHEMA = StructType(
 OUTPUT_SCHEMA = StructType(
     [
         StructField("hack_license", StringType()),
+        StructField("salt", IntegerType()),
         StructField("shift_start", TimestampNTZType()),
         StructField("shift_end", TimestampNTZType()),
         StructField("rides", LongType()),
@@ -60,11 +70,14 @@ OUTPUT_SCHEMA = StructType(
 )
 
 
-def ride_seconds(rides: DataFrame) -> DataFrame:
-    """The columns the shift state needs, pickup time as wall-clock seconds since 1970."""
+def ride_seconds(rides: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """The columns the shift state needs: pickup time as wall-clock seconds
+    since 1970 and the salt of that second."""
+    t = seconds_between(F.lit(EPOCH).cast("timestamp_ntz"), "pickup_datetime")
     return rides.select(
         "hack_license",
-        seconds_between(F.lit(EPOCH).cast("timestamp_ntz"), "pickup_datetime").alias("t"),
+        F.pmod(F.xxhash64(t), F.lit(salts)).cast("int").alias("salt"),
+        t.alias("t"),
         F.coalesce(to_cents("total_amount"), F.lit(0)).alias("cents"),
         F.isnan("total_amount").cast("long").alias("nan"),
     )
@@ -90,7 +103,7 @@ def shift_state_updater(gap_hours: float):
     gap_secs = gap_hours * 3600
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (driver,) = key
+        driver, salt = key
         points: dict[int, list[int]] = {}
         for chunk in chunks:
             grouped = chunk.groupby("t").agg(n=("t", "size"), cents=("cents", "sum"), nans=("nan", "sum"))
@@ -111,6 +124,7 @@ def shift_state_updater(gap_hours: float):
         yield pd.DataFrame(
             {
                 "hack_license": [driver] * len(shifts),
+                "salt": [int(salt)] * len(shifts),
                 "shift_start": [EPOCH + dt.timedelta(seconds=s[0]) for s in shifts],
                 "shift_end": [EPOCH + dt.timedelta(seconds=s[1]) for s in shifts],
                 "rides": [s[2] for s in shifts],
@@ -123,25 +137,35 @@ def shift_state_updater(gap_hours: float):
     return update
 
 
-def shift_stream(rides: DataFrame, gap_hours: float = 6) -> DataFrame:
-    """Per-driver shift lists, re-emitted in full whenever a driver's rides arrive."""
+def shift_stream(rides: DataFrame, gap_hours: float = 6, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Per-(driver, salt) interval lists, re-emitted in full whenever the group's rides arrive."""
     return (
-        ride_seconds(rides)
-        .groupBy("hack_license")
+        ride_seconds(rides, salts)
+        .groupBy("hack_license", "salt")
         .applyInPandasWithState(
             shift_state_updater(gap_hours), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
         )
     )
 
 
-def current_shifts(spark: SparkSession, root: str) -> DataFrame:
-    """Each driver's shifts from its newest version in the shifts changelog."""
-    shifts = read_changelog(spark, posixpath.join(root, "shifts"))
-    newest = shifts.groupBy("hack_license").agg(F.max("version").alias("version"))
-    return shifts.join(newest, ["hack_license", "version"]).select(
-        "hack_license",
-        "shift_start",
-        "shift_end",
-        "rides",
-        F.when(F.col("nans") > 0, F.lit(float("nan"))).otherwise(F.col("cents") / 100.0).alias("revenue"),
+def current_shifts(spark: SparkSession, root: str, gap_hours: float = 6) -> DataFrame:
+    """Each driver's shifts: the newest interval lists of its groups, sweep-merged.
+
+    The merge runs over intervals only -- a few per group and day -- with a
+    running maximum of the interval ends per driver.
+    """
+    log = read_changelog(spark, posixpath.join(root, "shifts"))
+    newest = log.groupBy("hack_license", "salt").agg(F.max("version").alias("version"))
+    intervals = log.join(newest, ["hack_license", "salt", "version"])
+    w = Window.partitionBy("hack_license").orderBy("shift_start", "shift_end")
+    reach = F.max("shift_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(reach.isNull() | (seconds_between(reach, "shift_start") > gap_hours * 3600), 1).otherwise(0)
+    numbered = intervals.withColumn("_starts", starts).withColumn(
+        "_shift", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
+    return numbered.groupBy("hack_license", "_shift").agg(
+        F.min("shift_start").alias("shift_start"),
+        F.max("shift_end").alias("shift_end"),
+        F.sum("rides").alias("rides"),
+        F.when(F.sum("nans") > 0, F.lit(float("nan"))).otherwise(F.sum("cents") / 100.0).alias("revenue"),
+    ).drop("_shift")

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.operators.materialize import materialize
 from farebox.plans import demand, fleet, outliers, revenue
 from farebox.plans.rides import build_rides
 from pyspark.sql.types import StringType, StructField, StructType
@@ -59,12 +60,12 @@ def run_report(spark: SparkSession, rides: DataFrame, out_dir: str, replace: boo
     Folders that already exist are an error unless ``replace`` is set, in which
     case each is replaced by this run's result.
 
-    ``rides`` is checkpointed once to the session's checkpoint folder, which
+    ``rides`` is saved once to the session's checkpoint folder, which
     cuts its lineage: the 24 writes read the saved table, and a lost executor
     costs a re-read, not a re-parse and re-join. Returns one row per analysis
     with the number of data rows now in its folder, counted from the files.
     """
-    saved = rides.checkpoint(eager=True)
+    saved = materialize(rides)
     counts = []
     for name, analysis in ANALYSES.items():
         folder = posixpath.join(out_dir, name)

@@ -1,15 +1,17 @@
 """Where jobs keep state and write results.
 
-Checkpoints (lineage cuts, streaming progress) go to the shared folder the
-session names in ``spark.checkpoint.dir``. Results go to the folder named in
-``spark.farebox.output.dir``, or under the session's warehouse folder. When a
-session names no checkpoint folder, one is made under the warehouse folder and
-registered with the SparkContext, so ``DataFrame.checkpoint()`` works.
+Saved intermediates and streaming progress go to the shared folder the session
+names in ``spark.checkpoint.dir``. Results go to the folder named in
+``spark.farebox.output.dir``, or under the session's warehouse folder. A local
+session that names no checkpoint folder gets one under its warehouse folder;
+on a cluster that would be a folder only one machine can see, so there the
+setting is required.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
 import time
 import uuid
 
@@ -22,14 +24,28 @@ def _warehouse(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up if the session names none."""
+    """The session's shared checkpoint folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    root = posixpath.join(_warehouse(spark), "_farebox_checkpoints")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not _on_one_machine(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return posixpath.join(_warehouse(spark), "_farebox_checkpoints")
+
+
+def new_shared_folder(spark: SparkSession) -> str:
+    """A new folder in the checkpoint folder, removed when the session's JVM ends."""
+    path = posixpath.join(checkpoint_root(spark), f"saved-{uuid.uuid4().hex}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
 
 
 def output_root(spark: SparkSession) -> str:

@@ -13,7 +13,18 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import byte_bpe, credentials, decontamination, line_rules, near_duplicates, token_files, toxicity
+from farebox.llm import (
+    byte_bpe,
+    credentials,
+    decontamination,
+    fixity,
+    licenses,
+    line_rules,
+    near_duplicates,
+    repeated_spans,
+    token_files,
+    toxicity,
+)
 from farebox.llm.text import share
 from farebox.sources.locations import new_shared_folder
 from farebox.sources.tables import read_table
@@ -94,3 +105,20 @@ def bpe_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = Non
     """Digests of each document's token ids and of the bytes that they decode to."""
     codec = byte_bpe.share_codec(spark, ranks_path or tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return read_table(spark, data_dir, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), codec).alias("d")).select("doc_id", "d.*")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the 200-byte strings that occur more than once."""
+    found = repeated_spans.repeated_spans(read_table(spark, data_dir, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digest of each document's canonical text, with its licence, and the lines that name a licence."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"), licenses.known_licenses(spark))
+
+
+def compare_page_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Damaged records in the second of two copies of a table of pages, both written as web archives."""
+    files = max(1, -(-first.count() // fixity.FILE_RECORDS))
+    return fixity.compare_replicas(fixity.warc_records(first, files=files), fixity.warc_records(second, files=files))

@@ -13,7 +13,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 #: How much text the Python functions work on at once, in characters. Arrays are a few times this size.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 
 _WORD = re.compile(r"\w+")
 
@@ -74,7 +74,7 @@ class PieceCache:
     WORD = re.compile(f" ?[{_LETTER}]+")
     PIECE = re.compile(f" ?[{_LETTER}]+(?=[ .,\n]|$)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 300_000):
         self._encode = encode
         self._limit = limit
         self._index: dict[str, int] = {}

@@ -11,6 +11,7 @@ that it wants.
 from __future__ import annotations
 
 import io
+import os
 import posixpath
 import struct
 import uuid
@@ -112,6 +113,7 @@ class _Encoder:
         self._pieces = PieceCache(self._encode_pieces)
 
     def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
         return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

@@ -34,6 +34,8 @@ NAME = 32
 CHUNK = 1 << 22
 #: Windows with one name are cut into stretches no longer than this, so that two windows cover a stretch.
 STRETCH = 128
+#: Stretches with one name that a task compares at once.
+GROUP_ROWS = 40_000
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)  # odd multipliers
 
@@ -93,7 +95,73 @@ def _stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     return name, _joined(first, last + size.astype(np.uint64)), start, size, np.isin(name, twice)
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+def _comparer(length: int, group_rows: int):
+    """Compares stretches window by window; they come sorted by name, and equal windows have equal names.
+
+    Gives the spans of repeated windows. For a name with over ``group_rows``
+    stretches it gives each window with its own name instead, to be counted by Spark.
+    """
+
+    def windows(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes = rows["bytes"].map(len).to_numpy(np.int64) - length + 1
+        row, offset = np.repeat(np.arange(len(rows)), sizes), ranges(sizes)
+        names = _names(b"".join(rows["bytes"]))
+        starts = np.cumsum(sizes + length - 1) - (sizes + length - 1)
+        return row, offset, _window_names(names, starts[row] + offset, length)
+
+    def spans(rows: pd.DataFrame) -> pd.DataFrame:
+        row, offset, window = windows(rows)
+        order = np.argsort(window)
+        same = window[order][1:] == window[order][:-1]
+        repeated = np.zeros(len(window), dtype=bool)
+        repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+        row, offset = row[repeated], offset[repeated]
+        first = np.concatenate([[True], (row[1:] != row[:-1]) | (offset[1:] != offset[:-1] + 1)])[: len(row)]
+        last = np.concatenate([first[1:], [True]])[: len(row)]
+        found = rows.iloc[row[first]]
+        start = found["start"].to_numpy()
+        return pd.DataFrame({"k1": found["k1"], "k2": found["k2"], "start": start + offset[first], "end": start + offset[last] + length, "window": None})
+
+    def apart(rows: pd.DataFrame) -> pd.DataFrame:
+        row, offset, window = windows(rows)
+        found = rows.iloc[row]
+        start = found["start"].to_numpy() + offset
+        return pd.DataFrame({"k1": found["k1"], "k2": found["k2"], "start": start, "end": start + length, "window": window.view(np.int64)})
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        large = None  # a name whose stretches are given out window by window
+        for batch in batches:
+            for at in range(0, len(batch), 4096):
+                part = batch.iloc[at : at + 4096]
+                if large is not None:
+                    yield apart(part[part["name"] == large])
+                    part = part[part["name"] != large]
+                    if part.empty:
+                        continue
+                    large = None
+                held.append(part)
+                if sum(map(len, held)) < group_rows // 4:
+                    continue
+                rows = pd.concat(held)
+                going_on = rows["name"] == rows["name"].iloc[-1]
+                if not going_on.all():
+                    yield spans(rows[~going_on])
+                held = [rows[going_on]]
+                if len(held[0]) > group_rows:
+                    large = held[0]["name"].iloc[0]
+                    for k in range(0, len(held[0]), 4096):
+                        yield apart(held[0].iloc[k : k + 4096])
+                    held = []
+        if held:
+            yield spans(pd.concat(held))
+
+    return compare
+
+
+def repeated_spans(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, group_rows: int = GROUP_ROWS
+) -> DataFrame:
     """What is left of each text without the bytes of strings of ``length`` that start anywhere else too.
 
     Texts are UTF-8 bytes, and a null text is empty. All strings are judged on the
@@ -140,28 +208,32 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         # One stretch of each context is compared window by window, where its name has other contexts.
         .withColumn("open", F.col("first") & (F.col("contexts") | F.col("inside")))
         .where("repeated OR open")
-        .groupBy("k1", "k2", "start", "size")
+        .groupBy("k1", "k2", "start", "size", "name")
         .agg(F.max("repeated").alias("repeated"), F.max("open").alias("open"))
     )
     judged = materialize(judged)
 
-    def name_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for k1, k2, data, open_ones in zip(batch["k1"], batch["k2"], batch["text"], batch["open"]):
-                parts = []
-                for start, size in ((s["start"], s["size"]) for s in open_ones):
-                    names = _names(data[start : start + size + length - 1])
-                    parts.append((start + np.arange(size), _window_names(names, np.arange(size), length)))
-                start, name = map(np.concatenate, zip(*parts))
-                yield pd.DataFrame({"k1": k1, "k2": k2, "start": start, "window": name.view(np.int64)})
-
-    open_ones = judged.where("open").groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "size")).alias("open"))
-    windows = texts.join(open_ones, ["k1", "k2"]).mapInPandas(name_windows, "k1 long, k2 int, start long, window long")
-    found = windows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("window"))).where("n > 1")
+            for k1, k2, data, some in zip(batch["k1"], batch["k2"], batch["text"], batch["open"]):
+                rows = [(s["name"], s["start"], data[s["start"] : s["start"] + s["size"] + length - 1]) for s in some]
+                yield pd.DataFrame(rows, columns=["name", "start", "bytes"]).assign(k1=k1, k2=k2)
+
+    open_ones = judged.where("open").groupBy("k1", "k2").agg(F.collect_list(F.struct("name", "start", "size")).alias("open"))
+    compared = materialize(
+        texts.join(open_ones, ["k1", "k2"])
+        .select("k1", "k2", "text", "open")
+        .mapInPandas(cut_out, "name long, start long, bytes binary, k1 long, k2 int")
+        .repartition("name")
+        .sortWithinPartitions("name")
+        .mapInPandas(_comparer(length, group_rows), "k1 long, k2 int, start long, end long, window long")
+    )
+    apart = compared.where("window IS NOT NULL").withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("window")))
+    found = compared.where("window IS NULL").drop("window").unionByName(apart.where("n > 1").drop("window", "n"))
     spans = (
         judged.where("repeated")
         .select("k1", "k2", "start", (F.col("start") + F.col("size") - 1 + length).alias("end"))
-        .unionByName(found.select("k1", "k2", "start", (F.col("start") + length).alias("end")))
+        .unionByName(found)
         .groupBy("k1", "k2")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )

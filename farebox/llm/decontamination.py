@@ -101,6 +101,8 @@ class ItemIndex:
 
     def search(self, texts: list[str]) -> list[list[tuple[object, float, float]]]:
         """For each text the items found in it, with their BM25 part and shingle part in the best passage."""
+        if not self.items:
+            return [[] for _ in texts]
         found: list[dict[int, tuple[float, float]]] = [{} for _ in texts]
         tokens = [words(text) for text in texts]
         # Strides of all texts in one row, with an empty one after each text: passages are pairs of neighbours.

@@ -215,9 +215,14 @@ def repeated_spans(
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for k1, k2, data, some in zip(batch["k1"], batch["k2"], batch["text"], batch["open"]):
-                rows = [(s["name"], s["start"], data[s["start"] : s["start"] + s["size"] + length - 1]) for s in some]
-                yield pd.DataFrame(rows, columns=["name", "start", "bytes"]).assign(k1=k1, k2=k2)
+            for at in range(0, len(batch), 100):
+                part = batch.iloc[at : at + 100]
+                rows = [
+                    (s["name"], s["start"], data[s["start"] : s["start"] + s["size"] + length - 1], k1, k2)
+                    for k1, k2, data, some in zip(part["k1"], part["k2"], part["text"], part["open"])
+                    for s in some
+                ]
+                yield pd.DataFrame(rows, columns=["name", "start", "bytes", "k1", "k2"])
 
     open_ones = judged.where("open").groupBy("k1", "k2").agg(F.collect_list(F.struct("name", "start", "size")).alias("open"))
     compared = materialize(

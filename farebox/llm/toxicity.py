@@ -28,11 +28,13 @@ from pyspark.sql import functions as F
 from farebox.llm.text import shared, words
 
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 1_000
+MAX_TERMS = 300
 #: Log-likelihood ratio from which a term counts as telling the labels apart.
 MIN_RATIO = 20.0
 NEIGHBOURS = 25
-BLOCK = 64
+BLOCK = 512
+#: Different vectors that the curve from votes to probabilities is fitted to, evenly taken from all.
+MAX_FITTED = 4_000
 
 
 def _vector(text: object, number: dict[str, int]) -> tuple[tuple[int, int], ...]:
@@ -118,7 +120,8 @@ class NeighbourIndex:
     def _fit(self, vectors: list[tuple]) -> None:
         """Pool the examples' votes, sorted, until the toxic part rises from pool to pool."""
         votes = []
-        for i, vector in enumerate(vectors):
+        for i in range(0, len(vectors), -(-len(vectors) // MAX_FITTED) or 1):
+            vector = vectors[i]
             near = self.nearest(vector)
             votes += [(self._vote(*near, i, y), y, n) for y, n in ((1, self.toxic[i]), (0, self.n[i] - self.toxic[i])) if n]
         pools: list[list[float]] = []  # votes, toxic, examples

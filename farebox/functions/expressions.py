@@ -5,8 +5,8 @@ gives answers that depend on the order of addition, which in Spark depends on
 partitioning; two equal revenues could then rank differently from run to run.
 ``money_sum`` and ``money_mean`` therefore add whole cents as 64-bit integers
 and divide once at the end, so results are exact and independent of the
-cluster layout. A NaN amount makes the whole sum NaN, as a plain double sum
-would.
+cluster layout. Where an amount is NaN, infinite or too large to be money, the
+plain double sum or mean is returned, so no row is lost.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NAN = float("nan")
+#: Amounts from here on are not added as cents.
+MAX_AMOUNT = 1e10
 
 
 def _col(c: str | Column) -> Column:
@@ -22,29 +23,30 @@ def _col(c: str | Column) -> Column:
 
 
 def to_cents(c: str | Column) -> Column:
-    """Amount in whole cents as a long; null for null or NaN."""
+    """Amount in whole cents as a long; null for null and for what is no amount of money."""
     c = _col(c)
-    return F.when(~F.isnan(c), F.round(c * 100)).try_cast("long")
+    return F.when(F.abs(c) < MAX_AMOUNT, F.round(c * 100)).cast("long")
 
 
 def _cents_total(c: Column) -> Column:
     return F.sum(to_cents(c))
 
 
-def _has_nan(c: Column) -> Column:
-    return F.max(F.isnan(c)).eqNullSafe(True)
+def _not_money(c: Column) -> Column:
+    # NaN is larger than any number in comparisons.
+    return F.max(F.abs(c) >= MAX_AMOUNT).eqNullSafe(True)
 
 
 def money_sum(c: str | Column) -> Column:
     """Exact sum of an amount column (aggregate). Null when every value is null."""
     c = _col(c)
-    return F.when(_has_nan(c), F.lit(NAN)).otherwise(_cents_total(c) / 100.0)
+    return F.when(_not_money(c), F.sum(c)).otherwise(_cents_total(c) / 100.0)
 
 
 def money_mean(c: str | Column) -> Column:
     """Exact mean of the non-null values of an amount column (aggregate)."""
     c = _col(c)
-    return F.when(_has_nan(c), F.lit(NAN)).otherwise(F.try_divide(_cents_total(c), F.count(c) * 100.0))
+    return F.when(_not_money(c), F.avg(c)).otherwise(F.try_divide(_cents_total(c), F.count(c) * 100.0))
 
 
 def pickup_date(c: str | Column = "pickup_datetime") -> Column:

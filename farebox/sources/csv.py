@@ -37,6 +37,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "maxCharsPerColumn": "-1",
+    "maxColumns": "1000000",  # extra fields are dropped, but the parser must get past them
 }
 
 

@@ -123,3 +123,9 @@ def test_csv_folder_report(spark, scratch):
         fh.write("m,h,v,p,t,a,b,c,d,e,f\nM1,H1,CMT,2013-01-05 08:15:00,CRD,10.5,0.5,0.5,2.0,0.0,13.5\n")
     counts = {r.result_name: r.row_count for r in csv_folder_report(spark, trips_dir, fares_dir, out_dir=os.path.join(root, "out")).collect()}
     assert counts["tip_by_tolls"] == 1 and counts["weekend_busy_hours"] == 1 and len(counts) == 24
+
+
+def test_a_line_with_very_many_fields_keeps_its_first_ones(spark):
+    line = "M1,H1,CMT,1,N," + ",".join(["x"] * 30_000)
+    rows = spark.createDataFrame([("f.csv", 1, "header"), ("f.csv", 2, line)], "file_name string, line_no long, line string")
+    assert [r.medallion for r in parse_csv_lines(rows, TRIP_SCHEMA).collect()] == ["M1"]

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from farebox.functions.expressions import money_mean, money_sum
 from farebox.plans import demand, fleet, revenue
 from farebox.plans.rides import build_rides
 from farebox.sources.tables import read_fare_data, read_trip_data
@@ -37,3 +38,10 @@ def test_same_result_under_other_partitioning_and_time_zone(spark, tables, analy
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
     assert diff_rows(other, base) is None
+
+
+def test_amounts_that_are_no_money_are_still_counted(spark):
+    inf = float("inf")
+    rows = spark.createDataFrame([("a", 1.0), ("a", inf), ("a", 3.0), ("b", 1e12), ("b", 2.0), ("c", 0.1), ("c", 0.2)], "k string, x double")
+    found = rows.groupBy("k").agg(money_sum("x"), money_mean("x")).collect()
+    assert {tuple(r) for r in found} == {("a", inf, inf), ("b", 1e12 + 2, (1e12 + 2) / 2), ("c", 0.3, 0.15)}

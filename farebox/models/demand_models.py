@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import day_of_week, hour_of_day, hour_start
-from farebox.models.features import assembler, categorical_stages, clean_number, with_time_features
+from farebox.models.features import Limits, assembler, categorical_stages, clean_number, with_time_features
 from farebox.operators.cleaning import valid_trip
 from farebox.operators.materialize import materialize
-from farebox.schemas import RIDE_KEYS
+from farebox.schemas import CLEAN_TRIP_COLUMNS, RIDE_KEYS
 
 # Default forecast set-up: the hours of January 2013, forecasting from 2013-01-25.
 DEFAULT_RANGE_START = dt.datetime(2013, 1, 1)
 DEFAULT_RANGE_END = dt.datetime(2013, 2, 1)
 DEFAULT_FORECAST_START = dt.datetime(2013, 1, 25)
 
-# Bounding box of plausible pickup positions (the city and its airports), in degrees.
+# Default area of pickup positions (the city and its airports), in degrees.
 CITY_LONGITUDE = (-74.30, -73.65)
 CITY_LATITUDE = (40.45, 41.00)
 
@@ -96,18 +96,33 @@ def hourly_demand_forecast(
     )
 
 
-def pickup_zone_clusters(trips: DataFrame, zones: int = 12, seed: int = 7) -> DataFrame:
+def pickup_zone_clusters(
+    trips: DataFrame,
+    zones: int = 12,
+    seed: int = 7,
+    longitude: tuple[float, float] = CITY_LONGITUDE,
+    latitude: tuple[float, float] = CITY_LATITUDE,
+) -> DataFrame:
     """Group pickup positions of valid trips into ``zones`` zones with k-means.
 
-    Uses the raw trip records, which still carry coordinates; positions outside
-    the city's bounding box (0.0, swapped or far-off values) are left out.
-    Returns one row per zone: its centre, number of pickups and their share,
-    and the mean distance and duration of trips starting there.
+    Uses the raw trip records, which still carry coordinates. Records that differ
+    only in coordinates or the resend flag are one trip, with a position in the
+    area if any of them has one. Trips without a position between the limits of
+    ``longitude`` and ``latitude`` (0.0, swapped or far-off values) belong to no
+    zone. Returns one row per zone: its centre, number of pickups and their
+    share, the mean distance and duration of trips starting there, and, the
+    same in each row, how many trips belong to no zone.
     """
     lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
-    located = materialize(
-        trips.where(valid_trip() & lon.between(*CITY_LONGITUDE) & lat.between(*CITY_LATITUDE)).distinct()
+    inside = F.when(lon.between(*longitude) & lat.between(*latitude), F.struct("pickup_longitude", "pickup_latitude"))
+    placed = materialize(
+        trips.where(valid_trip())
+        .groupBy(*CLEAN_TRIP_COLUMNS)
+        .agg(F.min(inside).alias("position"))
+        .select("trip_distance", "trip_time_in_secs", "position.*")
     )
+    located = placed.where(lon.isNotNull())
+    unplaced = placed.agg(F.count_if(lon.isNull()).alias("pickups_outside"))
     vec = VectorAssembler(inputCols=["pickup_longitude", "pickup_latitude"], outputCol="features")
     km = KMeans(k=zones, seed=seed, featuresCol="features", predictionCol="zone", maxIter=30)
     model = Pipeline(stages=[vec, km]).fit(located)
@@ -123,6 +138,7 @@ def pickup_zone_clusters(trips: DataFrame, zones: int = 12, seed: int = 7) -> Da
     return (
         summary.withColumn("_one", F.lit(1))
         .join(F.broadcast(total), "_one")
+        .join(F.broadcast(unplaced.withColumn("_one", F.lit(1))), "_one")
         .select(
             F.col("zone").cast("int").alias("zone"),
             "center_longitude",
@@ -131,11 +147,12 @@ def pickup_zone_clusters(trips: DataFrame, zones: int = 12, seed: int = 7) -> Da
             (F.col("pickups") / F.col("_all")).alias("pickup_share"),
             "avg_distance",
             "avg_trip_secs",
+            "pickups_outside",
         )
     )
 
 
-def fare_anomaly_scores(rides: DataFrame) -> DataFrame:
+def fare_anomaly_scores(rides: DataFrame, limits: Limits | None = None) -> DataFrame:
     """Score each ride by how far its fare is from what its distance, duration
     and time predict.
 
@@ -143,12 +160,12 @@ def fare_anomaly_scores(rides: DataFrame) -> DataFrame:
     code, vendor, hour and day of week gives an expected fare; the score is the
     absolute residual over a robust spread (1.4826 x the median absolute
     residual, per rate code). Scores above 3 are unusual; a missing fare
-    scores null.
+    scores null. ``limits`` clips the features it names; by default none is.
     """
     df = with_time_features(rides)
     df = (
-        df.withColumn("f_distance", clean_number("trip_distance", 0, 100))
-        .withColumn("f_secs", clean_number("trip_time_in_secs", 0, 18000))
+        df.withColumn("f_distance", clean_number("trip_distance", limits))
+        .withColumn("f_secs", clean_number("trip_time_in_secs", limits))
         .withColumn("f_rate", F.coalesce(F.col("rate_code").cast("string"), F.lit("none")))
     )
     fare_ok = F.col("fare_amount").isNotNull() & ~F.isnan("fare_amount")
@@ -162,7 +179,7 @@ def fare_anomaly_scores(rides: DataFrame) -> DataFrame:
     spread = scored.groupBy("f_rate").agg(
         (F.percentile_approx(F.abs("residual"), 0.5, 10_000) * 1.4826).alias("_spread")
     )
-    return scored.join(spread, "f_rate", "left").select(
+    return scored.join(F.broadcast(spread), "f_rate", "left").select(
         *RIDE_KEYS,
         "fare_amount",
         "trip_distance",

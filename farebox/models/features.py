@@ -1,14 +1,15 @@
 """Feature columns shared by the ride models.
 
 Features come only from what is known when a ride starts or is metered; each
-model states which it may use. Nulls and NaNs become 0 with an indicator-free
-fill, and heavy-tailed measures are clipped, so one absurd record cannot
-dominate a fit.
+model states which it may use. Nulls, NaNs and infinite values become 0 with an
+indicator-free fill. Values are used as they are unless the caller gives
+limits for them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -20,14 +21,17 @@ from farebox.functions import day_of_week, hour_of_day, pickup_date
 DEFAULT_LAST_TRAIN_DATE = dt.date(2013, 1, 24)
 
 
-def clean_number(c: str, lo: float | None = None, hi: float | None = None) -> Column:
-    """A numeric column as double with null/NaN -> 0, optionally clipped to [lo, hi]."""
+#: Lowest and highest value of feature columns; values beyond are set to the limit.
+Limits = Mapping[str, tuple[float, float]]
+
+
+def clean_number(c: str, limits: Limits | None = None) -> Column:
+    """A numeric column as double, null, NaN and infinite values as 0, clipped only if ``limits`` names it."""
     v = F.col(c).cast("double")
-    v = F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)
-    if lo is not None:
-        v = F.greatest(v, F.lit(float(lo)))
-    if hi is not None:
-        v = F.least(v, F.lit(float(hi)))
+    v = F.when(F.abs(v) < float("inf"), v).otherwise(0.0)
+    if limits and c in limits:
+        lo, hi = limits[c]
+        v = F.least(F.greatest(v, F.lit(float(lo))), F.lit(float(hi)))
     return v
 
 

@@ -3,6 +3,8 @@
 Each trains on rides picked up up to ``last_train_date`` and scores the
 rides after it. Training and scoring are MLlib pipelines: the data stays
 partitioned on the executors and only model coefficients or trees travel.
+``limits`` clips the features it names; by default none is clipped, and labels
+never are.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from farebox.functions import card_flag
 from farebox.models.features import (
     DEFAULT_LAST_TRAIN_DATE,
+    Limits,
     assembler,
     categorical_stages,
     clean_number,
@@ -28,15 +31,13 @@ from farebox.models.features import (
 from farebox.schemas import RIDE_KEYS
 
 
-def _numeric(df: DataFrame, spec: dict[str, tuple[float | None, float | None]]) -> tuple[DataFrame, list[str]]:
-    names = []
-    for c, (lo, hi) in spec.items():
-        df = df.withColumn(f"f_{c}", clean_number(c, lo, hi))
-        names.append(f"f_{c}")
-    return df, names
+def _numeric(df: DataFrame, columns: list[str], limits: Limits | None) -> tuple[DataFrame, list[str]]:
+    return df.withColumns({f"f_{c}": clean_number(c, limits) for c in columns}), [f"f_{c}" for c in columns]
 
 
-def tip_amount_regression(rides: DataFrame, last_train_date: dt.date = DEFAULT_LAST_TRAIN_DATE) -> DataFrame:
+def tip_amount_regression(
+    rides: DataFrame, last_train_date: dt.date = DEFAULT_LAST_TRAIN_DATE, limits: Limits | None = None
+) -> DataFrame:
     """Predict the tip of card rides from fare, extras, trip and time features.
 
     Least-squares linear regression on fare, surcharge, tax, tolls, distance,
@@ -55,27 +56,28 @@ def tip_amount_regression(rides: DataFrame, last_train_date: dt.date = DEFAULT_L
     )
     df, nums = _numeric(
         with_time_features(card),
-        {
-            "fare_amount": (-200, 500),
-            "surcharge": (-10, 10),
-            "mta_tax": (-1, 1),
-            "tolls_amount": (-50, 100),
-            "trip_distance": (0, 100),
-            "trip_time_in_secs": (0, 18000),
-            "passenger_count": (0, 9),
-            "rate_code": (0, 9),
-        },
+        [
+            "fare_amount",
+            "surcharge",
+            "mta_tax",
+            "tolls_amount",
+            "trip_distance",
+            "trip_time_in_secs",
+            "passenger_count",
+            "rate_code",
+        ],
+        limits,
     )
     cat_stages, cats = categorical_stages(["vendor_id"])
     model = LinearRegression(featuresCol="features", labelCol="label", solver="normal")
     pipe = Pipeline(stages=cat_stages + [assembler(nums + ["f_hour", "f_dow"] + cats), model])
-    train, test = split_by_date(df.withColumn("label", clean_number("tip_amount", -50, 200)), last_train_date)
+    train, test = split_by_date(df.withColumn("label", clean_number("tip_amount")), last_train_date)
     fitted = pipe.fit(train)
     return fitted.transform(test).select(*RIDE_KEYS, "tip_amount", F.col("prediction").alias("predicted_tip"))
 
 
 def trip_duration_regression(
-    rides: DataFrame, last_train_date: dt.date = DEFAULT_LAST_TRAIN_DATE, seed: int = 7
+    rides: DataFrame, last_train_date: dt.date = DEFAULT_LAST_TRAIN_DATE, seed: int = 7, limits: Limits | None = None
 ) -> DataFrame:
     """Predict a ride's metered duration from distance, passengers, rate, vendor and time.
 
@@ -83,7 +85,8 @@ def trip_duration_regression(
     """
     df, nums = _numeric(
         with_time_features(rides),
-        {"trip_distance": (0, 100), "passenger_count": (0, 9), "rate_code": (0, 9)},
+        ["trip_distance", "passenger_count", "rate_code"],
+        limits,
     )
     cat_stages, cats = categorical_stages(["vendor_id"])
     model = GBTRegressor(
@@ -98,12 +101,13 @@ def trip_duration_regression(
 
 
 def payment_type_classifier(
-    rides: DataFrame, last_train_date: dt.date = DEFAULT_LAST_TRAIN_DATE, seed: int = 7
+    rides: DataFrame, last_train_date: dt.date = DEFAULT_LAST_TRAIN_DATE, seed: int = 7, limits: Limits | None = None
 ) -> DataFrame:
     """Score the probability that a ride is paid by card from trip features only."""
     df, nums = _numeric(
         with_time_features(rides),
-        {"trip_distance": (0, 100), "trip_time_in_secs": (0, 18000), "passenger_count": (0, 9), "rate_code": (0, 9)},
+        ["trip_distance", "trip_time_in_secs", "passenger_count", "rate_code"],
+        limits,
     )
     cat_stages, cats = categorical_stages(["vendor_id"])
     model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=seed)

@@ -113,6 +113,26 @@ def test_zone_clusters_cover_located_pickups(spark, data_root):
     assert all(-74.3 <= z.center_longitude <= -73.65 and 40.45 <= z.center_latitude <= 41.0 for z in zones)
 
 
+def test_zone_clusters_count_resent_trips_once_and_report_the_rest(spark):
+    from builders import trip, trips_df
+
+    rows = [trip(medallion=f"M{i}", lon=-73.9 - i / 100) for i in range(4)]
+    rows += [trip(medallion="M0", lon=-73.9, flag="Y"), trip(medallion="M1", lon=0.0)]  # sent again
+    rows += [trip(medallion="M8", lon=0.0), trip(medallion="M9", lon=None)]
+    zones = demand_models.pickup_zone_clusters(trips_df(spark, rows), zones=2).collect()
+    assert sum(z.pickups for z in zones) == 4 and {z.pickups_outside for z in zones} == {2}
+    wide = demand_models.pickup_zone_clusters(trips_df(spark, rows), zones=2, longitude=(-180, 180)).collect()
+    assert sum(z.pickups for z in wide) == 5 and {z.pickups_outside for z in wide} == {1}
+
+
+def test_features_are_clipped_only_on_request(spark):
+    from farebox.models.features import clean_number
+
+    df = spark.createDataFrame([(5e6,), (-3.0,), (float("nan"),), (float("inf"),), (None,)], "miles double")
+    got = df.select(clean_number("miles"), clean_number("miles", {"miles": (0, 100)})).collect()
+    assert [tuple(r) for r in got] == [(5e6, 100.0), (-3.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 0.0)]
+
+
 def test_anomaly_scores_one_per_ride(rides):
     scores = demand_models.fare_anomaly_scores(rides)
     assert scores.count() == rides.count()

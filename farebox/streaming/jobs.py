@@ -4,7 +4,8 @@ Each job reads the tables as streams, runs until everything that has arrived
 is processed, and returns the output table. Output and checkpoints live in a
 run folder under the session's checkpoint folder named after the job and its
 inputs, so running a job again over the same inputs resumes from its saved
-progress: it neither loses nor repeats rows.
+progress: it neither loses nor repeats rows. A table that was replaced counts
+as another input, and the job starts afresh.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.schemas import FARE_SCHEMA, RIDE_COLUMNS, TRIP_SCHEMA
 from farebox.sources.locations import checkpoint_root
+from farebox.sources.tables import table_path
 from farebox.streaming import pipeline
 from farebox.streaming.sessions import current_shifts, shift_stream
 from farebox.streaming.sinks import ChangelogWriter, latest_by_key, start_append, start_changelog
-from farebox.streaming.sources import parquet_stream, table_stream
+from farebox.streaming.sources import first_delivery, parquet_stream, table_stream
 
 
 def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -27,6 +29,11 @@ def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return posixpath.join(checkpoint_root(spark), "streams", job, digest)
 
 
+def _tables_folder(spark: SparkSession, job: str, data_dir: str, *tables: str) -> str:
+    """The run folder of a job for the present deliveries of its tables."""
+    return run_folder(spark, job, data_dir, *(first_delivery(spark, table_path(data_dir, t)) for t in tables))
+
+
 def _trips(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     return table_stream(spark, data_dir, "trip_data", TRIP_SCHEMA, files_per_batch)
 
@@ -85,12 +92,12 @@ def run_driver_sessions(spark: SparkSession, rides_folder: str, folder: str, gap
 # Jobs over a folder of tables ------------------------------------------------
 
 def stream_clean_trips(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    folder = run_folder(spark, "stream_clean_trips", data_dir)
+    folder = _tables_folder(spark, "stream_clean_trips", data_dir, "trip_data")
     return run_clean_trips(spark, _trips(spark, data_dir, files_per_batch), folder)
 
 
 def _rides_folder(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> str:
-    folder = run_folder(spark, "stream_rides_join", data_dir)
+    folder = _tables_folder(spark, "stream_rides_join", data_dir, "trip_data", "fare_data")
     run_rides_join(spark, _trips(spark, data_dir, files_per_batch), _fares(spark, data_dir, files_per_batch), folder)
     return folder
 
@@ -102,14 +109,14 @@ def stream_rides_join(spark: SparkSession, data_dir: str, files_per_batch: int |
 
 def stream_hourly_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = _rides_folder(spark, data_dir, None)
-    return run_hourly_vendor_counts(spark, rides, run_folder(spark, "stream_hourly_vendor_counts", data_dir))
+    return run_hourly_vendor_counts(spark, rides, _tables_folder(spark, "stream_hourly_vendor_counts", data_dir, "trip_data", "fare_data"))
 
 
 def stream_payment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = _rides_folder(spark, data_dir, None)
-    return run_payment_revenue(spark, rides, run_folder(spark, "stream_payment_revenue", data_dir))
+    return run_payment_revenue(spark, rides, _tables_folder(spark, "stream_payment_revenue", data_dir, "trip_data", "fare_data"))
 
 
 def stream_driver_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = _rides_folder(spark, data_dir, None)
-    return run_driver_sessions(spark, rides, run_folder(spark, "stream_driver_sessions", data_dir))
+    return run_driver_sessions(spark, rides, _tables_folder(spark, "stream_driver_sessions", data_dir, "trip_data", "fare_data"))

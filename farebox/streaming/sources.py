@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.sources.tables import table_path
@@ -35,6 +36,16 @@ def parquet_stream(
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def first_delivery(spark: SparkSession, path: str) -> str:
+    """Names the oldest file under ``path`` by its location, time and size.
+
+    Files that arrive later leave it as it is; replacing the file or the whole
+    folder changes it.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return str(files.agg(F.min(F.struct(F.unix_micros("modificationTime"), "path", "length"))).first()[0])
+
+
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -68,3 +68,27 @@ def test_stream_jobs_equal_batch_jobs(spark, data_root):
     assert same(sj.stream_driver_sessions(spark, d), jobs.driver_shift_sessions(spark, d))
     # A second run resumes from the saved progress and changes nothing.
     assert same(sj.stream_rides_join(spark, d), jobs.build_rides_table(spark, d))
+
+
+def test_replaced_tables_are_read_afresh(spark, scratch):
+    from farebox import jobs
+
+    d = os.path.join(scratch, f"replaced-{time.time_ns()}")
+
+    def put(n):
+        ids = [f"M{i}" for i in range(n)]
+        trips_df(spark, [trip(medallion=m) for m in ids]).write.mode("overwrite").parquet(os.path.join(d, "trip_data.parquet"))
+        fares_df(spark, [fare(medallion=m) for m in ids]).write.mode("overwrite").parquet(os.path.join(d, "fare_data.parquet"))
+
+    put(3)
+    assert sj.stream_clean_trips(spark, d).count() == 3 == sj.stream_rides_join(spark, d).count()
+    # One more file in the same folder continues the run.
+    trips_df(spark, [trip(medallion="late")]).write.mode("append").parquet(os.path.join(d, "trip_data.parquet"))
+    assert sj.stream_clean_trips(spark, d).count() == 4
+    put(5)
+    assert sj.stream_clean_trips(spark, d).count() == 5
+    assert sj.stream_rides_join(spark, d).count() == 5
+    assert [r["count"] for r in sj.stream_hourly_vendor_counts(spark, d).collect()] == [5]
+    assert [r.rides for r in sj.stream_payment_revenue(spark, d).collect()] == [5]
+    assert [r.rides for r in sj.stream_driver_sessions(spark, d).collect()] == [5]
+    assert jobs.build_rides_table(spark, d).count() == 5

@@ -33,3 +33,19 @@ def top_k_with_ties(
     name = rank_col or "_dense_rank"
     ranked = df.withColumn(name, F.dense_rank().over(w)).where(F.col(name) <= k)
     return ranked if rank_col else ranked.drop(name)
+
+
+def rows_of_top_k(df: DataFrame, value: str, k: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The same rows as ``top_k_with_ties``, for values that very many rows may share.
+
+    The ``k`` largest values of each group are found among distinct values, and
+    rows are then kept by a broadcast semi-join on group and value. Tied rows
+    stay in the tasks that read them. ``df`` is read twice, the first time for
+    the group and value columns only. The groups must be few: ``k`` values of
+    each are broadcast.
+    """
+    keys = [*partition_by, value]
+    top = top_k_with_ties(df.select(*keys).distinct(), value, k, partition_by)
+    top = top.select(*(F.col(c).alias(f"_top_{c}") for c in keys))
+    same = [F.col(c).eqNullSafe(F.col(f"_top_{c}")) for c in keys]
+    return df.join(F.broadcast(top), same, "left_semi")

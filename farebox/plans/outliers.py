@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import day_of_week, distance_band, pickup_date, seconds_between, to_cents
 from farebox.operators.materialize import materialize
-from farebox.operators.ranking import top_k_with_ties
+from farebox.operators.ranking import rows_of_top_k
 from farebox.operators.sequences import count_before
 from farebox.plans.sql import CLEAN_TRIPS_SQL, DATE_SQL, DAY_SQL, DIST_CAT_SQL, RIDE_COLUMNS_SQL, with_rides
 from farebox.schemas import CLEAN_TRIP_COLUMNS
@@ -16,7 +16,7 @@ from farebox.schemas import CLEAN_TRIP_COLUMNS
 def longest_trips_by_weekday(rides: DataFrame, k: int = 3) -> DataFrame:
     """Per day of week, the rides with the ``k`` largest distinct distances (ties kept)."""
     df = rides.where(F.col("total_amount") > 0).withColumn("day", day_of_week())
-    return top_k_with_ties(df, "trip_distance", k, partition_by=["day"])
+    return rows_of_top_k(df, "trip_distance", k, partition_by=["day"])
 
 
 def duration_deviation(rides: DataFrame) -> DataFrame:
@@ -50,12 +50,12 @@ def fastest_trips(rides: DataFrame, min_secs: int = 900, k: int = 10) -> DataFra
     df = rides.where(F.col("trip_time_in_secs") > min_secs).withColumn(
         "speed_mph", F.col("trip_distance") / (F.col("trip_time_in_secs") / 3600)
     )
-    return top_k_with_ties(df, "speed_mph", k)
+    return rows_of_top_k(df, "speed_mph", k)
 
 
 def priciest_by_distance_band(rides: DataFrame) -> DataFrame:
     """In each distance band, the rides with the band's largest total (ties kept)."""
-    return top_k_with_ties(rides.withColumn("dist_cat", distance_band()), "total_amount", 1, partition_by=["dist_cat"])
+    return rows_of_top_k(rides.withColumn("dist_cat", distance_band()), "total_amount", 1, partition_by=["dist_cat"])
 
 
 def traffic_jam_trips(rides: DataFrame, min_secs: int = 5400, max_miles: float = 2.0) -> DataFrame:

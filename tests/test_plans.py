@@ -29,13 +29,21 @@ def test_rides_share_one_shuffle_per_side(spark, data_root, no_broadcast):
 
 @pytest.mark.parametrize(
     "name",
-    ["longest_trips_by_weekday", "vendor_peak_hour", "zero_tip_drivers", "fastest_trips", "priciest_by_distance_band", "top_drivers_best_trips", "daily_top_drivers"],
+    ["vendor_peak_hour", "zero_tip_drivers", "daily_top_drivers"],
 )
 def test_top_k_is_cut_before_the_shuffle(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("name", ["longest_trips_by_weekday", "fastest_trips", "priciest_by_distance_band", "top_drivers_best_trips"])
+def test_top_values_are_found_first_and_tied_rides_stay_in_place(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # The semi-join is above every window, so no window holds whole rides.
+    assert plan.index("LeftSemi") < plan.index("Window")
+
+
 SKIP_PYTHON_CHECK = {"load_rides", "saved_rides", "taxi_batch_report", "csv_folder_report", "write_result_csv", "driver_vehicle_components"}
 
 
@@ -68,9 +76,8 @@ def test_building_plans_runs_no_job(spark, data_root):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-def test_hot_driver_window_is_bucketed(spark, data_root):
-    plan = _plan(jobs.driver_shift_sessions(spark, os.path.join(data_root, "sf0.01")))
-    # Every window over a driver's timeline is also partitioned by its date bucket.
-    for line in plan.splitlines():
-        if line.strip().startswith("+- Window") or line.strip().startswith("Window"):
-            assert "_bucket" in line or "lag(_last" in line or "_bucket_sum" in line, line
+def test_shifts_reduce_rides_to_time_buckets_before_any_window(spark, data_root):
+    lines = _plan(jobs.driver_shift_sessions(spark, os.path.join(data_root, "sf0.01"))).splitlines()
+    windows = [i for i, line in enumerate(lines) if "Window [" in line]
+    buckets = [i for i, line in enumerate(lines) if "HashAggregate(keys=[hack_license" in line and "count(1)" in line]
+    assert windows and buckets and max(windows) < min(buckets)

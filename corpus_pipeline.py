@@ -18,9 +18,11 @@ from farebox.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are toxic with a probability under one half."""
-    index = share(spark, toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
-    return docs.where(toxicity.toxicity(F.col("text"), index)["score"] < 0.5)
+    """Documents that are toxic with a probability under one half; all of them if the labels tell nothing apart."""
+    learnt = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    if not learnt.terms:
+        return docs
+    return docs.where(toxicity.toxicity(F.col("text"), share(spark, learnt))["score"] < 0.5)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from farebox.llm import (
     byte_bpe,
     credentials,
@@ -265,6 +266,12 @@ def test_toxicity_on_held_out_documents(spark, data_root, docs, empty):
     assert empty.select(toxicity.toxicity(F.col("text"), index)).count() == 0
 
 
+@pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(-1, 1), (-2, 0)], [(1, 1), (2, 1)]])
+def test_stage_keeps_all_documents_when_labels_tell_nothing(spark, docs, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.without_toxic(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_licenses(spark, docs, empty):
     texts = ["Copyright (c) 2001 A. Person\n\n" + licenses.MIT.replace("sublicense", "sub-license").upper(), "text\nreleased under the MIT LICENCE\nend", licenses.MIT + "but", None]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from farebox.llm.text import shared, words
 
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 300
 #: Log-likelihood ratio from which a term counts as telling the labels apart.
 MIN_RATIO = 20.0
 NEIGHBOURS = 25
@@ -152,8 +151,15 @@ class NeighbourIndex:
         return self._known[vector]
 
 
-def _telling_terms(examples: DataFrame, n: int, toxic: int, max_terms: int, min_ratio: float) -> list[str]:
-    """Terms whose documents have other labels than the rest, by log-likelihood ratio."""
+def _telling_terms(examples: DataFrame, min_ratio: float) -> list[str]:
+    """All terms whose texts have other labels than the rest, by log-likelihood ratio.
+
+    Copies of a text count once: a ratio supposes texts that were written independently.
+    """
+    examples = examples.select("text", "toxic").distinct()
+    n, toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < toxic < n:
+        return []
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: tuple[Counter, Counter] = Counter(), Counter()
@@ -170,7 +176,7 @@ def _telling_terms(examples: DataFrame, n: int, toxic: int, max_terms: int, min_
     ratio = 2 * (part(a, b, toxic) + part(b - a, b, n - toxic) + part(toxic - a, n - b, toxic) + part(n - toxic - b + a, n - b, n - toxic))
     counts = examples.mapInPandas(count, "term string, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     told = counts.where(b >= 3).withColumn("ratio", ratio).where(F.col("ratio") >= min_ratio)
-    return [row.term for row in told.orderBy(F.desc("ratio"), "term").limit(max_terms).collect()]
+    return [row.term for row in told.orderBy(F.desc("ratio"), "term").collect()]  # bounded by the examples' words
 
 
 def fit_toxicity(
@@ -180,7 +186,6 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     min_ratio: float = MIN_RATIO,
 ) -> NeighbourIndex:
     """Learn from the documents that ``labels`` has 0 or 1 for.
@@ -200,8 +205,7 @@ def fit_toxicity(
     if labelled > max_examples:
         known = known.where(F.pmod(F.xxhash64("id"), 1_000_000) < int(1_000_000 * max_examples / labelled))
     examples = texts.join(known, "id")
-    n, toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    terms = _telling_terms(examples, n, toxic, max_terms, min_ratio) if 0 < toxic < n else []
+    terms = _telling_terms(examples, min_ratio)
     number = {term: i for i, term in enumerate(terms)}
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -266,6 +266,18 @@ def test_toxicity_on_held_out_documents(spark, data_root, docs, empty):
     assert empty.select(toxicity.toxicity(F.col("text"), index)).count() == 0
 
 
+def test_copies_do_not_hide_telling_terms(spark):
+    # Made-up words: many copies of one long clean text, and toxic texts that share only rarer words.
+    rng = random.Random(8)
+    filler = lambda: " ".join(f"w{rng.randint(0, 3000)}" for _ in range(20))
+    copied = " ".join(f"copied{i}" for i in range(400))
+    texts = [(copied, 0)] * 700 + [(filler(), 0) for _ in range(900)] + [(f"{filler()} bad{i % 10}", 1) for i in range(200)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, toxic int")
+    index = toxicity.fit_toxicity(table, table)
+    assert {f"bad{i}" for i in range(10)} <= set(index.terms)
+    assert index.score("bad3")[0] > 0.5 > index.score(copied)[0]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(-1, 1), (-2, 0)], [(1, 1), (2, 1)]])
 def test_stage_keeps_all_documents_when_labels_tell_nothing(spark, docs, tmp_path, labels):
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))

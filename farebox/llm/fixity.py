@@ -1,9 +1,10 @@
 """Finding damaged records in replicas of web archives.
 
-The records of each archive file are hashed, and the hashes of neighbouring
-records are hashed in turn, level by level, up to one root for each file. Each
-node covers a range of offsets. Replicas with equal roots are equal. Where
-roots differ, only the children of nodes that differ are compared, down to
+The records of each archive file are hashed, and the hashes are hashed in turn,
+level by level, up to one root for each file. A record's id alone decides which
+nodes cover it, and offsets are not hashed, so a record that is lost or has
+another length changes no node but its own. Replicas with equal roots are equal.
+Where roots differ, only the children of nodes that differ are compared, down to
 single records, so two sites exchange a few hashes for each damaged record
 instead of the archive.
 """
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from farebox.operators.materialize import materialize
 
-#: Children of a node, and records in an archive file.
+#: Children of a node, levels below the root, and records in an archive file: about one for each of the lowest nodes.
 FANOUT = 16
-FILE_RECORDS = 4096
+DEPTH = 3
+FILE_RECORDS = FANOUT**DEPTH
 
 
 def warc_records(
@@ -43,22 +45,23 @@ def warc_records(
 
 
 def leaves(records: DataFrame) -> DataFrame:
-    """The lowest level of each file's tree: records in the order of their ids, with offsets and hashes."""
+    """Each record's lowest node, its range of offsets with the file in the order of ids, and its hash."""
     hashed = records.select("file", "id", F.octet_length("record").cast("long").alias("size"), F.sha2("record", 256).alias("hash"))
     order = Window.partitionBy("file").orderBy("id", "hash")  # a file has about FILE_RECORDS rows
     end = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    return hashed.select(
-        "file", (F.row_number().over(order) - 1).alias("node"), (end - F.col("size")).alias("start"), end.alias("end"), "hash", "id"
-    )
+    node = F.pmod(F.hash("id"), F.lit(FANOUT**DEPTH))
+    return hashed.select("file", node.alias("node"), (end - F.col("size")).alias("start"), end.alias("end"), "size", "hash", "id")
+
+
+def _hashed(parts: DataFrame, *names: str) -> DataFrame:
+    """One hash for the parts of each node, whatever their order."""
+    part = F.concat_ws(":", *(F.col(name).cast("string") for name in names))
+    return parts.groupBy("file", "node").agg(F.sha2(F.array_join(F.sort_array(F.collect_list(part)), "\n"), 256).alias("hash"))
 
 
 def parents(level: DataFrame) -> DataFrame:
-    """The next level: a node for each ``FANOUT`` neighbours, with the hash of their ranges and hashes."""
-    child = F.struct("node", "start", "end", "hash")
-    joined = F.transform(F.sort_array(F.collect_list(child)), lambda c: F.concat_ws(":", c["start"], c["end"], c["hash"]))
-    return level.groupBy("file", F.floor(F.col("node") / FANOUT).alias("parent")).agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sha2(F.array_join(joined, "\n"), 256).alias("hash")
-    ).withColumnRenamed("parent", "node")
+    """The next level: a node for each ``FANOUT`` neighbours, with the hash of their numbers and hashes."""
+    return _hashed(level.select("file", F.floor(F.col("node") / FANOUT).alias("node"), F.col("node").alias("child"), "hash"), "child", "hash")
 
 
 def compare_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -66,28 +69,35 @@ def compare_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
 
     Returns ``file, start, end`` (the range of the record in the first replica,
     or in the second where the first has none), ``id`` and ``damage``: ``changed``,
-    ``missing`` or ``added`` in the second replica. A missing record shifts the
-    ones after it in its file, and these are then reported as changed.
+    ``missing`` or ``added`` in the second replica. Of several records with one
+    id, equal ones are matched first.
     """
-    levels = [(materialize(leaves(first)), materialize(leaves(second)))]
-    longest = max(side.agg(F.max("node")).first()[0] or 0 for side in levels[0])
-    while longest:
-        levels.append((parents(levels[-1][0]), parents(levels[-1][1])))
-        longest //= FANOUT
+    ours, theirs = materialize(leaves(first)), materialize(leaves(second))
+    levels = [[_hashed(side, "id", "size", "hash") for side in (ours, theirs)]]
+    for _ in range(DEPTH):
+        levels.append([parents(side) for side in levels[-1]])
     differing = None
-    for ours, theirs in reversed(levels):
+    for sides in reversed(levels):
         if differing is not None:
-            below = (F.floor(F.col("node") / FANOUT).alias("parent"), "*")
-            ours, theirs = (
-                side.select(*below).join(differing, ["file", "parent"], "left_semi").drop("parent") for side in (ours, theirs)
-            )
-        names = [c for c in ours.columns if c not in ("file", "node")]
-        ours = ours.select("file", "node", F.struct(*names).alias("ours"))
-        theirs = theirs.select("file", "node", F.struct(*names).alias("theirs"))
-        pairs = ours.join(theirs, ["file", "node"], "full").where(
-            ~F.col("ours.hash").eqNullSafe(F.col("theirs.hash")) | ~F.col("ours.start").eqNullSafe(F.col("theirs.start"))
-        )
-        differing = pairs.select("file", F.col("node").alias("parent"))
-    record = F.coalesce("ours", "theirs")
+            above = differing.withColumnRenamed("node", "parent")
+            sides = [
+                side.withColumn("parent", F.floor(F.col("node") / FANOUT)).join(above, ["file", "parent"], "left_semi") for side in sides
+            ]
+        a, b = (side.select("file", "node", F.col("hash").alias(name)) for side, name in zip(sides, ("ours", "theirs")))
+        differing = a.join(b, ["file", "node"], "full").where(~F.col("ours").eqNullSafe(F.col("theirs"))).select("file", "node")
+
+    both = ours.withColumn("replica", F.lit(1)).unionByName(theirs.withColumn("replica", F.lit(2)))
+    copies = Window.partitionBy("file", "id", "hash", "replica").orderBy("start")
+    unequal = (
+        both.join(differing, ["file", "node"], "left_semi")
+        .withColumn("copy", F.row_number().over(copies))
+        .groupBy("file", "id", "hash", "copy")
+        .agg(F.count(F.lit(1)).alias("n"), F.first("replica").alias("replica"), F.first(F.struct("start", "end")).alias("place"))
+        .where("n = 1")
+    )
+    nth = F.row_number().over(Window.partitionBy("file", "id", "replica").orderBy("place"))
+    place = lambda replica: F.max(F.when(F.col("replica") == replica, F.col("place")))
+    pairs = unequal.withColumn("nth", nth).groupBy("file", "id", "nth").agg(place(1).alias("ours"), place(2).alias("theirs"))
+    found = F.coalesce("ours", "theirs")
     damage = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "added").otherwise("changed")
-    return pairs.select("file", record["start"].alias("start"), record["end"].alias("end"), record["id"].alias("id"), damage.alias("damage"))
+    return pairs.select("file", found["start"].alias("start"), found["end"].alias("end"), "id", damage.alias("damage"))

@@ -303,3 +303,12 @@ def test_replicas(spark):
     assert {7, 300, 499} <= {r.id for r in fixity.compare_replicas(first, second).collect()}
     assert [r.damage for r in fixity.compare_replicas(first, first.where("id < 499")).collect()] == ["missing"]
     assert fixity.compare_replicas(first.where("false"), first.where("false")).count() == 0
+
+
+def test_lost_and_resized_records_leave_others_healthy(spark):
+    # Made-up damage: one record cut short, one lost, one added, and one of two records with the same id changed.
+    rows = [(i, "u", f"page {i} " * 9) for i in range(1000)] + [(500, "u", "twin"), (None, "u", "no id")]
+    damaged = [(i, u, "page" if i == 3 else "twin!" if t == "twin" else t) for i, u, t in rows if i != 10] + [(2000, "u", "new")]
+    first, second = (fixity.warc_records(spark.createDataFrame(r, "page_id long, url string, html string"), files=2) for r in (rows, damaged))
+    found = fixity.compare_replicas(first, second).collect()
+    assert sorted((r.id, r.damage) for r in found) == [(3, "changed"), (10, "missing"), (500, "changed"), (2000, "added")]

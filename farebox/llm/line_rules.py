@@ -23,8 +23,10 @@ _SIGNS = "#*$%&|<>"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line is boilerplate in more documents of its host than both of these.
+#: A line is boilerplate in more documents of its host than this.
 MAX_LINE_DOCUMENTS = 20
+#: A line of fewer characters can recur by chance, and must also be in more than this part of its host's documents.
+LONG_LINE_CHARS = 30
 MAX_LINE_PERCENT = 5
 #: A document is depleted with a smaller part of its line characters left.
 MIN_LEFT_PERCENT = 30
@@ -73,6 +75,7 @@ def line_rules(
     host_col: str = "source",
     max_documents: int = MAX_LINE_DOCUMENTS,
     max_percent: float = MAX_LINE_PERCENT,
+    long_line_chars: int = LONG_LINE_CHARS,
     min_left_percent: float = MIN_LEFT_PERCENT,
 ) -> DataFrame:
     """Counts and a verdict for each document, one row per input row.
@@ -113,15 +116,16 @@ def line_rules(
     )
     distinct = counted.groupBy("host", "text_hash").agg(F.first("normal").alias("normal"))
     limits = distinct.groupBy(F.col("host").alias("of")).agg(
-        F.greatest(F.lit(max_documents), F.count(F.lit(1)) * max_percent / 100).alias("limit")
+        (F.count(F.lit(1)) * max_percent / 100).alias("short_limit")
     )
     frequent = (
         distinct.select("host", F.explode(F.array_distinct(F.filter("normal", lambda x: x["chars"] > 0))).alias("line"))
         .groupBy(F.col("host").alias("at"), F.col("line.hash").alias("hash"))
-        .agg(F.count(F.lit(1)).alias("documents"))
+        .agg(F.count(F.lit(1)).alias("documents"), F.first("line.chars").alias("chars"))
         .where(F.col("documents") > max_documents)
     )
-    frequent = frequent.join(limits, F.col("at").eqNullSafe(F.col("of"))).where("documents > limit").select("at", "hash")
+    boilerplate = (F.col("chars") >= long_line_chars) | (F.col("documents") > F.col("short_limit"))
+    frequent = frequent.join(limits, F.col("at").eqNullSafe(F.col("of"))).where(boilerplate).select("at", "hash")
     placed = counted.select("row", "host", F.posexplode("normal").alias("line_no", "line"))
     removed = (
         placed.join(frequent, F.col("host").eqNullSafe(F.col("at")) & (F.col("line.hash") == F.col("hash")), "left_semi")

@@ -167,6 +167,17 @@ def test_line_counts_and_boilerplate(spark, docs, rows, empty):
     assert [i for i, r in found.items() if not r.kept] == [0]
 
 
+def test_boilerplate_of_a_large_host(spark):
+    # 2,000 pages: 40 share a long footer and a short line, which is too rare to be more than chance.
+    footer = "all prices include taxes and delivery within the country"
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(60)) + (f"\n{footer}\nread more" if i < 40 else "") for i in range(1999)]
+    texts.append("\n".join(["a b c d e f g h i j", footer]))
+    pages = spark.createDataFrame([(i, t, "large") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: r.removed_lines for r in line_rules.line_rules(pages).where("size(removed_lines) > 0").collect()}
+    assert found == {i: [1] for i in [*range(40), 1999]}
+
+
 def test_credentials(spark, docs, empty):
     # Made-up secrets for this test.
     rng = random.Random(3)

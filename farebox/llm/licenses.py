@@ -1,8 +1,8 @@
 """Licences of documents, found by the digest of their canonical text.
 
 A text that is a licence, and a line that names one, come in many spellings.
-Case, punctuation, spacing and copyright lines are normalised away and
-equivalent spellings made the same; what is left is digested and looked up
+Case, punctuation, spacing, titles and copyright notices are normalised away and
+equivalent spellings and holders' names made the same; what is left is digested and looked up
 among the digests of known texts. A match is therefore exact: a licence with
 another clause has another digest.
 """
@@ -24,6 +24,29 @@ SPELLINGS = [
     (r"&", " and "),
 ]
 
+#: Copyright notices in lower-cased text: those of licences themselves, which may be wrapped anywhere, and lines above a licence.
+COPYRIGHTS = [
+    r"copyright\s+(?:\(c\)\s*)?[\[{<]?(?:yyyy|year)[\]}>]?\s+[\[{<]?name\s+of\s+(?:copyright\s+owner|author)[\]}>]?",
+    r"copyright\s+\(c\)[\s\d,-]+free\s+software\s+foundation,\s+inc\.?,?",
+    r"(?m)^[ \t]*(?:copyright[ \t,:]*(?:\(c\)|©|\d{4}|by\b)|\(c\)[ \t]*(?:copyright\b|\d{4})|©)[^\n]*",
+]
+
+#: What else may differ between copies of a whole licence, in its canonical words: title and holders.
+VARIABLE = [
+    (
+        r"^(?:(?:the )?(?:mit|isc|expat|0bsd|bsd zero clause|zero clause bsd|(?:[23] clause )?bsd(?: [23] clause)?(?: new or revised| simplified)?)"
+        r" license (?:(?:mit|isc) )?"
+        r"|apache license version 2 0 january 2004 (?:http www apache org licenses )?"
+        r"|gnu (?:lesser |affero )?general public license version [23] \d+ \w+ \d{4} "
+        r"|mozilla public license version 2 0 )?(?:all rights reserved )?(?=\S)",
+        "",
+    ),
+    (r"neither the names? of .{1,120}? nor the names", "neither the name of holder nor the names"),
+    (r"provided by .{1,120}? as is", "provided by holder as is"),
+    (r"as is and .{1,120}? disclaims? all", "as is and holder disclaims all"),
+    (r"in no event shall .{1,120}? be liable", "in no event shall holder be liable"),
+]
+
 #: Names of licences as notices write them.
 NAMES = {
     "the MIT License": "MIT",
@@ -82,7 +105,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 def canonical(text: Column) -> Column:
     """The canonical form, with the text's lines still apart."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:copyright\b|\(c\)|©)[^\n]*", "")
+    text = reduce(lambda t, notice: F.regexp_replace(t, notice, ""), COPYRIGHTS, F.lower(text))
     text = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, text)
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
@@ -91,6 +114,12 @@ def _digest(words: Column) -> Column:
     return F.sha2(F.trim(words), 256)
 
 
+def _whole_digest(text: Column) -> Column:
+    """The digest of a whole canonical text, whatever its line breaks, title and holders."""
+    words = F.trim(F.regexp_replace(text, r"\s+", " "))
+    return _digest(reduce(lambda t, pair: F.regexp_replace(t, *pair), VARIABLE, words))
+
+
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licences that whole texts or single lines are equal to.
 
@@ -99,9 +128,8 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     ``license`` if it is none, and one for each line, from 0, that is a known
     text. A null text counts as empty, which is no licence.
     """
-    whole = lambda text: _digest(F.regexp_replace(text, r"\s+", " "))
     digests = (
-        known.select(whole(canonical(F.col("text"))).alias("digest"), "license")
+        known.select(_whole_digest(canonical(F.col("text"))).alias("digest"), "license")
         .where(F.col("digest") != F.sha2(F.lit(""), 256))
         .groupBy("digest")
         .agg(F.min("license").alias("license"))
@@ -109,7 +137,7 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     text = canonical(F.coalesce(F.col(text_col), F.lit("")))
     read = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), _digest(line).alias("digest")))
-    all_of_it = F.array(F.struct(F.lit(None).cast("int").alias("line_no"), whole(F.col("text")).alias("digest")))
+    all_of_it = F.array(F.struct(F.lit(None).cast("int").alias("line_no"), _whole_digest(F.col("text")).alias("digest")))
     parts = read.select("id", F.explode(F.concat(all_of_it, lines)).alias("part")).select("id", "part.*")
     return (
         parts.join(digests, "digest", "left")

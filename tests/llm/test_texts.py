@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -304,6 +305,17 @@ def test_licenses(spark, docs, empty):
     assert licenses.find_licenses(docs, known).count() == docs.count() and licenses.find_licenses(empty, known).count() == 0
 
 
+def test_whole_licenses_in_any_layout(spark):
+    fill = lambda text, width: "\n\n".join(textwrap.fill(part, width) for part in re.split(r"\n\s*\n", text))
+    texts = [(name, text) for name, text in licenses.TEXTS.items()]
+    rows = [(name, fill(text, width)) for name, text in texts for width in (70, 72, 75, 78, 80, 100)] + texts
+    heads = {"MIT": "MIT License", "ISC": "ISC License"}
+    rows += [(name, f"{heads[name]}\n\nCopyright (c) 2020, A. Person\n\n{fill(text, 78)}") for name, text in texts if name in heads]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = licenses.find_licenses(table, licenses.known_licenses(spark)).where("line_no IS NULL").collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
 def test_replicas(spark):
     pages = spark.range(500).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.col("id").cast("string"), 20).alias("html"))
     damaged = pages.withColumn("html", F.when(F.col("page_id").isin(7, 300), F.lit("?")).when(F.col("page_id") != 499, F.col("html")))

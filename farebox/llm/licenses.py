@@ -9,7 +9,9 @@ another clause has another digest.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,10 +98,17 @@ TEXTS = {
 }
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """The name and text of each whole licence; short ones with numbered clauses also without the numbers."""
+    stored = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files("farebox.llm").joinpath("license_texts").iterdir()]
+    bullets = [(name, re.sub(r"(?m)^\d\. ", "", text)) for name, text in stored if name.startswith("BSD-")]
+    return [*TEXTS.items(), *sorted(stored), *bullets]
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license, text`` for the built-in licence texts and notices."""
     notices = [(license_id, notice.format(name)) for name, license_id in NAMES.items() for notice in NOTICES]
-    rows = [*TEXTS.items(), *notices, ("all-rights-reserved", "All rights reserved.")]
+    rows = [*license_texts(), *notices, ("all-rights-reserved", "All rights reserved.")]
     return spark.createDataFrame(rows, "license string, text string")
 
 

@@ -307,13 +307,16 @@ def test_licenses(spark, docs, empty):
 
 def test_whole_licenses_in_any_layout(spark):
     fill = lambda text, width: "\n\n".join(textwrap.fill(part, width) for part in re.split(r"\n\s*\n", text))
-    texts = [(name, text) for name, text in licenses.TEXTS.items()]
+    texts = [(name, text) for name, text in licenses.license_texts()]
     rows = [(name, fill(text, width)) for name, text in texts for width in (70, 72, 75, 78, 80, 100)] + texts
-    heads = {"MIT": "MIT License", "ISC": "ISC License"}
+    heads = {"MIT": "MIT License", "ISC": "ISC License", "BSD-3-Clause": "BSD 3-Clause License"}
     rows += [(name, f"{heads[name]}\n\nCopyright (c) 2020, A. Person\n\n{fill(text, 78)}") for name, text in texts if name in heads]
+    holder = dict(texts)["BSD-3-Clause"].replace("the University", "the copyright holder").replace("REGENTS", "COPYRIGHT HOLDERS")
+    rows += [("BSD-3-Clause", holder), (None, dict(texts)["Apache-2.0"].replace("(c) You must retain", "(c) You may drop"))]
     table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
     found = licenses.find_licenses(table, licenses.known_licenses(spark)).where("line_no IS NULL").collect()
     assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(rows)}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "BSD-2-Clause"} <= {name for name, _ in rows}
 
 
 def test_replicas(spark):

@@ -45,10 +45,11 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids."""
+    """Each document's token ids, and whether they decode to its text again."""
     codec = byte_bpe.share_codec(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    ids = docs.select("doc_id", "lang", "source", byte_bpe.encoded(F.col("text"), codec).alias("ids"))
-    return ids.withColumn("n_tokens", F.size("ids"))
+    ids = docs.select("doc_id", "lang", "source", "text", byte_bpe.encoded(F.col("text"), codec).alias("ids"))
+    restored = byte_bpe.decoded(F.col("ids"), codec) == F.coalesce("text", F.lit(""))
+    return ids.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), restored.alias("restored"))
 
 
 STAGES = [

@@ -172,6 +172,10 @@ class Transducer:
         return ids[::-1]
 
 
+#: How many ids are decoded at once.
+PART_IDS = 1 << 16
+
+
 class Codec:
     """Encodes whole texts and decodes ids. Spark's workers keep one each, with what it has learnt."""
 
@@ -191,6 +195,10 @@ class Codec:
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self._transducer.tokens.__getitem__, ids))
 
+    def decode(self, ids: np.ndarray, part_ids: int = PART_IDS) -> str:
+        """The text of an array of ids, decoded in parts of ``part_ids``."""
+        return "".join(self.decode_stream(ids[i : i + part_ids].tolist() for i in range(0, len(ids), part_ids)))
+
     def decode_stream(self, parts: Iterable[Iterable[int]]) -> Iterator[str]:
         """The text of ids that arrive in parts. A character whose bytes are split between parts comes with the later one.
 
@@ -217,21 +225,18 @@ def encoded(text: Column, codec: Broadcast) -> Column:
     return encode(text)
 
 
-def decoded(ids: Column, codec: Broadcast, part_ids: int = 1 << 16) -> Column:
+def decoded(ids: Column, codec: Broadcast, part_ids: int = PART_IDS) -> Column:
     """The text of each array of token ids, decoded in parts of ``part_ids``; null stays null."""
 
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        def text(row: np.ndarray) -> str:
-            return "".join(shared(codec).decode_stream(row[i : i + part_ids].tolist() for i in range(0, len(row), part_ids)))
-
-        return pd.Series([None if row is None else text(row) for row in rows], dtype=object)
+        return pd.Series([None if row is None else shared(codec).decode(row, part_ids) for row in rows], dtype=object)
 
     return decode(ids)
 
 
 def round_trip(text: Column, codec: Broadcast) -> Column:
-    """Encode and decode each text: ``n_tokens``, and SHA-256 digests of the ids and of the decoded bytes.
+    """Encode and decode each text: ``n_tokens``, and SHA-256 digests of the ids and of the decoded text in UTF-8.
 
     Ids are digested as little-endian unsigned 32-bit integers. Null counts as an empty text.
     """
@@ -241,7 +246,7 @@ def round_trip(text: Column, codec: Broadcast) -> Column:
         tool, rows = shared(codec), []
         for part in slices(texts):
             for ids in tool.encode(part):
-                decoded = tool.decode_bytes(ids.tolist())
+                decoded = tool.decode(ids).encode()
                 rows.append((len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), sha256(decoded).hexdigest()))
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 

@@ -224,6 +224,8 @@ def test_encoders_equal_their_libraries(spark, docs, rows, tmp_path, empty):
     column = byte_bpe.encoded(F.col("text"), shared)
     assert all(r.d == (r.text or "") for r in docs.select("text", byte_bpe.decoded(column, shared).alias("d")).collect())
 
+    assert corpus_pipeline.encoded(spark, docs.withColumn("lang", F.lit("en")), "").where("restored").count() == docs.count()
+
     tokenizer = jobs.tokenizer_file("byte_bpe_50k.json")
     plain = Tokenizer.from_file(tokenizer)
     files = token_files.write_token_files(docs, token_files.share_tokenizer(spark, tokenizer), str(tmp_path))

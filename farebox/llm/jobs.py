@@ -24,6 +24,7 @@ from farebox.llm import (
     repeated_spans,
     token_files,
     toxicity,
+    whitening,
 )
 from farebox.llm.text import share
 from farebox.sources.locations import new_shared_folder
@@ -122,3 +123,8 @@ def compare_page_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     """Damaged records in the second of two copies of a table of pages, both written as web archives."""
     files = max(1, -(-first.count() // fixity.FILE_RECORDS))
     return fixity.compare_replicas(fixity.warc_records(first, files=files), fixity.warc_records(second, files=files))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinates along the four main components, its distance from the mean, and the fit's accuracy."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), count=4, steps=256)

@@ -21,6 +21,7 @@ from farebox.llm import (
     licenses,
     line_rules,
     near_duplicates,
+    ngram_join,
     repeated_spans,
     token_files,
     toxicity,
@@ -128,3 +129,8 @@ def compare_page_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's whitened coordinates along the four main components, its distance from the mean, and the fit's accuracy."""
     return whitening.whiten(read_table(spark, data_dir, "embeddings"), count=4, steps=256)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share at least 80 % of their sequences of five words."""
+    return ngram_join.similar_classes(read_table(spark, data_dir, "documents"), words=5, percent=80)

@@ -11,7 +11,7 @@ the others go on with a smaller set.
 Pairs are dropped where the lengths, the places of the shared n-gram, or the
 number of n-grams in each range of hashes rule out the similarity. What is left
 is verified, once for each pair. In a group of near copies nearly all pairs are
-links, so members are first compared with one other each; only pairs between
+links, so members are first compared with a few others each; only pairs between
 classes that this has not joined are still compared after that. Equal sets take
 part once.
 
@@ -37,9 +37,10 @@ from farebox.operators.materialize import materialize
 #: N-grams that one part of the corpus-wide count holds, about.
 PART_NGRAMS = 1_000_000
 #: Ranges of hashes whose n-grams are counted for each set.
-RANGES = 16
-#: Rounds in which sets are compared with one other each, at most.
+RANGES = 32
+#: Rounds in which each set is compared with a few others, at most, and with how many.
 MAX_ROUNDS = 3
+MEETINGS = 4
 
 _ODD = 0x9E3779B97F4A7C15
 
@@ -173,32 +174,32 @@ def _sets(shared: DataFrame, percent: int) -> DataFrame:
     return shared.groupBy("slice").applyInArrow(collected, schema)
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two postings, given by their prefixes of column names, can belong to similar sets.
+def _may_link(percent: int) -> Column:
+    """Whether two postings ``x`` and ``y`` of one n-gram can belong to similar sets.
 
-    Lengths may not differ too much. If this is the first n-gram that both have,
-    what follows it must be long enough for the overlap that is needed. And the
-    counts by range show n-grams that one has and the other lacks.
+    Sizes may not differ too much. And if this is the first n-gram that both sets
+    have, what follows it must be long enough for the overlap that is needed.
     """
-    col = lambda side, name: F.col(f"{side}_{name}")
-    both = col(a, "size") + col(b, "size")
-    shorter, longer = F.least(col(a, "size"), col(b, "size")), F.greatest(col(a, "size"), col(b, "size"))
-    after = F.least(col(a, "size") - col(a, "place"), col(b, "size") - col(b, "place"))
-    apart = F.aggregate(F.zip_with(col(a, "ranges"), col(b, "ranges"), lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
-    alone = col(a, "alone") + col(b, "alone")
-    return (
-        (100 * shorter >= percent * longer)
-        & ((100 + percent) * after >= percent * both)
-        & ((100 + percent) * (alone + apart) <= (100 - percent) * both)
-    )
+    x, y = F.col("x_size"), F.col("y_size")
+    after = F.least(x - F.col("x_place"), y - F.col("y_place"))
+    return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * after >= percent * (x + y))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of different ``pairs`` of nodes ``a, b`` whose sets are similar."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("ngrams").alias(f"{name}_ngrams"))
+    """Those of different ``pairs`` of nodes ``a, b`` whose sets are similar.
+
+    N-grams that no other set has, and different counts in a range of hashes,
+    show n-grams that only one of the two has. Pairs with too many are dropped
+    before their whole sets are read.
+    """
+    total = F.col("a_size") + F.col("b_size")
+    side = lambda name, *columns: sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+    known = pairs.join(side("a", "size", "alone", "ranges"), "a").join(side("b", "size", "alone", "ranges"), "b")
+    apart = F.aggregate(F.zip_with("a_ranges", "b_ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
+    possible = known.where((100 + percent) * (F.col("a_alone") + F.col("b_alone") + apart) <= (100 - percent) * total)
+    whole = possible.select("a", "b", total.alias("total")).join(side("a", "ngrams"), "a").join(side("b", "ngrams"), "b")
     common = F.size(F.array_intersect("a_ngrams", "b_ngrams"))
-    similar = (100 + percent) * common >= percent * (F.col("a_size") + F.col("b_size"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
+    return whole.where((100 + percent) * common >= percent * F.col("total")).select("a", "b")
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -210,36 +211,43 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _classes(sets: DataFrame, percent: int) -> DataFrame:
-    """``node, class`` for each of ``sets`` (``node, size, ngrams, ranges``), all different."""
-    n = F.size("ngrams")
+    """``node, class`` for each of ``sets`` (``node, size, alone, ngrams, ranges``), all different."""
     needed = F.ceil(percent * F.col("size") / 100)
-    alone = F.col("size") - n  # n-grams that no other document has are the rarest, and take the first places
-    prefix = F.posexplode(F.slice("ngrams", F.lit(1), (n - needed + 1).cast("int"))).alias("at", "ngram")
+    # The prefix has one place more than n-grams may be missing. Those that no other document has are the rarest and come first.
+    prefix = F.slice("ngrams", F.lit(1), (F.size("ngrams") - needed + 1).cast("int"))
     postings = materialize(
-        sets.select("node", "size", alone.alias("alone"), "ranges", prefix).withColumn("place", F.col("alone") + F.col("at")).drop("at")
+        sets.select("node", "size", "alone", F.posexplode(prefix).alias("at", "ngram"))
+        .select("ngram", "node", "size", (F.col("alone") + F.col("at")).alias("place"))
     )
-    columns = ["node", "size", "alone", "ranges", "place", "class"]
-    named = lambda rows, side: rows.select("ngram", *[F.col(c).alias(f"{side}_{c}") for c in columns])
+    named = lambda rows, side, *keys: rows.select("ngram", *keys, *[F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "place", "class")])
     pair = [F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")]
     classes = materialize(sets.select("node", F.col("node").alias("class")))
     for turn in range(MAX_ROUNDS):
-        members = postings.join(classes, "node")
-        # Each set meets the one that leads most of its lists. Leaders differ from round to round.
-        leader = F.min_by(F.struct(*columns), F.xxhash64("class", F.lit(turn))).alias("y")
-        lists = members.groupBy("ngram").agg(leader, (F.min("class") != F.max("class")).alias("mixed")).where("mixed")
-        met = named(members, "x").join(lists.select("ngram", *[F.col(f"y.{c}").alias(f"y_{c}") for c in columns]), "ngram")
-        met = met.where((F.col("x_class") != F.col("y_class")) & _may_link("x", "y", percent)).groupBy("x_node", "y_node").count()
-        best = met.groupBy("x_node").agg(F.max(F.struct("count", "y_node")).alias("y")).select("x_node", "y.y_node")
-        links = materialize(_links(best.select(*pair).distinct(), sets, percent))
+        # In each list the members of other classes meet some of the largest class, and each set those that it meets most often.
+        members = postings.join(classes.join(classes.groupBy("class").agg(F.count(F.lit(1)).alias("n")), "class"), "node")
+        leaders = [
+            F.min_by(F.struct("node", "size", "place", "class"), F.struct(-F.col("n"), "class", F.xxhash64("node", F.lit(MEETINGS * turn + i))))
+            for i in range(MEETINGS)
+        ]
+        mixed = (F.min("class") != F.max("class")).alias("mixed")
+        lists = members.groupBy("ngram").agg(F.array_distinct(F.array(*leaders)).alias("leaders"), mixed).where("mixed")
+        led = named(lists.select("ngram", F.explode("leaders").alias("y")).select("ngram", "y.*"), "y")
+        met = named(members, "x").join(led, "ngram").where((F.col("x_class") != F.col("y_class")) & _may_link(percent))
+        often = met.groupBy("x_node", "y_node").count().groupBy("x_node")
+        best = often.agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "y_node")), asc=False), 1, MEETINGS).alias("y"))
+        pairs = best.select("x_node", F.explode("y.y_node").alias("y_node")).select(*pair).distinct()
+        links = materialize(_links(pairs, sets, percent))
         if links.isEmpty():
             break
         classes = _merged(classes, links)
-    # All pairs of different classes that are left in the lists.
-    members = postings.join(classes, "node")
-    x = named(members, "x")
-    others = members.select("ngram", F.col("class").alias("y_class")).distinct()
-    facing = x.join(others, "ngram").where(F.col("x_class") < F.col("y_class"))
-    pairs = facing.join(named(members, "y"), ["ngram", "y_class"]).where(_may_link("x", "y", percent)).select(*pair).distinct()
+    # All pairs of different classes that are left in the lists. Similar sets have sizes of the same or neighbouring levels.
+    level = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent)) - 1e-9)
+    members = postings.join(classes, "node").withColumn("level", level)
+    near = F.explode(F.array(*[F.col("level") + i for i in (-1, 0, 1)])).alias("level")
+    x = named(members.select("ngram", near, "node", "size", "place", "class"), "x", "level")
+    others = members.select("ngram", "level", F.col("class").alias("y_class")).distinct()
+    facing = x.join(others, ["ngram", "level"]).where(F.col("x_class") < F.col("y_class"))
+    pairs = facing.join(named(members, "y", "level"), ["ngram", "level", "y_class"]).where(_may_link(percent)).select(*pair).distinct()
     return _merged(classes, materialize(_links(pairs, sets, percent)))
 
 
@@ -260,10 +268,11 @@ def similar_classes(
     found = materialize(_sets(_shared(_asked(rows, words, parts)), percent))
     able = found.where("key IS NOT NULL")
     alike = able.groupBy("key").agg(F.min("id").alias("first"), *[F.first(c).alias(c) for c in ("size", "ngrams", "ranges")])
-    sets = materialize(alike.withColumn("node", F.monotonically_increasing_id()))
+    alone = F.col("size") - F.size("ngrams")
+    sets = materialize(alike.withColumns({"node": F.monotonically_increasing_id(), "alone": alone}))
     classes = sets.select("key", "node", "first").join(_classes(sets, percent), "node")
     smallest = classes.groupBy("class").agg(F.min("first").alias("component_id"))
     of_key = classes.join(smallest, "class").select("key", "component_id")
     linked = able.join(of_key, "key").select("id", "size", "component_id")
-    alone = found.where("key IS NULL").select("id", "size", F.col("id").alias("component_id"))
-    return linked.unionByName(alone).select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
+    others = found.where("key IS NULL").select("id", "size", F.col("id").alias("component_id"))
+    return linked.unionByName(others).select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")

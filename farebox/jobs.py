@@ -8,19 +8,23 @@ caller decides how to run it (``write``, ``collect``, ``count``).
 
 from __future__ import annotations
 
+import datetime as dt
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.models import demand_models, rides_models
+from farebox.models import demand_models, next_period, rides_models
 from farebox.operators import cleaning
 from farebox.operators.materialize import materialize
-import posixpath
-
-from farebox.plans import approx, charts, demand, fleet, outliers, quality, report, revenue
+from farebox.plans import approx, charts, demand, fleet, occupancy, outliers, quality, recovery, report, revenue, tariffs
 from farebox.plans import rides as rides_plan
-from farebox.sources.csv import parse_csv_lines, read_csv_folder, read_result_csv, write_result_csv as write_csv
-from farebox.sources.locations import new_run_folder
-from farebox.sources.tables import read_csv_lines, read_fare_data, read_trip_data
 from farebox.schemas import FARE_SCHEMA, TRIP_SCHEMA
+from farebox.sources import rides_store
+from farebox.sources.csv import damaged_csv_lines, parse_csv_lines, read_csv_folder, read_result_csv
+from farebox.sources.csv import write_result_csv as write_csv
+from farebox.sources.locations import new_run_folder
+from farebox.sources.tables import read_csv_lines, read_fare_data, read_next_fare_data, read_next_trip_data, read_trip_data
 
 
 def load_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +32,14 @@ def load_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides_plan.build_rides(read_trip_data(spark, data_dir), read_fare_data(spark, data_dir))
 
 
+def load_all_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides of both deliveries together (lazy)."""
+    return rides_plan.build_rides(
+        read_trip_data(spark, data_dir).unionByName(read_next_trip_data(spark, data_dir)),
+        read_fare_data(spark, data_dir).unionByName(read_next_fare_data(spark, data_dir)),
+    )
+
+
 def saved_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides table computed once and saved to the checkpoint folder.
 
@@ -64,6 +76,33 @@ def scan_fare_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_lines(read_csv_lines(spark, data_dir, "fare_csv"), FARE_SCHEMA)
 
 
+def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of both CSV feeds from which loading loses data, with the reason, to be repaired and sent again."""
+    damaged = [
+        damaged_csv_lines(read_csv_lines(spark, data_dir, f"{feed}_csv"), schema).select(F.lit(feed).alias("feed"), "*")
+        for feed, schema in (("trip", TRIP_SCHEMA), ("fare", FARE_SCHEMA))
+    ]
+    return damaged[0].unionByName(damaged[1])
+
+
+def merge_next_delivery(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Save the rides of the first delivery, merge the next one, and report what each pickup date gained.
+
+    The table is kept in ``table_dir``, or in a new folder under the output root.
+    Deliveries that it has already are merged without effect.
+    """
+    folder = table_dir or posixpath.join(new_run_folder(spark, "merge_next_delivery"), "rides")
+    rides_store.merge_delivery(spark, folder, read_trip_data(spark, data_dir), read_fare_data(spark, data_dir))
+    before = max(rides_store.versions(spark, folder), default=0)
+    rides_store.merge_delivery(spark, folder, read_next_trip_data(spark, data_dir), read_next_fare_data(spark, data_dir))
+    return rides_store.rides_gained(spark, folder, since=before)
+
+
+def recover_split_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides whose trip and fare disagree by a second or in the spelling of an id."""
+    return recovery.recover_split_rides(unmatched_trips(spark, data_dir), orphan_fares(spark, data_dir))
+
+
 # The 24 analyses -------------------------------------------------------------
 
 def weekend_busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,6 +323,15 @@ def airport_flat_fare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.airport_flat_fare_audit(load_rides(spark, data_dir))
 
 
+def airport_flat_fare_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport flat fare in force on each pickup date of both deliveries."""
+    return tariffs.flat_fare_by_date(load_all_rides(spark, data_dir))
+
+
+def hourly_vehicle_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.hourly_vehicle_occupancy(load_rides(spark, data_dir))
+
+
 def rising_earnings_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.rising_earnings_streaks(load_rides(spark, data_dir))
 
@@ -380,3 +428,9 @@ def pickup_zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_models.fare_anomaly_scores(saved_rides(spark, data_dir))
+
+
+def next_month_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the models that learnt from January 2013 predict February, against simple guesses."""
+    months = dt.date(2013, 1, 1), dt.date(2013, 2, 1), dt.date(2013, 3, 1)
+    return next_period.next_period_errors(load_all_rides(spark, data_dir), *months)

@@ -42,6 +42,18 @@ def with_rides(body: str) -> str:
     )
 
 
+def over_both_deliveries(sql: str) -> str:
+    """A statement over ``trip_data`` and ``fare_data`` that also reads the next delivery of each."""
+    for table in ("trip_data", "fare_data"):
+        sql = sql.replace(f"FROM {table}\n", f"FROM (SELECT * FROM {table} UNION ALL SELECT * FROM {table}_next)\n")
+    return sql
+
+
+def with_all_rides(body: str) -> str:
+    """``with_rides`` over both deliveries."""
+    return over_both_deliveries(with_rides(body))
+
+
 def rides_body(sql: str) -> str:
     """The part of a ``with_rides`` statement after the shared CTEs."""
     prefix = with_rides("")

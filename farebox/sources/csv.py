@@ -20,6 +20,8 @@ parsing), ``NaN`` is a double NaN and timestamps must be
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType
@@ -93,6 +95,46 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return _typed(records, schema, prefix="r.")
 
 
+# A quoted field from its opening quote to its closing one, or to the line's end if that is missing.
+_QUOTED = r'(^|,)"(?:[^"\\]++|\\.)*+(?:"|$)'
+
+
+def field_count(line: Column) -> Column:
+    """The number of fields of a CSV line. Commas inside a quoted field separate nothing."""
+    bare = F.regexp_replace(line, _QUOTED, "$1")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+
+
+def damaged_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The CSV lines from which ``parse_csv_lines`` loses data, unchanged, with the ``reason``.
+
+    A line is ``short`` or ``long`` if it has fewer or more fields than the schema,
+    and ``unreadable`` if a field that is not empty does not parse as its column's
+    type; the first that applies is given. Headers and empty lines are no damage,
+    and neither are values that parse but make no sense. Returns ``file_name,
+    line_no, reason, line``, repeated lines included.
+    """
+    text = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    # Only lines with the right number of fields need a look at their values.
+    whole = F.when(F.col("fields") == len(schema), F.col("line"))
+    options = CSV_READ_OPTIONS | {"maxColumns": str(len(schema) + 1)}
+    parsed = (
+        lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+        .withColumn("fields", field_count(F.col("line")))
+        .withColumns({"written": F.from_csv(whole, ddl(text), options), "read": F.from_csv(whole, ddl(_as_text(schema)), options)})
+    )
+
+    def lost(field: StructField) -> Column:
+        value = F.col(f"read.{field.name}")
+        value = _strict_number(value, field.dataType) if isinstance(field.dataType, _NUMERIC) else value
+        return F.col(f"written.{field.name}").isNotNull() & value.isNull()
+
+    fields = F.col("fields")
+    unreadable = reduce(lambda a, b: a | b, [lost(f) for f in schema.fields if not isinstance(f.dataType, StringType)], F.lit(False))
+    reason = F.when(fields < len(schema), "short").when(fields > len(schema), "long").when(unreadable, "unreadable")
+    return parsed.select("file_name", "line_no", reason.alias("reason"), "line").where("reason IS NOT NULL")
+
+
 def write_result_csv(df: DataFrame, path: str, single_file: bool = False, replace: bool = False) -> None:
     """Write a result as headered CSV to the folder ``path``.
 

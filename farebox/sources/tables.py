@@ -45,6 +45,16 @@ def read_fare_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fare_data", FARE_SCHEMA)
 
 
+def read_next_trip_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip feed's next delivery."""
+    return read_table(spark, data_dir, "trip_data_next", TRIP_SCHEMA)
+
+
+def read_next_fare_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare feed's next delivery."""
+    return read_table(spark, data_dir, "fare_data_next", FARE_SCHEMA)
+
+
 def read_csv_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of raw CSV lines (``file_name, line_no, line``)."""
     return read_table(spark, data_dir, name, CSV_LINES_SCHEMA)

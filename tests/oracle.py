@@ -14,7 +14,7 @@ import posixpath
 
 import duckdb
 
-TABLES = ["trip_data", "fare_data", "trip_csv", "fare_csv"]
+TABLES = ["trip_data", "fare_data", "trip_data_next", "fare_data_next", "trip_csv", "fare_csv"]
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

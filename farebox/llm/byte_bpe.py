@@ -17,12 +17,15 @@ import base64
 import codecs
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.text import PieceCache, share, shared, slices
@@ -48,7 +51,6 @@ class Transducer:
         self._begun = {token[:i] for token in ranks for i in range(1, len(token))}
         self._longest = max(map(len, ranks))
         self._max_states = max_states
-        self._stable: dict[tuple[int, int], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -56,6 +58,7 @@ class Transducer:
         self._states: list[tuple[bytes, tuple[int, ...]]] = [(b"", (_START,))]
         self._number = {self._states[0]: 0}
         self._moves: dict[int, tuple[int, int]] = {}
+        self._stable: dict[tuple[int, int], bool] = {}
         self._table = np.zeros((3, 1), dtype=np.int64) - 1  # the moves as arrays, sorted: key, next state, token
 
     def merged(self, text: bytes) -> list[int]:
@@ -132,8 +135,11 @@ class Transducer:
             for i, ids in zip(part, self._in_step([texts[i] for i in part])):
                 out[i] = ids
         if len(self._moves) > 1.2 * self._table.shape[1]:
-            known = np.array([(k, *move) for k, move in self._moves.items()], dtype=np.int64)
-            self._table = known[np.argsort(known[:, 0])].T.copy()
+            n = len(self._moves)
+            keys = np.fromiter(self._moves, np.int64, n)
+            moves = np.fromiter(chain.from_iterable(self._moves.values()), np.int64, 2 * n).reshape(n, 2)
+            order = np.argsort(keys)
+            self._table = np.stack([keys[order], *moves[order].T])
         return out
 
     def _in_step(self, texts: list[bytes]) -> Iterator[list[int]]:
@@ -235,6 +241,40 @@ def decoded(ids: Column, codec: Broadcast, part_ids: int = PART_IDS) -> Column:
     return decode(ids)
 
 
+def encoded_documents(docs: DataFrame, codec: Broadcast, text_col: str = "text", part_bytes: int = 100_000) -> DataFrame:
+    """``docs`` with the text replaced by its token ``ids``, ``n_tokens``, and whether the ids decode to the text again.
+
+    Documents are encoded, decoded and compared in parts of about ``part_bytes``
+    bytes, so that a task holds little besides its input. Null counts as an
+    empty text, and columns of ``docs`` with the names of the results are left out.
+    """
+    results = ["ids", "n_tokens", "restored"]
+    kept = [c for c in docs.columns if c not in (text_col, *results)]
+    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = shared(codec)
+        for batch in batches:
+            texts = batch.column(text_col)
+            lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+            parts = np.append(0, np.cumsum(lengths, dtype=np.int64)) // part_bytes
+            cuts = [0, *np.flatnonzero(np.diff(parts)) + 1, len(texts)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
+                    continue
+                part = [text or "" for text in texts.slice(start, end - start).to_pylist()]
+                ids = tool.encode(part)
+                columns = [batch.column(c).slice(start, end - start) for c in kept] + [
+                    pa.array(ids, pa.list_(pa.int32())),
+                    pa.array([len(i) for i in ids], pa.int32()),
+                    pa.array([tool.decode(i) == text for i, text in zip(ids, part)]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, [*kept, *results])
+
+    schema = f"{fields + ', ' if fields else ''}ids array<int>, n_tokens int, restored boolean"
+    return docs.select(*kept, text_col).mapInArrow(encode, schema)
+
+
 def round_trip(text: Column, codec: Broadcast) -> Column:
     """Encode and decode each text: ``n_tokens``, and SHA-256 digests of the ids and of the decoded text in UTF-8.
 

@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.text import shared, words
+from farebox.operators.materialize import materialize
 
-MAX_EXAMPLES = 40_000
+MAX_EXAMPLES = 10_000
 #: Log-likelihood ratio from which a term counts as telling the labels apart.
 MIN_RATIO = 20.0
 NEIGHBOURS = 25
@@ -204,7 +205,8 @@ def fit_toxicity(
     labelled = known.count()
     if labelled > max_examples:
         known = known.where(F.pmod(F.xxhash64("id"), 1_000_000) < int(1_000_000 * max_examples / labelled))
-    examples = texts.join(known, "id")
+    # Ids of about ``max_examples`` rows at most, so texts stay where they are. Their examples are read several times.
+    examples = materialize(texts.join(F.broadcast(known), "id"))
     terms = _telling_terms(examples, min_ratio)
     number = {term: i for i, term in enumerate(terms)}
 

@@ -26,30 +26,30 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates."""
+    """One document of each class of near-duplicates, that with the smallest id. Texts without words are one class."""
     return near_duplicates.drop_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    found = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    """Documents that contain no benchmark item. Null and empty texts contain none and stay."""
+    whole = docs.select("text", F.struct("*").alias("doc"))  # so that no column clashes with the results'
+    found = decontamination.find_leaks(whole, read_table(spark, sf_dir, "benchmark"))
+    return found.where(F.size("leaks") == 0).select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with each secret in their texts replaced by a mark and ``n_chars`` to match."""
-    found = credentials.find_credentials(docs)
+    """All documents, with each secret in their texts replaced by a mark and ``n_chars`` to match. Null texts stay null."""
+    found = credentials.find_credentials(docs.select("text", F.struct("*").alias("doc")))
     text = credentials.redacted(F.col("text"), F.col("credential_spans"))
-    changed = found.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    changed = found.select("doc.*", text.alias("_redacted"))
+    n_chars = F.length("_redacted").cast(docs.schema["n_chars"].dataType)
+    return changed.withColumns({"text": F.col("_redacted"), "n_chars": n_chars}).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text again."""
     codec = byte_bpe.share_codec(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    ids = docs.select("doc_id", "lang", "source", "text", byte_bpe.encoded(F.col("text"), codec).alias("ids"))
-    restored = byte_bpe.decoded(F.col("ids"), codec) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), restored.alias("restored"))
+    return byte_bpe.encoded_documents(docs.select("doc_id", "lang", "source", "text"), codec)
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """Column expressions shared by the analyses (all JVM-side, codegen-friendly)."""
 
 from farebox.functions.expressions import (
+    beyond_cents,
     card_flag,
     day_of_week,
     distance_band,
@@ -11,4 +12,5 @@ from farebox.functions.expressions import (
     pickup_date,
     seconds_between,
     to_cents,
+    whole_sum,
 )

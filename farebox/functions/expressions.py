@@ -28,6 +28,18 @@ def to_cents(c: str | Column) -> Column:
     return F.when(F.abs(c) < MAX_AMOUNT, F.round(c * 100)).cast("long")
 
 
+def beyond_cents(c: str | Column) -> Column:
+    """An amount that ``to_cents`` leaves out because it is NaN, infinite or very large; else zero."""
+    c = _col(c)
+    return F.when(F.abs(c) >= MAX_AMOUNT, c).otherwise(0.0)
+
+
+def whole_sum(cents: str | Column, beyond: str | Column) -> Column:
+    """The sum of amounts from the sums of their ``to_cents`` and ``beyond_cents`` parts."""
+    cents, beyond = _col(cents), _col(beyond)
+    return F.when(beyond == 0, cents / 100.0).otherwise(F.coalesce(cents, F.lit(0)) / 100.0 + beyond)
+
+
 def _cents_total(c: Column) -> Column:
     return F.sum(to_cents(c))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions import day_of_week, distance_band, pickup_date, seconds_between, to_cents
+from farebox.functions import beyond_cents, day_of_week, distance_band, pickup_date, seconds_between, to_cents, whole_sum
 from farebox.operators.materialize import materialize
 from farebox.operators.ranking import rows_of_top_k
 from farebox.operators.sequences import count_before
@@ -151,10 +151,11 @@ def airport_flat_fare_audit(rides: DataFrame, flat_fare: float = AIRPORT_FLAT_FA
     and the exact sum of the differences."""
     flat = rides.where(F.col("rate_code") == rate_code)
     diff_cents = to_cents("fare_amount") - F.lit(int(round(flat_fare * 100)))
+    huge = F.when(~F.isnan("fare_amount"), beyond_cents("fare_amount")).otherwise(0.0)
     return flat.groupBy("vendor_id", pickup_date().alias("date")).agg(
         F.count(F.lit(1)).alias("flat_rides"),
-        F.count_if(diff_cents != 0).alias("off_tariff_rides"),
-        (F.sum(diff_cents) / 100.0).alias("fare_difference"),
+        F.count_if((diff_cents != 0) | (huge != 0)).alias("off_tariff_rides"),
+        whole_sum(F.sum(diff_cents), F.sum(F.when(huge != 0, huge - flat_fare).otherwise(0.0))).alias("fare_difference"),
     )
 
 

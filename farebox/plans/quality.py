@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from farebox.functions import to_cents
 from farebox.operators import cleaning
 from farebox.operators.joins import without_partner
 from farebox.plans.sql import CLEAN_FARES_SQL, CLEAN_TRIPS_SQL
-from farebox.functions import pickup_date, seconds_between
+from farebox.functions import beyond_cents, pickup_date, seconds_between, to_cents, whole_sum
 from farebox.schemas import CLEAN_TRIP_COLUMNS, FARE_COLUMNS, RIDE_KEYS, TRIP_COLUMNS
 
 
@@ -53,11 +52,12 @@ def fare_total_mismatch(fares: DataFrame) -> DataFrame:
     parts = ["fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount"]
     amounts = parts + ["total_amount"]
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() & ~F.isnan(c) for c in amounts])
-    parts_cents = reduce(lambda a, b: a + b, [to_cents(c) for c in parts])
+    cents = reduce(lambda a, b: a + b, [F.coalesce(to_cents(c), F.lit(0)) for c in parts])
+    beyond = reduce(lambda a, b: a + b, [beyond_cents(c) for c in parts])
     return (
         cleaning.clean_fares(fares)
         .where(complete)
-        .withColumn("parts_sum", parts_cents / 100.0)
+        .withColumn("parts_sum", whole_sum(cents, beyond))
         .withColumn("gap", F.col("total_amount") - F.col("parts_sum"))
         .where(F.round(F.col("gap") * 100) != 0)
         .select(*FARE_COLUMNS, "parts_sum", "gap")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import (
-    to_cents,
     card_flag,
     distance_band,
     hour_of_day,
@@ -125,15 +124,14 @@ def daily_revenue_7day(rides: DataFrame, days: int = 7) -> DataFrame:
     """
     daily = rides.groupBy(pickup_date().alias("date")).agg(
         F.count(F.lit(1)).alias("rides"),
-        F.sum(to_cents("total_amount")).alias("_cents"),
-        F.count_if(F.isnan("total_amount")).alias("_nans"),
+        money_sum("total_amount").alias("_revenue"),
     )
     packed = daily.select(
-        "date", F.struct("rides", "_cents", "_nans").alias("_v"), F.lead("date").over(Window.orderBy("date")).alias("_next")
+        "date", F.struct("rides", "_revenue").alias("_v"), F.lead("date").over(Window.orderBy("date")).alias("_next")
     )
     t = F.col("date")
     one_day = F.expr("INTERVAL 1 DAY")
-    empty = F.struct(F.lit(0).cast("long").alias("rides"), F.lit(0).cast("long").alias("_cents"), F.lit(0).cast("long").alias("_nans"))
+    empty = F.struct(F.lit(0).cast("long").alias("rides"), F.lit(0.0).alias("_revenue"))
     gaps = F.when(
         F.col("_next") > F.date_add(t, 1), F.sequence(F.date_add(t, 1), F.date_sub(F.col("_next"), 1), one_day)
     ).otherwise(F.array().cast("array<date>"))
@@ -147,9 +145,7 @@ def daily_revenue_7day(rides: DataFrame, days: int = 7) -> DataFrame:
     ).select(
         F.col("_p.date").alias("date"),
         F.col("_p.v.rides").alias("rides"),
-        F.when(F.col("_p.v._nans") > 0, F.lit(float("nan")))
-        .otherwise(F.coalesce(F.col("_p.v._cents"), F.lit(0)) / 100.0)
-        .alias("revenue"),
+        F.coalesce("_p.v._revenue", F.lit(0.0)).alias("revenue"),
     )
     return filled.withColumn("revenue_7d", F.avg("revenue").over(Window.orderBy("date").rowsBetween(-(days - 1), 0)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions import hour_start, to_cents
+from farebox.functions import beyond_cents, hour_start, to_cents, whole_sum
 from farebox.operators.cleaning import valid_fare, valid_trip
 from farebox.schemas import CLEAN_TRIP_COLUMNS, FARE_COLUMNS, RIDE_COLUMNS, RIDE_KEYS
 
@@ -37,15 +37,9 @@ def payment_revenue(rides: DataFrame) -> DataFrame:
     return rides.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum(to_cents("total_amount")).alias("revenue_cents"),
-        F.count_if(F.isnan("total_amount")).alias("nan_totals"),
+        F.sum(beyond_cents("total_amount")).alias("revenue_beyond"),
     )
 
 
 def revenue_from_cents(df: DataFrame) -> DataFrame:
-    return df.select(
-        "payment_type",
-        "rides",
-        F.when(F.col("nan_totals") > 0, F.lit(float("nan")))
-        .otherwise(F.col("revenue_cents") / 100.0)
-        .alias("total_revenue"),
-    )
+    return df.select("payment_type", "rides", whole_sum("revenue_cents", "revenue_beyond").alias("total_revenue"))

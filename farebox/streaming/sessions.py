@@ -10,7 +10,7 @@ the gap).
 So the state is kept per (driver, salt), the salt being a hash of the pickup
 second: a licence shared by many cabs is spread over ``salts`` state groups
 and tasks. The state of a group is its list of intervals (start, end, rides,
-revenue in cents, NaN totals), not its rides. Each micro-batch streams the
+revenue in cents, amounts that are no cents), not its rides. Each micro-batch streams the
 group's new rides through in Arrow chunks, reduces them to one point per
 second and sweep-merges them into the stored intervals, so a late ride can
 extend an interval or bridge two. Work per batch depends on the batch and the
@@ -32,9 +32,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from farebox.functions import seconds_between, to_cents
+from farebox.functions import beyond_cents, seconds_between, to_cents, whole_sum
 from farebox.streaming.sinks import read_changelog
 
 # The state function runs in Python workers; ship this module's code with it
@@ -51,7 +51,7 @@ STATE_SCHEMA = StructType(
         StructField("ends", ArrayType(LongType())),
         StructField("rides", ArrayType(LongType())),
         StructField("cents", ArrayType(LongType())),
-        StructField("nans", ArrayType(LongType())),
+        StructField("beyond", ArrayType(DoubleType())),
         StructField("version", IntegerType()),
     ]
 )
@@ -64,7 +64,7 @@ OUTPUT_SCHEMA = StructType(
         StructField("shift_end", TimestampNTZType()),
         StructField("rides", LongType()),
         StructField("cents", LongType()),
-        StructField("nans", LongType()),
+        StructField("beyond", DoubleType()),
         StructField("version", IntegerType()),
     ]
 )
@@ -79,22 +79,22 @@ def ride_seconds(rides: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
         F.pmod(F.xxhash64(t), F.lit(salts)).cast("int").alias("salt"),
         t.alias("t"),
         F.coalesce(to_cents("total_amount"), F.lit(0)).alias("cents"),
-        F.isnan("total_amount").cast("long").alias("nan"),
+        beyond_cents("total_amount").alias("beyond"),
     )
 
 
-def merge_into_shifts(items: list[tuple[int, int, int, int, int]], gap_secs: float) -> list[list[int]]:
-    """Sweep (start, end, rides, cents, nans) items sorted by start into shifts."""
+def merge_into_shifts(items: list[tuple[int, int, int, int, float]], gap_secs: float) -> list[list[int]]:
+    """Sweep (start, end, rides, cents, beyond) items sorted by start into shifts."""
     merged: list[list[int]] = []
-    for start, end, rides, cents, nans in sorted(items):
+    for start, end, rides, cents, beyond in sorted(items):
         if merged and start - merged[-1][1] <= gap_secs:
             last = merged[-1]
             last[1] = max(last[1], end)
             last[2] += rides
             last[3] += cents
-            last[4] += nans
+            last[4] += beyond
         else:
-            merged.append([start, end, rides, cents, nans])
+            merged.append([start, end, rides, cents, beyond])
     return merged
 
 
@@ -106,15 +106,17 @@ def shift_state_updater(gap_hours: float):
         driver, salt = key
         points: dict[int, list[int]] = {}
         for chunk in chunks:
-            grouped = chunk.groupby("t").agg(n=("t", "size"), cents=("cents", "sum"), nans=("nan", "sum"))
-            for t, n, cents, nans in zip(grouped.index, grouped["n"], grouped["cents"], grouped["nans"]):
-                acc = points.setdefault(int(t), [0, 0, 0])
+            grouped = chunk.groupby("t").agg(n=("t", "size"), cents=("cents", "sum"))
+            for t, n, cents in zip(grouped.index, grouped["n"], grouped["cents"]):
+                acc = points.setdefault(int(t), [0, 0, 0.0])
                 acc[0] += int(n)
                 acc[1] += int(cents)
-                acc[2] += int(nans)
+            # Added one by one, as pandas leaves NaN out of sums.
+            for t, beyond in chunk.loc[chunk["beyond"] != 0, ["t", "beyond"]].itertuples(index=False):
+                points[int(t)][2] += float(beyond)
         if state.exists:
-            starts, ends, rides, cents, nans, version = state.get
-            items = list(zip(starts, ends, rides, cents, nans))
+            starts, ends, rides, cents, beyond, version = state.get
+            items = list(zip(starts, ends, rides, cents, beyond))
         else:
             items, version = [], 0
         items += [(t, t, n, c, x) for t, (n, c, x) in points.items()]
@@ -129,7 +131,7 @@ def shift_state_updater(gap_hours: float):
                 "shift_end": [EPOCH + dt.timedelta(seconds=s[1]) for s in shifts],
                 "rides": [s[2] for s in shifts],
                 "cents": [s[3] for s in shifts],
-                "nans": [s[4] for s in shifts],
+                "beyond": [s[4] for s in shifts],
                 "version": [version] * len(shifts),
             }
         )
@@ -167,5 +169,5 @@ def current_shifts(spark: SparkSession, root: str, gap_hours: float = 6) -> Data
         F.min("shift_start").alias("shift_start"),
         F.max("shift_end").alias("shift_end"),
         F.sum("rides").alias("rides"),
-        F.when(F.sum("nans") > 0, F.lit(float("nan"))).otherwise(F.sum("cents") / 100.0).alias("revenue"),
+        whole_sum(F.sum("cents"), F.sum("beyond")).alias("revenue"),
     ).drop("_shift")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farebox.models import demand_models, next_period, rides_models
 from farebox.operators import cleaning
 from farebox.operators.materialize import materialize
-from farebox.plans import approx, charts, demand, fleet, occupancy, outliers, quality, recovery, report, revenue, tariffs
+from farebox.plans import approx, charts, demand, fleet, occupancy, outliers, quality, recovery, release, report, revenue, summaries, tariffs, zones
 from farebox.plans import rides as rides_plan
 from farebox.schemas import FARE_SCHEMA, TRIP_SCHEMA
 from farebox.sources import rides_store
@@ -386,6 +386,46 @@ def taxi_batch_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return report.run_report(spark, rides, folder, replace=replace)
 
 
+# Tariffs -------------------------------------------------------------------
+
+def fare_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each vendor charged each tariff at a lasting level, over both deliveries."""
+    return tariffs.fare_level_shifts(load_all_rides(spark, data_dir))
+
+
+# Places --------------------------------------------------------------------
+
+def located_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips with pickup and dropoff positions in the city (lazy)."""
+    return zones.located_trips(read_trip_data(spark, data_dir))
+
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and their median duration between city zones, by hour of day."""
+    return zones.zone_travel_times(located_trips(spark, data_dir))
+
+
+def pickup_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and in which hours pickups cluster far beyond chance."""
+    return zones.pickup_hot_spots(located_trips(spark, data_dir))
+
+
+def release_anonymous_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write rides for outside use, without ids and no more exact than five drivers share, and return the written table.
+
+    ``out_dir`` must not exist yet; without it the table goes to a new run folder.
+    """
+    folder = out_dir or posixpath.join(new_run_folder(spark, "release_anonymous_rides"), "rides")
+    released = release.release_anonymous_rides(located_trips(spark, data_dir), clean_fare_data(spark, data_dir))
+    released.write.parquet(folder)
+    return spark.read.schema(released.schema).parquet(folder)
+
+
+def driver_peak_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest time each driver carried passengers within any 24 hours."""
+    return occupancy.driver_peak_workload(load_rides(spark, data_dir))
+
+
 # Approximate answers and sampling ------------------------------------------
 
 def approx_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,6 +444,17 @@ def stratified_ride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.stratified_ride_sample(load_rides(spark, data_dir))
 
 
+def rolling_active_fleet(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Rides, drivers, vehicles and totals of the 7 and 28 days to each date, from one saved summary per date.
+
+    The summaries are written to ``summary_dir``, which must not exist yet, or to a
+    new run folder; ``summaries.rolling_activity`` answers other periods from them.
+    """
+    folder = summary_dir or posixpath.join(new_run_folder(spark, "rolling_active_fleet"), "summaries")
+    summaries.daily_summaries(load_all_rides(spark, data_dir)).write.parquet(folder)
+    return summaries.rolling_activity(spark.read.schema(summaries.SUMMARY_SCHEMA).parquet(folder))
+
+
 # Models --------------------------------------------------------------------
 
 def tip_amount_regression(spark: SparkSession, data_dir: str) -> DataFrame:

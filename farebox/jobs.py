@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from farebox.models import demand_models, next_period, rides_models
 from farebox.operators import cleaning
 from farebox.operators.materialize import materialize
-from farebox.plans import approx, charts, demand, fleet, occupancy, outliers, quality, recovery, release, report, revenue, summaries, tariffs, zones
+from farebox.plans import approx, charts, demand, dispatch, fleet, occupancy, outliers, quality, recovery, release, report, revenue
 from farebox.plans import rides as rides_plan
+from farebox.plans import summaries, tariffs, zones
 from farebox.schemas import FARE_SCHEMA, TRIP_SCHEMA
 from farebox.sources import rides_store
 from farebox.sources.csv import damaged_csv_lines, parse_csv_lines, read_csv_folder, read_result_csv
@@ -410,6 +411,11 @@ def pickup_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.pickup_hot_spots(located_trips(spark, data_dir))
 
 
+def nearest_free_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pickup, the nearest other vehicle that stood free at that moment."""
+    return dispatch.nearest_free_vehicle(read_trip_data(spark, data_dir), materialize(located_trips(spark, data_dir)))
+
+
 def release_anonymous_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write rides for outside use, without ids and no more exact than five drivers share, and return the written table.
 

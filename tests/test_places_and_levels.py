@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farebox import jobs
 from farebox.operators.cleaning import clean_fares
-from farebox.plans import release, summaries, zones
+from farebox.plans import dispatch, release, summaries, zones
 from farebox.plans.occupancy import driver_peak_workload
 from farebox.plans.tariffs import fare_level_shifts, level_periods
 
@@ -113,3 +113,39 @@ def test_nan_totals_are_the_largest(spark):
     assert row.rides == 5 and math.isnan(row.p50_total) and math.isnan(row.p90_total)
     only = rides_from_pairs(spark, pairs).where(F.isnan("total_amount"))
     assert math.isnan(summaries.rolling_activity(summaries.daily_summaries(only), [1]).first().p50_total)
+
+
+def _nearest(spark, rows):
+    trips = trips_df(spark, rows)
+    found = dispatch.nearest_free_vehicle(trips, zones.located_trips(trips)).collect()
+    return {(r.medallion, r.pickup_datetime): (r.free_medallion, r.miles) for r in found}
+
+
+def test_a_vehicle_is_free_until_its_next_trip_or_for_half_an_hour(spark):
+    at = "2013-01-05 {}".format
+    rows = [
+        trip("A", pickup=at("08:50:00"), secs=600),  # free from 9:00 until 9:10
+        trip("A", pickup=at("09:10:00"), secs=60, lon=0.0),
+        trip("B", pickup=at("08:50:00"), secs=600), trip("B", hack="H2", pickup=at("08:55:00"), secs=3600, lon=0.0),  # a second trip still runs at 9:00
+        trip("C", pickup=at("08:50:00"), secs=600), trip("C", pickup=at("09:00:00"), secs=60, lon=0.0),  # goes on at once
+    ]
+    times = ["08:59:59", "09:00:00", "09:09:59", "09:10:00"]
+    found = _nearest(spark, rows + [trip("Q", hack=t, pickup=at(t), secs=1) for t in times])
+    assert [found["Q", ts(at(t))][0] for t in times] == [None, "A", "A", None]
+
+    alone = [trip("A", pickup=at("23:50:00"), secs=300), trip("Q", pickup="2013-01-06 00:24:59"), trip("R", pickup="2013-01-06 00:25:00")]
+    found = _nearest(spark, alone)
+    assert found["Q", ts("2013-01-06 00:24:59")][0] == "A" and found["R", ts("2013-01-06 00:25:00")][0] is None
+
+
+def test_small_cells_and_large_ones_find_the_same_vehicles(spark, monkeypatch):
+    draw = random.Random(9)
+    minute = lambda: ts("2013-01-05 08:00:00") + dt.timedelta(minutes=draw.randrange(40))
+    rows = [trip(f"M{n:03}", pickup=minute(), secs=240, lon=round(draw.choice([-73.98, -73.98, -73.72, -74.2]) + draw.random() / 100, 3)) for n in range(150)]
+    rows = [(*r[:12], round(r[10] + draw.random() / 100, 3), round(40.7 + draw.random() / 100, 3)) for r in rows]
+    found = _nearest(spark, rows)
+    monkeypatch.setattr(dispatch, "CELL_VEHICLES", 0.05)
+    assert _nearest(spark, rows) == found
+    monkeypatch.setattr(dispatch, "CELL_VEHICLES", 10**6)
+    assert _nearest(spark, rows) == found
+    assert sum(v is not None for v, _ in found.values()) > 100

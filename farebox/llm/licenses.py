@@ -26,11 +26,20 @@ SPELLINGS = [
     (r"&", " and "),
 ]
 
-#: Copyright notices in lower-cased text: those of licences themselves, which may be wrapped anywhere, and lines above a licence.
+_NOTICE_LINE = r"^[ \t]*(?:copyright[ \t,:]*(?:\(c\)|©|\d{4}|by\b)|\(c\)[ \t]*(?:copyright\b|\d{4})|©)[^\n]*"
+
+#: Copyright notices in lower-cased text, in the order of removal, and what stays of them: those of licences themselves,
+#: which may be wrapped anywhere, and lines above a licence.
 COPYRIGHTS = [
-    r"copyright\s+(?:\(c\)\s*)?[\[{<]?(?:yyyy|year)[\]}>]?\s+[\[{<]?name\s+of\s+(?:copyright\s+owner|author)[\]}>]?",
-    r"copyright\s+\(c\)[\s\d,-]+free\s+software\s+foundation,\s+inc\.?,?",
-    r"(?m)^[ \t]*(?:copyright[ \t,:]*(?:\(c\)|©|\d{4}|by\b)|\(c\)[ \t]*(?:copyright\b|\d{4})|©)[^\n]*",
+    (r"copyright\s+(?:\(c\)\s*)?[\[{<]?(?:yyyy|year)[\]}>]?\s+[\[{<]?name\s+of\s+(?:copyright\s+owner|author)[\]}>]?", ""),
+    (r"copyright\s+\(c\)[\s\d,-]+free\s+software\s+foundation,\s+inc\.?,?", ""),
+    # The second line of a notice, if a blank line follows and it does not begin something else.
+    (
+        rf"(?m)({_NOTICE_LINE})\n(?![ \t]*(?:copyright|\(c\)|©|all rights|permission|redistribution|licen[cs]|released|distributed|this |the |spdx))"
+        r"[ \t]*\S[^\n]*(?=\n[ \t]*\n)",
+        "$1\n",
+    ),
+    (rf"(?m){_NOTICE_LINE}", ""),
 ]
 
 #: What else may differ between copies of a whole licence, in its canonical words: title and holders.
@@ -43,10 +52,10 @@ VARIABLE = [
         r"|mozilla public license version 2 0 )?(?:all rights reserved )?(?=\S)",
         "",
     ),
-    (r"neither the names? of .{1,120}? nor the names", "neither the name of holder nor the names"),
-    (r"provided by .{1,120}? as is", "provided by holder as is"),
-    (r"as is and .{1,120}? disclaims? all", "as is and holder disclaims all"),
-    (r"in no event shall .{1,120}? be liable", "in no event shall holder be liable"),
+    (r"neither the names? of (?:(?!neither the name).)+? nor the names", "neither the name of holder nor the names"),
+    (r"provided by (?:(?!provided by ).)+? as is", "provided by holder as is"),
+    (r"as is and (?:(?!as is and ).)+? disclaims? all", "as is and holder disclaims all"),
+    (r"in no event shall (?:(?!in no event shall ).)+? be liable", "in no event shall holder be liable"),
 ]
 
 #: Names of licences as notices write them.
@@ -114,7 +123,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 def canonical(text: Column) -> Column:
     """The canonical form, with the text's lines still apart."""
-    text = reduce(lambda t, notice: F.regexp_replace(t, notice, ""), COPYRIGHTS, F.lower(text))
+    text = reduce(lambda t, notice: F.regexp_replace(t, *notice), COPYRIGHTS, F.lower(text))
     text = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, text)
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 

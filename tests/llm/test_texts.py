@@ -321,6 +321,22 @@ def test_whole_licenses_in_any_layout(spark):
     assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "BSD-2-Clause"} <= {name for name, _ in rows}
 
 
+def test_licenses_below_long_notices(spark):
+    texts, long = dict(licenses.license_texts()), "the very long name of a made-up foundation for the care of public software, " * 3
+    rows = [
+        ("MIT", f"Copyright (c) 2020 A. Person, B. Person\n    and C. Person\n\n{licenses.MIT}"),
+        ("MIT", f"MIT License\n\nCopyright (c) 2020 {long}\n{licenses.MIT}"),
+        ("BSD-3-Clause", re.sub("the University|REGENTS", long, texts["BSD-3-Clause"])),
+        (None, "provided by neither the name of as is and in no event shall " * 50_000),
+        (None, "x " * 1_000_000),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = licenses.find_licenses(table, licenses.known_licenses(spark)).where("line_no IS NULL").collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(rows)}
+    named = spark.createDataFrame([(1, "Copyright 2020 A. Person\nReleased under the MIT License.\n\nText")], "doc_id long, text string")
+    assert [r.line_no for r in licenses.find_licenses(named, licenses.known_licenses(spark)).where("license = 'MIT'").collect()] == [1]
+
+
 def test_replicas(spark):
     pages = spark.range(500).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.col("id").cast("string"), 20).alias("html"))
     damaged = pages.withColumn("html", F.when(F.col("page_id").isin(7, 300), F.lit("?")).when(F.col("page_id") != 499, F.col("html")))

@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.models import demand_models, next_period, rides_models
+from farebox.models import demand_models, missing_fares, next_period, rides_models
 from farebox.operators import cleaning
 from farebox.operators.materialize import materialize
 from farebox.plans import approx, charts, demand, dispatch, fleet, occupancy, outliers, quality, recovery, release, report, revenue
@@ -487,6 +487,12 @@ def fare_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_models.fare_anomaly_scores(saved_rides(spark, data_dir))
 
 
+def estimate_missing_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated fares of the trips that came without one, beside what the next delivery has for them."""
+    estimated = missing_fares.estimate_fares(load_rides(spark, data_dir), unmatched_trips(spark, data_dir))
+    return missing_fares.with_delivered_fares(estimated, read_next_fare_data(spark, data_dir))
+
+
 def next_month_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the models that learnt from January 2013 predict February, against simple guesses."""
     months = dt.date(2013, 1, 1), dt.date(2013, 2, 1), dt.date(2013, 3, 1)

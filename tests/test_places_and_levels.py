@@ -1,4 +1,4 @@
-"""City zones, releases, workloads, tariff levels and saved daily summaries."""
+"""City zones, releases, workloads, tariff levels, missing fares and saved daily summaries."""
 
 import datetime as dt
 import itertools
@@ -12,7 +12,8 @@ from builders import fare, fares_df, ride_pair, rides_from_pairs, trip, trips_df
 from pyspark.sql import functions as F
 
 from farebox import jobs
-from farebox.operators.cleaning import clean_fares
+from farebox.models import missing_fares
+from farebox.operators.cleaning import clean_fares, clean_trips
 from farebox.plans import dispatch, release, summaries, zones
 from farebox.plans.occupancy import driver_peak_workload
 from farebox.plans.tariffs import fare_level_shifts, level_periods
@@ -149,3 +150,30 @@ def test_small_cells_and_large_ones_find_the_same_vehicles(spark, monkeypatch):
     monkeypatch.setattr(dispatch, "CELL_VEHICLES", 10**6)
     assert _nearest(spark, rows) == found
     assert sum(v is not None for v, _ in found.values()) > 100
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_missing_fares_are_close_to_those_delivered_later(spark, data_root, tmp_path, data):
+    path = os.path.join(data_root, data)
+    jobs.estimate_missing_fares(spark, path).write.parquet(str(tmp_path / "estimates"))
+    found = spark.read.parquet(str(tmp_path / "estimates"))
+    trips = jobs.unmatched_trips(spark, path)
+    assert found.columns == [*trips.columns, "estimated_fare", "delivered_fare"]
+    assert found.select(trips.columns).exceptAll(trips).isEmpty() and found.count() == trips.count()
+    assert found.where("estimated_fare IS NULL OR isnan(estimated_fare) OR abs(estimated_fare) = double('inf')").isEmpty()
+    usual = jobs.load_rides(spark, path).where("NOT isnan(fare_amount)").agg(F.median("fare_amount")).first()[0]
+    error = missing_fares.estimation_error(found).first()
+    guess = missing_fares.estimation_error(found.withColumn("estimated_fare", F.lit(usual))).first()
+    assert error.trips > 0 and (data == "odd" or error.error <= 0.3 * guess.error), (error, guess)
+
+
+def test_a_fare_is_estimated_from_the_most_similar_rides(spark):
+    pairs = [ride_pair(medallion=f"a{i}", miles=2.0, secs=600, fare_amount=9.0 + i) for i in range(5)]
+    pairs += [ride_pair(medallion=f"b{i}", miles=15.0, secs=2400, rate=2, fare_amount=52.0) for i in range(6)]
+    pairs += [ride_pair(medallion=f"c{i}", fare_amount=a) for i, a in enumerate([None, float("nan"), float("inf")])]
+    rides = rides_from_pairs(spark, pairs)
+    rows = [trip("near", miles=2.1, secs=610), trip("far", miles=float("nan"), secs=60, rate=2), trip("other", rate=None), trip("huge", miles=1e300, rate=2)]
+    trips = clean_trips(trips_df(spark, rows))
+    found = {r.medallion: r.estimated_fare for r in missing_fares.estimate_fares(rides, trips).collect()}
+    assert found == {"near": 11.0, "far": 52.0, "other": 52.0, "huge": 52.0}
+    assert {r.estimated_fare for r in missing_fares.estimate_fares(rides.limit(0), trips).collect()} == {0.0}

@@ -447,7 +447,7 @@ def approx_zero_tip_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_ride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.stratified_ride_sample(load_rides(spark, data_dir))
+    return approx.stratified_ride_sample(saved_rides(spark, data_dir))
 
 
 def rolling_active_fleet(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ and the frequent-items counter of ``DataFrame.stat.freqItems``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import distance_band, pickup_date
@@ -18,6 +18,8 @@ from farebox.schemas import RIDE_COLUMNS
 PERCENTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# Ranges of random numbers by which rides are counted before sampling.
+DRAW_RANGES = 65_536
 
 
 def approx_fare_percentiles(rides: DataFrame) -> DataFrame:
@@ -77,11 +79,23 @@ def _unit_hash(cols: list[str], seed: int):
 
 
 def stratified_ride_sample(rides: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample of rides at ``fraction`` within every (vendor, payment type) stratum.
+    """A random sample with the share ``fraction`` of every (vendor, payment type) stratum, rounded to whole rides.
 
-    Each ride is kept independently with probability ``fraction``, so every
-    stratum is sampled at the same rate without knowing the strata in advance,
-    in one pass with no shuffle. Rides are distinct rows, so the row hash
-    gives every ride its own draw.
+    Each ride draws a number from its own values, and a stratum gives those with
+    the smallest. Rides are first counted by ranges of these numbers, which tells how
+    many each range has to give, so that only the ranges sampled are sorted, each on
+    its own; a stratum with most of the rides is spread over all tasks. ``rides``
+    is read twice.
     """
-    return rides.where(_unit_hash(RIDE_COLUMNS, seed) < fraction).select(*RIDE_COLUMNS)
+    strata = ["vendor_id", "payment_type"]
+    drawn = rides.withColumn("_draw", _unit_hash(RIDE_COLUMNS, seed)).withColumn("_range", F.floor(F.col("_draw") * DRAW_RANGES))
+    counts = drawn.groupBy(*strata, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    stratum = Window.partitionBy(*strata)
+    before = F.sum("_n").over(stratum.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    takes = (
+        counts.select(*[F.col(c).alias(f"_{c}") for c in strata], F.col("_range").alias("_from"), (F.round(fraction * F.sum("_n").over(stratum)) - before).alias("_take"))
+        .where(F.col("_take") > 0)
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in strata]
+    place = F.row_number().over(Window.partitionBy(*strata, "_range").orderBy("_draw"))
+    return drawn.join(takes, [*same, F.col("_range") == F.col("_from")]).withColumn("_place", place).where("_place <= _take").select(*RIDE_COLUMNS)

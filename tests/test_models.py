@@ -94,6 +94,14 @@ def test_heavy_zero_tip_drivers(rides):
     assert all(abs(got[h] - counts[h]) <= 0.005 * n for h in got)
 
 
+def test_every_stratum_gives_its_exact_share(rides):
+    strata = ["vendor_id", "payment_type"]
+    for fraction in (0.0, 0.03, 1.0):
+        sizes = {tuple(r[:2]): r[2] for r in approx.stratified_ride_sample(rides, fraction).groupBy(*strata).count().collect()}
+        for vendor, payment, n in rides.groupBy(*strata).count().collect():
+            assert abs(sizes.get((vendor, payment), 0) - fraction * n) <= 0.5
+
+
 def test_stratified_sample_sizes(rides):
     sample = approx.stratified_ride_sample(rides)
     n = {(r[0], r[1]): r[2] for r in rides.groupBy("vendor_id", "payment_type").count().collect()}

@@ -41,14 +41,14 @@ def load_all_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def saved_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides table computed once and saved to the checkpoint folder.
+def saved_rides(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The rides table, or only ``columns`` of it, computed once and saved to the checkpoint folder.
 
     For analyses that read rides more than once (a key list and the rides it
     selects, several results of one chart set, model fitting and scoring):
     without it every read would redo the cleaning and the join.
     """
-    return materialize(load_rides(spark, data_dir))
+    return materialize(load_rides(spark, data_dir).select(*(columns or "*")))
 
 
 # Preparation ---------------------------------------------------------------
@@ -119,7 +119,7 @@ def longest_trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers.duration_deviation(saved_rides(spark, data_dir))
+    return outliers.duration_deviation(saved_rides(spark, data_dir, "medallion", "pickup_datetime", "trip_time_in_secs"))
 
 
 def tip_exceeds_fare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def cost_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.driver_running_total(saved_rides(spark, data_dir))
+    return fleet.driver_running_total(saved_rides(spark, data_dir, "hack_license", "pickup_datetime", "total_amount"))
 
 
 def short_expensive_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +348,7 @@ def bar_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.line_chart_series(saved_rides(spark, data_dir))
+    return charts.line_chart_series(saved_rides(spark, data_dir, "vendor_id", "hack_license", "pickup_datetime", "payment_type", "total_amount"))
 
 
 def write_result_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
@@ -443,7 +443,7 @@ def approx_distinct_drivers_daily(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_zero_tip_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_zero_tip_drivers(saved_rides(spark, data_dir))
+    return approx.approx_zero_tip_drivers(saved_rides(spark, data_dir, "hack_license", "tip_amount"))
 
 
 def stratified_ride_sample(spark: SparkSession, data_dir: str) -> DataFrame:

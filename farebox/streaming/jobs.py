@@ -14,11 +14,13 @@ import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from farebox.schemas import FARE_SCHEMA, RIDE_COLUMNS, TRIP_SCHEMA
 from farebox.sources.locations import checkpoint_root
 from farebox.sources.tables import table_path
 from farebox.streaming import pipeline
+from farebox.streaming.ride_join import RideWriter, record_stream, rides_table
 from farebox.streaming.sessions import current_shifts, shift_stream
 from farebox.streaming.sinks import ChangelogWriter, latest_by_key, start_append, start_changelog
 from farebox.streaming.sources import first_delivery, parquet_stream, table_stream
@@ -26,7 +28,7 @@ from farebox.streaming.sources import first_delivery, parquet_stream, table_stre
 
 def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     digest = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:16]
-    return posixpath.join(checkpoint_root(spark), "streams", job, digest)
+    return posixpath.join(checkpoint_root(spark), "stream-runs", job, digest)
 
 
 def _tables_folder(spark: SparkSession, job: str, data_dir: str, *tables: str) -> str:
@@ -47,16 +49,26 @@ def run_clean_trips(spark: SparkSession, trips: DataFrame, folder: str) -> DataF
     return spark.read.parquet(posixpath.join(folder, "out"))
 
 
+def start_rides_join(trips: DataFrame, fares: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the rides table of ``folder`` complete as records of both feeds arrive."""
+    return start_changelog(
+        record_stream(trips, fares), RideWriter(folder), posixpath.join(folder, "progress"), "append", available_now
+    )
+
+
+def read_rides(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(rides_table(folder)).select(*RIDE_COLUMNS)
+
+
 def run_rides_join(spark: SparkSession, trips: DataFrame, fares: DataFrame, folder: str) -> DataFrame:
-    """Run the streaming ride join into ``folder/out``; returns the rides table."""
-    start_append(pipeline.ride_stream(trips, fares), posixpath.join(folder, "out"), posixpath.join(folder, "checkpoint")).awaitTermination()
-    return spark.read.parquet(posixpath.join(folder, "out")).select(*RIDE_COLUMNS)
+    """Run the streaming ride join in ``folder``; returns the rides table."""
+    start_rides_join(trips, fares, folder).awaitTermination()
+    return read_rides(spark, folder)
 
 
 def rides_table_stream(spark: SparkSession, rides_folder: str) -> DataFrame:
-    """The rides written by ``run_rides_join`` as a stream (read through the sink's commit log)."""
-    schema = spark.read.parquet(posixpath.join(rides_folder, "out")).schema
-    return parquet_stream(spark, posixpath.join(rides_folder, "out"), schema)
+    """The rides written by ``run_rides_join`` as a stream."""
+    return parquet_stream(spark, rides_table(rides_folder), spark.read.parquet(rides_table(rides_folder)).schema)
 
 
 def run_hourly_vendor_counts(spark: SparkSession, rides_folder: str, folder: str) -> DataFrame:
@@ -103,8 +115,7 @@ def _rides_folder(spark: SparkSession, data_dir: str, files_per_batch: int | Non
 
 
 def stream_rides_join(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    folder = _rides_folder(spark, data_dir, files_per_batch)
-    return spark.read.parquet(posixpath.join(folder, "out")).select(*RIDE_COLUMNS)
+    return read_rides(spark, _rides_folder(spark, data_dir, files_per_batch))
 
 
 def stream_hourly_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:

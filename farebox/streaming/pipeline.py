@@ -1,4 +1,4 @@
-"""Streaming transformations: clean, de-duplicate, join, aggregate."""
+"""Streaming transformations: clean, de-duplicate, aggregate."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import beyond_cents, hour_start, to_cents, whole_sum
-from farebox.operators.cleaning import valid_fare, valid_trip
-from farebox.schemas import CLEAN_TRIP_COLUMNS, FARE_COLUMNS, RIDE_COLUMNS, RIDE_KEYS
+from farebox.operators.cleaning import valid_trip
+from farebox.schemas import CLEAN_TRIP_COLUMNS
 
 
 def clean_trip_stream(trips: DataFrame) -> DataFrame:
@@ -16,17 +16,6 @@ def clean_trip_stream(trips: DataFrame) -> DataFrame:
     return trips.select(*CLEAN_TRIP_COLUMNS).where(valid_trip()).dropDuplicates()
 
 
-def clean_fare_stream(fares: DataFrame) -> DataFrame:
-    return fares.select(*FARE_COLUMNS).where(valid_fare()).dropDuplicates()
-
-
-def ride_stream(trips: DataFrame, fares: DataFrame) -> DataFrame:
-    """Rides as they become complete: each clean trip and clean fare pair with
-    equal ride keys is emitted once, whichever side arrives first. The join
-    keeps both sides in state, keyed and partitioned by the ride key."""
-    return clean_trip_stream(trips).join(clean_fare_stream(fares), RIDE_KEYS).select(*RIDE_COLUMNS)
-
-
 def hourly_vendor_counts(rides: DataFrame) -> DataFrame:
     """Running ride count per vendor and clock hour (update mode)."""
     return rides.groupBy("vendor_id", hour_start().alias("time_hr")).agg(F.count(F.lit(1)).alias("count"))

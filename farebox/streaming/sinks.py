@@ -9,6 +9,8 @@
   attempt; readers keep one attempt per batch (``read_changelog``), so nothing
   is ever deleted and nothing is counted twice. The current table is the
   latest row per key (``latest_by_key``).
+* ``publish`` -- for tables that other streams read: a micro-batch's rows appear
+  as one whole folder, and a batch that is run again leaves it as it is.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedSta
 def prefer_disk_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session chose a provider.
 
-    De-duplication and the ride join keep every key they have seen (late
-    records are never dropped), so state grows with the distinct records; the
+    De-duplication keeps every record it has seen (late ones are never
+    dropped), so state grows with the distinct records; the
     RocksDB provider holds it on local disk instead of the executor heap. The
     provider is recorded in each query's checkpoint, so restarts keep it.
     """
@@ -61,6 +63,24 @@ def append_attempt(df: DataFrame, root: str, batch_id: int) -> None:
     df.withColumn("attempt", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(batch_folder(root, batch_id))
 
 
+def publish(df: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write ``df`` as the new Parquet folder ``folder``, which appears whole or not at all.
+
+    Nothing is done if an earlier attempt has published the folder.
+    """
+    spark, path = df.sparkSession, df.sparkSession._jvm.org.apache.hadoop.fs.Path
+    target = path(folder)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    table = posixpath.dirname(folder)
+    staged = posixpath.join(posixpath.dirname(table), "staged", uuid.uuid4().hex)
+    df.write.partitionBy(*partition_by).parquet(staged)
+    files.mkdirs(path(table))
+    if not files.rename(path(staged), target):
+        raise OSError(f"could not move {staged} to {folder}")
+
+
 def read_changelog(spark: SparkSession, root: str) -> DataFrame:
     """All rows of a changelog, one attempt per batch (attempts of a batch are identical)."""
     log = spark.read.parquet(root)

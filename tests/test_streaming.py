@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
+
 from builders import fare, fares_df, trip, trips_df
 from farebox.plans.fleet import driver_shift_sessions
 from farebox.plans.rides import build_rides
 from farebox.schemas import FARE_SCHEMA, TRIP_SCHEMA
 from farebox.streaming import jobs as sj
+from farebox.streaming import ride_join
 from farebox.streaming.sources import parquet_stream
 
 
@@ -92,3 +95,31 @@ def test_replaced_tables_are_read_afresh(spark, scratch):
     assert [r.rides for r in sj.stream_payment_revenue(spark, d).collect()] == [5]
     assert [r.rides for r in sj.stream_driver_sessions(spark, d).collect()] == [5]
     assert jobs.build_rides_table(spark, d).count() == 5
+
+
+def test_a_repeated_batch_completes_what_a_stop_left_out(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, f"stopped-{time.time_ns()}")
+    writer = ride_join.RideWriter(root)
+    batches = [ride_join.record_stream(t, f) for t, f in _deliveries(spark)]
+    writer(batches[0], 0)
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(ride_join, "join_rides", stop)
+        writer(batches[1], 1)
+    for n in (1, 1, 2):
+        writer(batches[n], n)
+    rides = sj.read_rides(spark, root)
+    assert sorted(r.medallion for r in rides.collect()) == ["A", "B", "C", "D"]
+
+
+def test_the_ride_join_keeps_records_in_a_table_and_not_in_state_stores(spark, scratch):
+    root = os.path.join(scratch, f"saved-{time.time_ns()}")
+    trips, fares = _deliveries(spark)[0]
+    trips.write.parquet(os.path.join(root, "trips"))
+    fares.write.parquet(os.path.join(root, "fares"))
+    streams = [parquet_stream(spark, os.path.join(root, n), s) for n, s in (("trips", TRIP_SCHEMA), ("fares", FARE_SCHEMA))]
+    assert sj.run_rides_join(spark, *streams, os.path.join(root, "join")).count() == 1
+    assert not [d for d, _, _ in os.walk(os.path.join(root, "join")) if os.path.basename(d) == "state"]

@@ -40,7 +40,7 @@ def record_stream(trips: DataFrame, fares: DataFrame) -> DataFrame:
 
 def rides_table(folder: str) -> str:
     """The Parquet table of rides that ``RideWriter(folder)`` appends to."""
-    return posixpath.join(folder, "rides")
+    return posixpath.join(folder, "out")
 
 
 def _pair(trips: DataFrame, fares: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import beyond_cents, day_of_week, distance_band, pickup_date, seconds_between, to_cents, whole_sum
@@ -67,6 +67,62 @@ def high_fee_trips(rides: DataFrame, share: float = 0.3) -> DataFrame:
     return rides.where((F.col("surcharge") + F.col("mta_tax")) > (F.lit(share) * F.col("fare_amount")))
 
 
+def _started_during(rides: DataFrame, by: dict[str, list[str]]) -> DataFrame:
+    """Per distinct ride (driver, vehicle, pickup, dropoff) that may have any: how
+    many rides with the same keys started strictly between its pickup and dropoff,
+    for each column and keys in ``by``, and ``_n``, the number of such equal rides.
+
+    Instead of pairing rides (quadratic in a driver's rides), pickups and dropoffs
+    form one timeline per driver, cut at midnight so that a licence with very many
+    rides is spread over its dates. The count is the number of pickups before the
+    dropoff minus those up to the pickup. Only the ends of rides during which the
+    driver started another one, or which pass midnight, are kept and brought
+    together again.
+    """
+    ride, day = ["hack_license", "medallion", "pickup_datetime", "dropoff_datetime"], ["hack_license", "_date"]
+    end = lambda t, is_pickup: F.struct(F.col(t).alias("_t"), F.lit(is_pickup).alias("_pickup"))
+    lasting = F.col("dropoff_datetime") > F.col("pickup_datetime")
+    ends = F.when(lasting, F.array(end("dropoff_datetime", False), end("pickup_datetime", True))).otherwise(F.array(end("pickup_datetime", True)))
+    timeline = (
+        rides.select(*ride, F.inline(ends)).withColumn("_date", F.to_date("_t")).repartition(*day)
+        .withColumn("_overnight", F.coalesce(lasting & (F.to_date("pickup_datetime") < F.to_date("dropoff_datetime")), F.lit(False)))
+    )
+    # At equal times dropoffs come first, so they count earlier pickups only; equal pickups count each other.
+    until_now = lambda keys: Window.partitionBy(*keys, "_date").orderBy("_t", "_pickup")
+    last_before = F.max(F.when(F.col("_pickup"), F.col("_t"))).over(until_now(["hack_license"]))
+    next_pickup = F.lead("_t").over(Window.partitionBy(*day, "_pickup").orderBy("_t"))
+    shared = F.when(F.col("_pickup"), next_pickup < F.col("dropoff_datetime")).otherwise(last_before > F.col("pickup_datetime"))
+    counted, totals = timeline.withColumn("_shared", F.coalesce(shared, F.lit(False))), []
+    for out, keys in by.items():
+        counted = counted.withColumn(out, F.count_if("_pickup").over(until_now(keys)))
+        # The last end of a date also tells how many pickups the date has.
+        totals.append(f"_last{out}")
+        counted = counted.withColumn(totals[-1], F.lead("_t").over(until_now(keys)).isNull())
+    kept = F.col("_shared") | F.col("_overnight")
+    for last in totals:
+        kept |= F.col(last)
+    counted = materialize(counted.where(kept).drop("_t"))
+
+    overnight = counted.where("_overnight")
+    for (out, keys), last in zip(by.items(), totals):
+        earlier = Window.partitionBy(*keys).orderBy("_date").rowsBetween(Window.unboundedPreceding, -1)
+        dates = counted.where(last).select(*keys, "_date", F.coalesce(F.sum(out).over(earlier), F.lit(0)).alias("_earlier"))
+        overnight = overnight.join(dates, [*keys, "_date"]).withColumn(out, F.col(out) + F.col("_earlier")).drop("_earlier")
+    columns = [*ride, "_pickup", *by]
+    whole = counted.where(F.col("_shared") & ~F.col("_overnight")).select(*columns).unionByName(overnight.select(*columns))
+    at = lambda is_pickup, c: F.max(F.when(F.col("_pickup") == is_pickup, F.col(c)))
+    return whole.groupBy(*ride).agg(F.count_if("_pickup").alias("_n"), *((at(False, c) - at(True, c)).alias(c) for c in by))
+
+
+def _one_row_per_ride(rides: DataFrame, count: str) -> DataFrame:
+    """Rides whose ``count`` is positive, equal ones repeated."""
+    return (
+        rides.where(F.col(count) > 0)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
+        .select("hack_license", "medallion", "pickup_datetime", "dropoff_datetime", count)
+    )
+
+
 def overlapping_driver_trips(rides: DataFrame) -> DataFrame:
     """Rides during which the same driver started another ride.
 
@@ -99,45 +155,17 @@ def overlapping_driver_trips(rides: DataFrame) -> DataFrame:
     )
 
 
-def _started_during(a: DataFrame, keys: list[str], out: str) -> DataFrame:
-    """For each distinct row of ``a``: pickups of the same ``keys`` strictly
-    between its pickup and its dropoff (as-of counts, no pairing)."""
-    pickups = a.select(*keys, F.col("pickup_datetime").alias("t"), F.col("_n").alias("w"))
-    before_dropoff = count_before(
-        pickups, a.select(*keys, F.col("dropoff_datetime").alias("t")), keys, "t", "w", "_b"
-    ).withColumnRenamed("t", "dropoff_datetime")
-    upto_pickup = count_before(
-        pickups, a.select(*keys, F.col("pickup_datetime").alias("t")), keys, "t", "w", "_u", inclusive=True
-    ).withColumnRenamed("t", "pickup_datetime")
-    return (
-        a.join(before_dropoff, [*keys, "dropoff_datetime"])
-        .join(upto_pickup, [*keys, "pickup_datetime"])
-        .withColumn(out, F.greatest(F.col("_b") - F.col("_u"), F.lit(0)))
-        .drop("_b", "_u")
-    )
-
-
 def driver_licence_sharing(rides: DataFrame) -> DataFrame:
     """Rides during which the same licence started a ride in another vehicle.
 
     One driver cannot drive two cabs at once, so such rides point at a shared
     or cloned licence. For ride A the count is the licence's pickups strictly
-    inside A's pickup-to-dropoff span minus those of A's own vehicle; both are
-    as-of counts (``count_before``) per licence and per (licence, vehicle).
+    inside A's pickup-to-dropoff span minus those of A's own vehicle.
     One row per ride, repeats included: licence, vehicle, pickup, dropoff and
     ``other_vehicle_rides``.
     """
-    cols = ["hack_license", "medallion", "pickup_datetime", "dropoff_datetime"]
-    a = materialize(rides.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
-    per_licence = _started_during(a, ["hack_license"], "_all")
-    per_vehicle = _started_during(a, ["hack_license", "medallion"], "_same")
-    return (
-        per_licence.join(per_vehicle.select(*cols, "_same"), cols)
-        .withColumn("other_vehicle_rides", F.col("_all") - F.col("_same"))
-        .where(F.col("other_vehicle_rides") > 0)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
-        .select(*cols, "other_vehicle_rides")
-    )
+    counts = _started_during(rides, {"_all": ["hack_license"], "_same": ["hack_license", "medallion"]})
+    return _one_row_per_ride(counts.withColumn("other_vehicle_rides", F.col("_all") - F.col("_same")), "other_vehicle_rides")
 
 
 # Flat fare of the airport tariff (rate code 2), in dollars, for the period the data covers.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import ride_pair, rides_from_pairs
@@ -134,6 +135,36 @@ def test_licence_sharing_counts_only_other_vehicles(spark):
     assert got == {("V1", 10, 0): 1}
 
 
+def test_overlaps_past_midnight_match_brute_force(spark):
+    rnd = random.Random(11)
+    specs = []
+    for _ in range(150):
+        start = BASE + dt.timedelta(seconds=rnd.randrange(0, 4 * 86400, 1800))
+        end = start + dt.timedelta(seconds=rnd.choice([-600, 0, 1800, 5400, 40000, 200000]))
+        specs.append((rnd.choice("abc"), rnd.choice(["V1", "V2"]), start, end))
+    rides = spark.createDataFrame(specs, "hack_license string, medallion string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    inside = lambda a, b: a[0] == b[0] and a[2] < b[2] < a[3]
+    for job, counts in (
+        (outliers.overlapping_driver_trips, inside),
+        (outliers.driver_licence_sharing, lambda a, b: inside(a, b) and a[1] != b[1]),
+    ):
+        want = [(*a, n) for a in specs if (n := sum(counts(a, b) for b in specs))]
+        assert sorted(map(tuple, job(rides).collect())) == sorted(want)
+
+
+@pytest.mark.parametrize("job", [outliers.driver_licence_sharing])
+def test_rides_without_overlap_are_not_saved(spark, monkeypatch, job):
+    saved = []
+    monkeypatch.setattr(outliers, "materialize", lambda df: saved.append(df.count()) or df)
+    starts = [BASE + dt.timedelta(minutes=30 * i) for i in range(40)]
+    rides = spark.createDataFrame(
+        [("H", "V", t, t + dt.timedelta(minutes=10)) for t in starts],
+        "hack_license string, medallion string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz",
+    )
+    assert job(rides).count() == 0
+    assert sum(saved) <= 2
+
+
 def test_airport_audit_compares_in_cents(spark):
     from farebox.plans.outliers import airport_flat_fare_audit
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from farebox.functions import beyond_cents, day_of_week, distance_band, pickup_date, seconds_between, to_cents, whole_sum
 from farebox.operators.materialize import materialize
 from farebox.operators.ranking import rows_of_top_k
-from farebox.operators.sequences import count_before
 from farebox.plans.sql import CLEAN_TRIPS_SQL, DATE_SQL, DAY_SQL, DIST_CAT_SQL, RIDE_COLUMNS_SQL, with_rides
 from farebox.schemas import CLEAN_TRIP_COLUMNS
 
@@ -127,32 +126,9 @@ def overlapping_driver_trips(rides: DataFrame) -> DataFrame:
     """Rides during which the same driver started another ride.
 
     Ride A overlaps ride B when they share a driver and
-    ``A.pickup < B.pickup < A.dropoff``. Instead of pairing rides (quadratic
-    in a driver's rides), the number of such B is the number of the driver's
-    pickups before A's dropoff minus those at or before A's pickup; both are
-    as-of counts over the driver's timeline (``count_before``), which stays
-    balanced however many rides one licence carries. Rides are first reduced
-    to distinct (driver, vehicle, pickup, dropoff) with their multiplicity,
-    saved once, and expanded back to one row per ride at the end.
+    ``A.pickup < B.pickup < A.dropoff``; ``overlaps`` is the number of such B.
     """
-    cols = ["hack_license", "medallion", "pickup_datetime", "dropoff_datetime"]
-    a = materialize(rides.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
-    driver = ["hack_license"]
-    pickups = a.select(*driver, F.col("pickup_datetime").alias("t"), F.col("_n").alias("w"))
-    before_dropoff = count_before(
-        pickups, a.select(*driver, F.col("dropoff_datetime").alias("t")), driver, "t", "w", "n_before_dropoff"
-    ).withColumnRenamed("t", "dropoff_datetime")
-    upto_pickup = count_before(
-        pickups, a.select(*driver, F.col("pickup_datetime").alias("t")), driver, "t", "w", "n_upto_pickup", inclusive=True
-    ).withColumnRenamed("t", "pickup_datetime")
-    return (
-        a.join(before_dropoff, ["hack_license", "dropoff_datetime"])
-        .join(upto_pickup, ["hack_license", "pickup_datetime"])
-        .withColumn("overlaps", F.col("n_before_dropoff") - F.col("n_upto_pickup"))
-        .where(F.col("overlaps") > 0)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
-        .select(*cols, "overlaps")
-    )
+    return _one_row_per_ride(_started_during(rides, {"overlaps": ["hack_license"]}), "overlaps")
 
 
 def driver_licence_sharing(rides: DataFrame) -> DataFrame:

@@ -152,7 +152,7 @@ def test_overlaps_past_midnight_match_brute_force(spark):
         assert sorted(map(tuple, job(rides).collect())) == sorted(want)
 
 
-@pytest.mark.parametrize("job", [outliers.driver_licence_sharing])
+@pytest.mark.parametrize("job", [outliers.overlapping_driver_trips, outliers.driver_licence_sharing])
 def test_rides_without_overlap_are_not_saved(spark, monkeypatch, job):
     saved = []
     monkeypatch.setattr(outliers, "materialize", lambda df: saved.append(df.count()) or df)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import hour_start, pickup_date
@@ -42,11 +42,12 @@ def release_anonymous_rides(located: DataFrame, fares: DataFrame, min_drivers: i
     for level in (1, 2, 3):
         if level > 1:
             left = left.select(*coarser[level])
-        left = materialize(left)
         group = ["time", *_PLACES]
-        shared = left.groupBy(*group).agg(F.count_distinct("hack_license").alias("_drivers")).where(F.col("_drivers") >= min_drivers)
-        released.append(left.join(shared, group, "left_semi").select(F.lit(level).alias("level"), *group, *_MEASURES))
-        left = left.join(shared, group, "left_anti")
+        together = Window.partitionBy(*group)
+        numbered = left.withColumn("_driver", F.dense_rank().over(together.orderBy("hack_license")))
+        left = materialize(numbered.withColumn("_shared", F.max("_driver").over(together) >= min_drivers).drop("_driver"))
+        released.append(left.where("_shared").select(F.lit(level).alias("level"), *group, *_MEASURES))
+        left = left.where(~F.col("_shared"))
     return released[0].unionAll(released[1]).unionAll(released[2])
 
 

@@ -42,6 +42,19 @@ def test_rides_are_released_only_among_enough_drivers(spark):
     assert sorted((r.level, r.time, r.from_lon) for r in found.collect()) == [(1, ts(at("08")), -7398)] * 5 + [(2, ts(at("10")), -7400)] * 5
 
 
+def test_each_level_of_a_release_shuffles_its_rides_once(spark, monkeypatch):
+    plans, save = [], release.materialize
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(df)
+
+    monkeypatch.setattr(release, "materialize", noted)
+    trips, fares = trips_df(spark, [trip()]), fares_df(spark, [fare()])
+    release.release_anonymous_rides(zones.located_trips(trips), clean_fares(fares))
+    assert [plan.count("Exchange hashpartitioning") for plan in plans[1:]] == [1, 1]
+
+
 def test_the_hardest_day_of_a_driver_can_start_at_any_second(spark):
     draw = random.Random(5)
     start = ts("2013-01-05 00:00:00")

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from farebox.schemas import RIDE_COLUMNS, RIDE_KEYS
 
 
-def join_rides(clean_trips: DataFrame, clean_fares: DataFrame) -> DataFrame:
+def join_rides(clean_trips: DataFrame, clean_fares: DataFrame, *also: str) -> DataFrame:
     """Pair every clean trip with every clean fare of the same ride key.
 
     An inner equi-join on the four ride keys: nulls never match, and a ride
     key with two different fares gives two rides. The key is close to unique,
     so a hash-partitioned (sort-merge) join spreads evenly at any scale; no
-    side is forced into a broadcast.
+    side is forced into a broadcast. ``also`` names columns to return besides
+    those of a ride.
     """
-    return clean_trips.join(clean_fares, RIDE_KEYS, "inner").select(*RIDE_COLUMNS)
+    return clean_trips.join(clean_fares, RIDE_KEYS, "inner").select(*RIDE_COLUMNS, *also)
 
 
 def without_partner(left: DataFrame, right: DataFrame) -> DataFrame:

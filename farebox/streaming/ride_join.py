@@ -2,9 +2,11 @@
 
 Both feeds are read as one stream. Every record that was seen is kept in a saved
 Parquet table, which takes a small part of the disk that keyed state stores need
-for whole records. A micro-batch appends its new records to that table and its
-new rides, those with a new trip or a new fare, to the rides table. However late
-a record repeats or its partner arrives, no ride is lost or written twice.
+for whole records. A micro-batch appends its records to that table as they are,
+and its new rides, those with a new trip or a new fare, to the rides table. One
+shuffle by ride key finds the first batch of each record and its partners.
+However late a record repeats or its partner arrives, no ride is lost or written
+twice.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from farebox.operators.cleaning import valid_fare, valid_trip
 from farebox.operators.joins import join_rides
-from farebox.schemas import CLEAN_TRIP_COLUMNS, FARE_COLUMNS, FARE_SCHEMA, RIDE_KEYS, TRIP_SCHEMA
+from farebox.schemas import CLEAN_TRIP_COLUMNS, FARE_COLUMNS, FARE_SCHEMA, RIDE_COLUMNS, RIDE_KEYS, TRIP_SCHEMA
 from farebox.streaming.sinks import batch_folder, publish
 
 _FARE_ONLY = [c for c in FARE_COLUMNS if c not in RIDE_KEYS]
@@ -43,8 +45,10 @@ def rides_table(folder: str) -> str:
     return posixpath.join(folder, "out")
 
 
-def _pair(trips: DataFrame, fares: DataFrame) -> DataFrame:
-    return join_rides(trips.select(*CLEAN_TRIP_COLUMNS), fares.select(*FARE_COLUMNS))
+def _first_seen(records: DataFrame, feed: str, columns: list[str]) -> DataFrame:
+    """The distinct records of a feed, each with the first batch that had it."""
+    of_feed = records.where(F.col("feed") == feed).select(*columns, "batch_id")
+    return of_feed.repartition(*RIDE_KEYS).groupBy(*columns).agg(F.min("batch_id").alias(f"_{feed}_batch"))
 
 
 class RideWriter:
@@ -62,18 +66,11 @@ class RideWriter:
         return spark.read.schema(RECORD_SCHEMA).parquet(posixpath.join(self.folder, "records"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, columns = batch.sparkSession, [c for c in RECORD_SCHEMA.names if c != "batch_id"]
         seen = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if batch_id:
-            seen = seen.unionByName(self._records(spark).where(F.col("batch_id") < batch_id))
-        first_seen = seen.repartition(*RIDE_KEYS).groupBy(*columns).agg(F.min("batch_id").alias("_first"))
-        new = first_seen.where(F.col("_first") == batch_id).drop("_first")
-        publish(new, batch_folder(posixpath.join(self.folder, "records"), batch_id), "feed")
-
-        records = self._records(spark)
-        trips, fares = records.where(F.col("feed") == "trip"), records.where(F.col("feed") == "fare")
-        earlier, until_now, now = F.col("batch_id") < batch_id, F.col("batch_id") <= batch_id, F.col("batch_id") == batch_id
-        rides = _pair(trips.where(now), fares.where(until_now))
-        if batch_id:
-            rides = rides.unionAll(_pair(trips.where(earlier), fares.where(now)))
-        publish(rides, batch_folder(rides_table(self.folder), batch_id))
+        publish(seen, batch_folder(posixpath.join(self.folder, "records"), batch_id), "feed")
+
+        records = self._records(batch.sparkSession).where(F.col("batch_id") <= batch_id)
+        trips, fares = _first_seen(records, "trip", CLEAN_TRIP_COLUMNS), _first_seen(records, "fare", FARE_COLUMNS)
+        rides = join_rides(trips, fares, "_trip_batch", "_fare_batch")
+        new = F.greatest("_trip_batch", "_fare_batch") == batch_id
+        publish(rides.where(new).select(*RIDE_COLUMNS), batch_folder(rides_table(self.folder), batch_id))

@@ -123,3 +123,17 @@ def test_the_ride_join_keeps_records_in_a_table_and_not_in_state_stores(spark, s
     streams = [parquet_stream(spark, os.path.join(root, n), s) for n, s in (("trips", TRIP_SCHEMA), ("fares", FARE_SCHEMA))]
     assert sj.run_rides_join(spark, *streams, os.path.join(root, "join")).count() == 1
     assert not [d for d, _, _ in os.walk(os.path.join(root, "join")) if os.path.basename(d) == "state"]
+
+
+def test_the_ride_join_shuffles_records_only_to_pair_them(spark, scratch, monkeypatch):
+    plans, publish = {}, ride_join.publish
+
+    def noted(df, folder, *partition_by):
+        plans[os.path.basename(os.path.dirname(folder))] = df._jdf.queryExecution().executedPlan().toString()
+        publish(df, folder, *partition_by)
+
+    monkeypatch.setattr(ride_join, "publish", noted)
+    writer = ride_join.RideWriter(os.path.join(scratch, f"shuffled-{time.time_ns()}"))
+    for n, (trips, fares) in enumerate(_deliveries(spark)):
+        writer(ride_join.record_stream(trips, fares), n)
+        assert [plans[table].count("Exchange hashpartitioning") for table in ("records", "out")] == [0, 2]

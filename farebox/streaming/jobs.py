@@ -21,7 +21,7 @@ from farebox.sources.locations import checkpoint_root
 from farebox.sources.tables import table_path
 from farebox.streaming import pipeline
 from farebox.streaming.ride_join import RideWriter, record_stream, rides_table
-from farebox.streaming.sessions import current_shifts, shift_stream
+from farebox.streaming.sessions import ShiftWriter, current_shifts
 from farebox.streaming.sinks import ChangelogWriter, latest_by_key, start_append, start_changelog
 from farebox.streaming.sources import first_delivery, parquet_stream, table_stream
 
@@ -91,13 +91,9 @@ def run_payment_revenue(spark: SparkSession, rides_folder: str, folder: str) ->
 
 def run_driver_sessions(spark: SparkSession, rides_folder: str, folder: str, gap_hours: float = 6) -> DataFrame:
     """Keep each driver's shifts current from the streamed rides; returns the current shifts."""
-    log = posixpath.join(folder, "state")
-    q = start_changelog(
-        shift_stream(rides_table_stream(spark, rides_folder), gap_hours),
-        ChangelogWriter(posixpath.join(log, "shifts")),
-        posixpath.join(folder, "checkpoint"),
-    )
-    q.awaitTermination()
+    log = posixpath.join(folder, "shifts")
+    rides = rides_table_stream(spark, rides_folder)
+    start_changelog(rides, ShiftWriter(log, gap_hours), posixpath.join(folder, "progress"), "append").awaitTermination()
     return current_shifts(spark, log, gap_hours)
 
 

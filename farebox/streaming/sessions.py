@@ -1,173 +1,32 @@
 """Driver shifts kept current as rides stream in.
 
-Shifts split a driver's pickups wherever two consecutive ones are more than
-the gap apart. That split can be computed in parts and merged: split any
-subsets of the pickups, then sweep-merge the resulting intervals with the same
-gap rule, and the result equals the split of all pickups (no interval of a
-subset can straddle a true break, since its own consecutive pickups are within
-the gap).
-
-So the state is kept per (driver, salt), the salt being a hash of the pickup
-second: a licence shared by many cabs is spread over ``salts`` state groups
-and tasks. The state of a group is its list of intervals (start, end, rides,
-revenue in cents, amounts that are no cents), not its rides. Each micro-batch streams the
-group's new rides through in Arrow chunks, reduces them to one point per
-second and sweep-merges them into the stored intervals, so a late ride can
-extend an interval or bridge two. Work per batch depends on the batch and the
-number of intervals, never on the history of rides.
-
-Every update emits the group's full interval list with a version. The current
-shifts are the newest version of every group, sweep-merged per driver.
+Pickups within one time bucket as wide as the gap always share a shift, and the
+summaries of a bucket from any parts of its rides can be merged. So each
+micro-batch only adds one summary per driver and bucket of its own rides to a
+saved log, without keyed state, and the current shifts are read off the merged
+summaries. A late ride can extend a shift or join two. Work per batch depends on
+the batch alone, however many rides or cabs a licence has.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import posixpath
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
-
-from farebox.functions import beyond_cents, seconds_between, to_cents, whole_sum
-from farebox.streaming.sinks import read_changelog
-
-# The state function runs in Python workers; ship this module's code with it
-# so executors need no copy of the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-EPOCH = dt.datetime(1970, 1, 1)
-
-DEFAULT_SALTS = 16
-
-STATE_SCHEMA = StructType(
-    [
-        StructField("starts", ArrayType(LongType())),
-        StructField("ends", ArrayType(LongType())),
-        StructField("rides", ArrayType(LongType())),
-        StructField("cents", ArrayType(LongType())),
-        StructField("beyond", ArrayType(DoubleType())),
-        StructField("version", IntegerType()),
-    ]
-)
+from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_SCHEMA = StructType(
-    [
-        StructField("hack_license", StringType()),
-        StructField("salt", IntegerType()),
-        StructField("shift_start", TimestampNTZType()),
-        StructField("shift_end", TimestampNTZType()),
-        StructField("rides", LongType()),
-        StructField("cents", LongType()),
-        StructField("beyond", DoubleType()),
-        StructField("version", IntegerType()),
-    ]
-)
+from farebox.plans.fleet import merge_shift_buckets, shift_buckets, shifts_of_buckets
+from farebox.streaming.sinks import ChangelogWriter, read_changelog
 
 
-def ride_seconds(rides: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """The columns the shift state needs: pickup time as wall-clock seconds
-    since 1970 and the salt of that second."""
-    t = seconds_between(F.lit(EPOCH).cast("timestamp_ntz"), "pickup_datetime")
-    return rides.select(
-        "hack_license",
-        F.pmod(F.xxhash64(t), F.lit(salts)).cast("int").alias("salt"),
-        t.alias("t"),
-        F.coalesce(to_cents("total_amount"), F.lit(0)).alias("cents"),
-        beyond_cents("total_amount").alias("beyond"),
-    )
+class ShiftWriter(ChangelogWriter):
+    """``foreachBatch`` function adding the shift summaries of a batch of rides to the log in ``root``."""
 
+    def __init__(self, root: str, gap_hours: float = 6):
+        super().__init__(root)
+        self.gap_hours = gap_hours
 
-def merge_into_shifts(items: list[tuple[int, int, int, int, float]], gap_secs: float) -> list[list[int]]:
-    """Sweep (start, end, rides, cents, beyond) items sorted by start into shifts."""
-    merged: list[list[int]] = []
-    for start, end, rides, cents, beyond in sorted(items):
-        if merged and start - merged[-1][1] <= gap_secs:
-            last = merged[-1]
-            last[1] = max(last[1], end)
-            last[2] += rides
-            last[3] += cents
-            last[4] += beyond
-        else:
-            merged.append([start, end, rides, cents, beyond])
-    return merged
-
-
-def shift_state_updater(gap_hours: float):
-    """The per-driver state function for ``applyInPandasWithState``."""
-    gap_secs = gap_hours * 3600
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        driver, salt = key
-        points: dict[int, list[int]] = {}
-        for chunk in chunks:
-            grouped = chunk.groupby("t").agg(n=("t", "size"), cents=("cents", "sum"))
-            for t, n, cents in zip(grouped.index, grouped["n"], grouped["cents"]):
-                acc = points.setdefault(int(t), [0, 0, 0.0])
-                acc[0] += int(n)
-                acc[1] += int(cents)
-            # Added one by one, as pandas leaves NaN out of sums.
-            for t, beyond in chunk.loc[chunk["beyond"] != 0, ["t", "beyond"]].itertuples(index=False):
-                points[int(t)][2] += float(beyond)
-        if state.exists:
-            starts, ends, rides, cents, beyond, version = state.get
-            items = list(zip(starts, ends, rides, cents, beyond))
-        else:
-            items, version = [], 0
-        items += [(t, t, n, c, x) for t, (n, c, x) in points.items()]
-        shifts = merge_into_shifts(items, gap_secs)
-        version += 1
-        state.update(tuple([[s[i] for s in shifts] for i in range(5)] + [version]))
-        yield pd.DataFrame(
-            {
-                "hack_license": [driver] * len(shifts),
-                "salt": [int(salt)] * len(shifts),
-                "shift_start": [EPOCH + dt.timedelta(seconds=s[0]) for s in shifts],
-                "shift_end": [EPOCH + dt.timedelta(seconds=s[1]) for s in shifts],
-                "rides": [s[2] for s in shifts],
-                "cents": [s[3] for s in shifts],
-                "beyond": [s[4] for s in shifts],
-                "version": [version] * len(shifts),
-            }
-        )
-
-    return update
-
-
-def shift_stream(rides: DataFrame, gap_hours: float = 6, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Per-(driver, salt) interval lists, re-emitted in full whenever the group's rides arrive."""
-    return (
-        ride_seconds(rides, salts)
-        .groupBy("hack_license", "salt")
-        .applyInPandasWithState(
-            shift_state_updater(gap_hours), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-        )
-    )
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(shift_buckets(batch, self.gap_hours), batch_id)
 
 
 def current_shifts(spark: SparkSession, root: str, gap_hours: float = 6) -> DataFrame:
-    """Each driver's shifts: the newest interval lists of its groups, sweep-merged.
-
-    The merge runs over intervals only -- a few per group and day -- with a
-    running maximum of the interval ends per driver.
-    """
-    log = read_changelog(spark, posixpath.join(root, "shifts"))
-    newest = log.groupBy("hack_license", "salt").agg(F.max("version").alias("version"))
-    intervals = log.join(newest, ["hack_license", "salt", "version"])
-    w = Window.partitionBy("hack_license").orderBy("shift_start", "shift_end")
-    reach = F.max("shift_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(reach.isNull() | (seconds_between(reach, "shift_start") > gap_hours * 3600), 1).otherwise(0)
-    numbered = intervals.withColumn("_starts", starts).withColumn(
-        "_shift", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return numbered.groupBy("hack_license", "_shift").agg(
-        F.min("shift_start").alias("shift_start"),
-        F.max("shift_end").alias("shift_end"),
-        F.sum("rides").alias("rides"),
-        whole_sum(F.sum("cents"), F.sum("beyond")).alias("revenue"),
-    ).drop("_shift")
+    """Each driver's shifts by all batches in the log of ``ShiftWriter(root, gap_hours)``."""
+    return shifts_of_buckets(merge_shift_buckets(read_changelog(spark, root)), gap_hours)

@@ -137,3 +137,10 @@ def test_the_ride_join_shuffles_records_only_to_pair_them(spark, scratch, monkey
     for n, (trips, fares) in enumerate(_deliveries(spark)):
         writer(ride_join.record_stream(trips, fares), n)
         assert [plans[table].count("Exchange hashpartitioning") for table in ("records", "out")] == [0, 2]
+
+
+def test_streamed_shifts_need_no_state_stores(spark, scratch):
+    root = os.path.join(scratch, f"shifts-{time.time_ns()}")
+    build_rides(*_deliveries(spark)[0]).write.parquet(os.path.join(root, "rides", "out"))
+    assert [r.rides for r in sj.run_driver_sessions(spark, os.path.join(root, "rides"), os.path.join(root, "run")).collect()] == [1]
+    assert not [d for d, _, _ in os.walk(os.path.join(root, "run")) if os.path.basename(d) == "state"]

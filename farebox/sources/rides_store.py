@@ -2,11 +2,10 @@
 
 A delivery can hold records that were delivered before, and late records for
 earlier dates: a trip in one delivery may pair with a fare in another. The store
-therefore keeps all clean records beside the rides. As rides pair records of
-equal keys, a merge needs only what is new:
-
-* records that the store lacks,
-* new trips with all fares, and earlier trips with new fares.
+therefore keeps the clean records that have no partner yet beside the rides,
+which hold all others. As rides pair records of equal keys, a merge needs only
+the delivered records and the saved ones of the same keys. These are shuffled
+once, which both finds repeats and pairs trips with fares.
 
 What a merge adds is written to a version folder of its own, and earlier folders
 are never changed or removed. A version counts once its last part, the list of
@@ -28,8 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import money_sum, pickup_date
-from farebox.operators.cleaning import clean_fares, clean_trips
-from farebox.operators.joins import join_rides
+from farebox.operators.cleaning import trim_column_names, valid_fare, valid_trip
 from farebox.operators.materialize import materialize
 from farebox.plans.sql import money_sum as money_sum_sql
 from farebox.plans.sql import over_both_deliveries, with_rides
@@ -39,6 +37,9 @@ _VERSION = re.compile(r"version-(\d+)")
 _FIELDS = {f.name: f.dataType.simpleString() for f in [*TRIP_SCHEMA.fields, *FARE_SCHEMA.fields]}
 _COLUMNS = {"trips": CLEAN_TRIP_COLUMNS, "fares": FARE_COLUMNS, "rides": RIDE_COLUMNS}
 
+#: Bits of the map of delivered keys (8 MB).
+KEY_BITS = 1 << 26
+
 
 def _folders(spark: SparkSession, folder: str) -> dict[int, bool]:
     """The numbers of all versions in ``folder``, and whether each is complete."""
@@ -75,8 +76,58 @@ def read_saved_rides(spark: SparkSession, folder: str, version: int | None = Non
 
 
 def _write(rows: DataFrame, path: str) -> None:
-    """Write rows by pickup date, in files of even size."""
-    rows.withColumn("date", pickup_date()).hint("rebalance", "date").write.partitionBy("date").parquet(path)
+    """Write rows by pickup date."""
+    rows.withColumn("date", pickup_date()).write.partitionBy("date").parquet(path)
+
+
+def _saved_records(spark: SparkSession, folder: str, name: str, upto: list[int]) -> DataFrame:
+    """The trips or fares of earlier deliveries with their ``date``; one in several rides is repeated."""
+    rows = _read(spark, folder, name, upto).select(*_COLUMNS[name], "date")
+    return rows.unionAll(_read(spark, folder, "rides", upto).select(*_COLUMNS[name], "date"))
+
+
+def _with_keys_of(saved: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The ``saved`` records whose ride key occurs in ``delivered``, and few others.
+
+    Delivered keys set bits in a map of fixed size, which all tasks get, so saved
+    records are filtered where they lie.
+    """
+    bit = F.pmod(F.xxhash64(*RIDE_KEYS), F.lit(KEY_BITS))
+    keys = delivered.groupBy(F.bitmap_bucket_number(bit).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits"))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = saved.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(keys), "_bucket")
+    return marked.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*saved.columns)
+
+
+def _changes(spark: SparkSession, folder: str, known: list[int], trips: DataFrame, fares: DataFrame) -> DataFrame:
+    """What a delivery adds to the versions ``known``: new rides, and new trips and fares without partner.
+
+    ``part`` names the part of the version that a row belongs to.
+    """
+    delivered = {
+        "trips": trim_column_names(trips).select(*CLEAN_TRIP_COLUMNS).where(valid_trip()),
+        "fares": trim_column_names(fares).select(*FARE_COLUMNS).where(valid_fare()),
+    }
+    delivered = {name: rows.dropna(subset=RIDE_KEYS).withColumn("date", pickup_date()) for name, rows in delivered.items()}
+    saved = {name: _saved_records(spark, folder, name, known) for name in delivered} if known else {}
+    if saved:
+        keys = delivered["trips"].select("date", *RIDE_KEYS).unionAll(delivered["fares"].select("date", *RIDE_KEYS))
+        dates = keys.select("date").distinct()  # bounded by the calendar, as are those of the saved records
+        saved_dates = saved["trips"].select("date").unionAll(saved["fares"].select("date")).distinct()
+        late = keys.join(F.broadcast(saved_dates), "date", "left_semi")
+        saved = {name: _with_keys_of(rows.join(F.broadcast(dates), "date", "left_semi"), late) for name, rows in saved.items()}
+
+    def distinct_records(name: str) -> DataFrame:
+        rows = delivered[name].withColumn("_new", F.lit(True))
+        if saved:
+            rows = rows.unionByName(saved[name].withColumn("_new", F.lit(False)))
+        return rows.repartition(*RIDE_KEYS).groupBy(*_COLUMNS[name]).agg(F.min("_new").alias(f"_new_{name}"))
+
+    records = distinct_records("trips").join(distinct_records("fares"), RIDE_KEYS, "full_outer")
+    part = F.when(F.col("_new_fares").isNull(), "trips").when(F.col("_new_trips").isNull(), "fares").otherwise("rides")
+    new = F.greatest("_new_trips", "_new_fares")  # of the one that is there, or of either
+    return records.where(new).select(*RIDE_COLUMNS, part.alias("part"))
 
 
 def merge_delivery(spark: SparkSession, folder: str, trips: DataFrame, fares: DataFrame) -> int | None:
@@ -91,28 +142,11 @@ def merge_delivery(spark: SparkSession, folder: str, trips: DataFrame, fares: Da
     known = sorted(n for n, complete in present.items() if complete)
     version = max(present, default=0) + 1
 
-    def new_records(delivered: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """What the delivery adds, and the earlier records of its dates."""
-        delivered = materialize(delivered.dropna(subset=RIDE_KEYS).withColumn("date", pickup_date()))
-        dates = F.broadcast(delivered.select("date").distinct())  # bounded by the calendar
-        saved = _read(spark, folder, name, known).join(dates, "date", "left_semi").select(*_COLUMNS[name])
-        return delivered.select(*_COLUMNS[name]).subtract(saved), dates
-
-    added, dates = {}, {}
-    for name, delivered in (("trips", clean_trips(trips)), ("fares", clean_fares(fares))):
-        rows, dates[name] = new_records(delivered, name)
-        added[name] = materialize(rows)
-    if added["trips"].isEmpty() and added["fares"].isEmpty():
+    changes = materialize(_changes(spark, folder, known, trips, fares))
+    if changes.isEmpty():
         return None
-
-    def earlier(name: str, partner: str) -> DataFrame:
-        return _read(spark, folder, name, known).join(dates[partner], "date", "left_semi").select(*_COLUMNS[name])
-
-    rides = join_rides(added["trips"], added["fares"].unionAll(earlier("fares", "trips"))).unionAll(
-        join_rides(earlier("trips", "fares"), added["fares"])
-    )
-    for name, rows in (*added.items(), ("rides", rides)):
-        _write(rows, _part(folder, version, name))
+    for name, columns in _COLUMNS.items():
+        _write(changes.where(F.col("part") == name).select(*columns), _part(folder, version, name))
     if versions(spark, folder) != known:
         raise RuntimeError(f"another delivery was merged into {folder} meanwhile; merge this one again")
     counts = _read(spark, folder, "rides", [version]).groupBy("date").agg(F.count(F.lit(1)).alias("rides"))

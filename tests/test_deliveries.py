@@ -49,6 +49,33 @@ def test_merged_deliveries_equal_a_rebuild_and_repeats_change_nothing(spark, fol
     assert gained == {dt.date(2013, 1, 5): (1, 3, 54.0), dt.date(2013, 2, 1): (0, 1, 13.5)}
 
 
+def test_a_merge_shuffles_each_record_once(spark, folder, monkeypatch):
+    plans = []
+
+    def noting(function):
+        def noted(df, *args):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return function(df, *args)
+
+        return noted
+
+    for name in ("materialize", "_write"):
+        monkeypatch.setattr(rides_store, name, noting(getattr(rides_store, name)))
+    merged(spark, folder, FIRST)
+    # Once for trips and once for fares, to find repeats, to pair them and to write them.
+    assert sum(plan.count("Exchange") for plan in plans) == 2
+
+
+def test_late_partners_are_found_among_rides_and_single_records(spark, folder):
+    merged(spark, folder, ([trip("M1"), trip("M2")], [fare("M1")]))
+    assert merged(spark, folder, ([], [fare("M1", tip=9.0), fare("M1")])) == 2
+    assert merged(spark, folder, ([trip("M1", miles=5.0), trip("M1")], [fare("M2")])) == 3
+    rides = rides_store.read_saved_rides(spark, folder).collect()
+    assert sorted((r.medallion, r.trip_distance, r.tip_amount) for r in rides) == [
+        ("M1", 2.4, 2.0), ("M1", 2.4, 9.0), ("M1", 5.0, 2.0), ("M1", 5.0, 9.0), ("M2", 2.4, 2.0),
+    ]
+
+
 def test_a_merge_that_stops_halfway_leaves_the_table_as_it_was(spark, folder, monkeypatch):
     merged(spark, folder, FIRST)
     written = []

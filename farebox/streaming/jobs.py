@@ -81,12 +81,11 @@ def run_hourly_vendor_counts(spark: SparkSession, rides_folder: str, folder: str
 
 
 def run_payment_revenue(spark: SparkSession, rides_folder: str, folder: str) -> DataFrame:
-    log = posixpath.join(folder, "changelog")
-    q = start_changelog(
-        pipeline.payment_revenue(rides_table_stream(spark, rides_folder)), ChangelogWriter(log), posixpath.join(folder, "checkpoint")
-    )
-    q.awaitTermination()
-    return pipeline.revenue_from_cents(latest_by_key(spark, log, ["payment_type"]))
+    """Keep the revenue per payment type current from the streamed rides; returns the current totals."""
+    log = posixpath.join(folder, "revenue")
+    rides = rides_table_stream(spark, rides_folder)
+    start_changelog(rides, pipeline.RevenueWriter(log), posixpath.join(folder, "progress"), "append").awaitTermination()
+    return pipeline.current_revenue(spark, log)
 
 
 def run_driver_sessions(spark: SparkSession, rides_folder: str, folder: str, gap_hours: float = 6) -> DataFrame:

@@ -75,7 +75,8 @@ def publish(df: DataFrame, folder: str, *partition_by: str) -> None:
         return
     table = posixpath.dirname(folder)
     staged = posixpath.join(posixpath.dirname(table), "staged", uuid.uuid4().hex)
-    df.write.partitionBy(*partition_by).parquet(staged)
+    # These tables keep whole records for good, and Zstandard takes less disk than the usual codec.
+    df.write.partitionBy(*partition_by).parquet(staged, compression="zstd")
     files.mkdirs(path(table))
     if not files.rename(path(staged), target):
         raise OSError(f"could not move {staged} to {folder}")

@@ -144,3 +144,11 @@ def test_streamed_shifts_need_no_state_stores(spark, scratch):
     build_rides(*_deliveries(spark)[0]).write.parquet(os.path.join(root, "rides", "out"))
     assert [r.rides for r in sj.run_driver_sessions(spark, os.path.join(root, "rides"), os.path.join(root, "run")).collect()] == [1]
     assert not [d for d, _, _ in os.walk(os.path.join(root, "run")) if os.path.basename(d) == "state"]
+
+
+def test_streamed_revenue_needs_no_state_stores(spark, scratch):
+    root = os.path.join(scratch, f"revenue-{time.time_ns()}")
+    build_rides(*_deliveries(spark)[0]).write.parquet(os.path.join(root, "rides", "out"))
+    for _ in range(2):  # the second run finds nothing new
+        assert [tuple(r) for r in sj.run_payment_revenue(spark, os.path.join(root, "rides"), os.path.join(root, "run")).collect()] == [("CRD", 1, 13.5)]
+    assert not [d for d, _, _ in os.walk(os.path.join(root, "run")) if os.path.basename(d) == "state"]

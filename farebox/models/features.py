@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, QuantileDiscretizer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,9 @@ from farebox.functions import day_of_week, hour_of_day, pickup_date
 # Default split: train on pickups up to this date, test on later ones.
 DEFAULT_LAST_TRAIN_DATE = dt.date(2013, 1, 24)
 
+#: Ranges that trees tell apart in a feature of many values, each with an equal share of the rows.
+RANGES = 32
+
 
 #: Lowest and highest value of feature columns; values beyond are set to the limit.
 Limits = Mapping[str, tuple[float, float]]
@@ -57,3 +60,9 @@ def categorical_stages(cols: list[str]) -> tuple[list, list[str]]:
 
 def assembler(inputs: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+
+
+def range_stage(cols: list[str]) -> tuple[QuantileDiscretizer, list[str]]:
+    """Number the ranges of columns with many values, as trees would do."""
+    outs = [f"{c}_range" for c in cols]
+    return QuantileDiscretizer(numBuckets=RANGES, inputCols=cols, outputCols=outs, handleInvalid="keep"), outs

@@ -52,6 +52,19 @@ def test_card_classifier_auc(rides):
     assert all(0 <= r.card_probability <= 1 for r in rows) and auc >= 0.58
 
 
+def test_trees_learn_from_one_row_for_rides_with_the_same_features(spark, monkeypatch):
+    from pyspark.ml.regression import GBTRegressor
+
+    learnt, materialize = [], rides_models.materialize
+    monkeypatch.setattr(rides_models, "materialize", lambda df: learnt.append(sorted(map(tuple, df.select("label", "weight").collect()))) or materialize(df))
+    rows = [(float(miles), 8.0, 2.0, "CMT", 100.0 * miles + extra) for miles in (1, 9) for extra in (0, 0, 1, 2, 60)]
+    train = spark.createDataFrame(rows * 20, "miles double, f_hour double, f_dow double, vendor_id string, label double")
+    fitted = rides_models._fit_trees(GBTRegressor(maxIter=1, maxDepth=1), train, ["miles"], [], typical=True)
+    assert sorted({r.prediction for r in fitted.transform(train).collect()}) == [101.0, 901.0]
+    rides_models._fit_trees(GBTRegressor(maxIter=1, maxDepth=1), train, ["miles"], [])
+    assert learnt == [[(101.0, 100.0), (901.0, 100.0)], [(b + e, 20.0 * n) for b in (100.0, 900.0) for e, n in ((0, 2), (1, 1), (2, 1), (60, 1))]]
+
+
 def test_forecast_beats_last_week(rides):
     rows = demand_models.hourly_demand_forecast(rides).collect()
     grid = demand_models.hourly_counts_filled(rides, ["CMT", "VTS"], demand_models.DEFAULT_RANGE_START, demand_models.DEFAULT_RANGE_END)

@@ -136,12 +136,10 @@ def payment_type_classifier(
         ["trip_distance", "trip_time_in_secs", "passenger_count", "rate_code"],
         limits,
     )
-    cat_stages, cats = categorical_stages(["vendor_id"])
     model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=seed)
-    pipe = Pipeline(stages=cat_stages + [assembler(nums + ["f_hour", "f_dow"] + cats), model])
     labelled = df.withColumn("is_card", card_flag()).withColumn("label", F.col("is_card").cast("double"))
     train, test = split_by_date(labelled, last_train_date)
-    fitted = pipe.fit(train)
+    fitted = _fit_trees(model, train, nums[:2], nums[2:])
     return fitted.transform(test).select(
         *RIDE_KEYS, "is_card", vector_to_array("probability")[1].alias("card_probability")
     )

@@ -10,12 +10,14 @@ that it wants.
 
 from __future__ import annotations
 
+import codecs
 import io
 import os
 import posixpath
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,9 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from farebox.llm.text import PieceCache, share, shared, slices
+from farebox.llm.text import SLICE_CHARS, PieceCache, share, shared, slices
 from farebox.operators.materialize import materialize
 
 _SEEK_TABLE, _ID_TABLE = 0x184D2A5E, 0x184D2A50  # skippable frames
@@ -107,14 +110,39 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return share(spark, _Encoder(Tokenizer.from_file(path)))
 
 
+def _byte_letters() -> str:
+    """The letter that stands for each byte in a byte-level vocabulary."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(byte if byte in shown else next(others)) for byte in range(256))
+
+
 class _Encoder:
+    _LETTERS = _byte_letters()
+
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._pieces = PieceCache(self._encode_pieces)
+        # Whether each word, with the space before it, reaches the model whole.
+        split, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        self._words_whole = (
+            isinstance(split, ByteLevel)
+            and split.use_regex
+            and not split.add_prefix_space
+            and tokenizer.normalizer is None
+            and not any(PieceCache.WORD.fullmatch(token.content) for token in added)
+        )
 
     def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece. The model alone takes half the time of the whole tokenizer, so it gets the words."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
-        return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        whole = [self._words_whole and PieceCache.WORD.fullmatch(piece) is not None for piece in pieces]
+        words = "\n".join(compress(pieces, whole)).encode()
+        spelled = iter(codecs.charmap_decode(words, "strict", self._LETTERS)[0].split(self._LETTERS[ord("\n")]))
+        others = [piece for piece, is_word in zip(pieces, whole) if not is_word]
+        encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        model = self._tokenizer.model
+        return [[token.id for token in model.tokenize(next(spelled))] if is_word else next(encoded).ids for is_word in whole]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return self._pieces.encode(texts)
@@ -141,7 +169,7 @@ def write_token_files(
             writer = ShardWriter(out)
             for batch in batches:
                 ids = iter(batch["id"].astype(object).where(batch["id"].notna(), None))
-                for part in slices(batch["text"]):
+                for part in slices(batch["text"], 4 * SLICE_CHARS):
                     for tokens in encoder.encode(part):
                         doc_id = next(ids)
                         writer.add(None if doc_id is None else int(doc_id), np.append(tokens, end_id))

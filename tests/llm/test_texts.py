@@ -28,7 +28,7 @@ from farebox.llm import (
     token_files,
     toxicity,
 )
-from farebox.llm.text import share
+from farebox.llm.text import PieceCache, share
 
 WORDS = "the of and tree house river stone light cloud paper garden é ñandú größe 中文".split()
 
@@ -210,6 +210,23 @@ def test_credentials(spark, docs, empty):
     assert {r[0] for r in credentials.find_credentials(table).select(text).collect()} == {"[secret] [secret] end", f"only {loose} here"}
 
 
+def test_words_and_numbers_are_encoded_once_whatever_is_beside_them():
+    asked = []
+    cache = PieceCache(lambda pieces: [asked.append(piece) or [len(piece)] for piece in pieces])
+    found = cache.encode(["In 1999, a tree", "", "Of\nIn 1999."])
+    assert sorted(asked) == sorted(["In", " 1999", ",", " a", " tree", "Of", "\n", "."])
+    assert [ids.tolist() for ids in found] == [[2, 5, 1, 2, 5], [], [2, 1, 2, 5, 1]]
+
+
+def test_pieces_of_odd_texts_get_the_ids_of_whole_texts():
+    library = Tokenizer.from_file(jobs.tokenizer_file("byte_bpe_50k.json"))
+    rng = random.Random(8)
+    parts = ["The", " a", "é", "×", "中", "。", "😀", "\u0301", "'s", "12", "!", ".", ",", " ", "  ", "\n", "\t", "\x85", "\xa0", "\u1680", "\u2003", "\u3000", "\x1c", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(5000)]
+    encoder = token_files._Encoder(library)
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_encoders_equal_their_libraries(spark, docs, rows, tmp_path, empty):
     path = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})

@@ -4,9 +4,10 @@ Both feeds are read as one stream. Every record that was seen is kept in a saved
 Parquet table, which takes a small part of the disk that keyed state stores need
 for whole records. A micro-batch appends its records to that table as they are,
 and its new rides, those with a new trip or a new fare, to the rides table. One
-shuffle by ride key finds the first batch of each record and its partners.
-However late a record repeats or its partner arrives, no ride is lost or written
-twice.
+shuffle by ride key finds the first batch of each record and its partners. Of
+a long table only records with a ride key of this batch take part, unless the
+batch is very large. However late a record repeats or its partner arrives, no ride
+is lost or written twice.
 """
 
 from __future__ import annotations
@@ -30,6 +31,12 @@ RECORD_SCHEMA = StructType(
 )
 
 
+#: Saved bytes of a batch whose hashed ride keys are sent to all executors, at most: about a million records.
+MAX_SENT = 16 << 20
+#: Saved bytes of all records from which on this takes less time than pairing all of them again.
+MIN_TABLE = 16 << 20
+
+
 def record_stream(trips: DataFrame, fares: DataFrame) -> DataFrame:
     """The valid records of both feeds that have a whole ride key; others can never pair."""
     whole_key = F.lit(True)
@@ -51,6 +58,23 @@ def _first_seen(records: DataFrame, feed: str, columns: list[str]) -> DataFrame:
     return of_feed.repartition(*RIDE_KEYS).groupBy(*columns).agg(F.min("batch_id").alias(f"_{feed}_batch"))
 
 
+def _size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
+def _with_keys_of_batch(records: DataFrame, batch_id: int) -> DataFrame:
+    """``records`` without most of those whose ride key does not occur in the batch.
+
+    A new ride has a record of the batch, and copies of a record have the same
+    key, so the others cannot change what the batch adds.
+    """
+    hashed = F.xxhash64(*RIDE_KEYS)
+    keys = records.where(F.col("batch_id") == batch_id).select(hashed.alias("_key"))
+    return records.withColumn("_key", hashed).join(F.broadcast(keys), "_key", "left_semi").drop("_key")
+
+
 class RideWriter:
     """``foreachBatch`` function adding a batch of ``record_stream`` to the tables in ``folder``.
 
@@ -66,10 +90,13 @@ class RideWriter:
         return spark.read.schema(RECORD_SCHEMA).parquet(posixpath.join(self.folder, "records"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, table = batch.sparkSession, posixpath.join(self.folder, "records")
         seen = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        publish(seen, batch_folder(posixpath.join(self.folder, "records"), batch_id), "feed")
+        publish(seen, batch_folder(table, batch_id), "feed")
 
-        records = self._records(batch.sparkSession).where(F.col("batch_id") <= batch_id)
+        records = self._records(spark).where(F.col("batch_id") <= batch_id)
+        if batch_id > 0 and _size(spark, table) >= MIN_TABLE and _size(spark, batch_folder(table, batch_id)) <= MAX_SENT:
+            records = _with_keys_of_batch(records, batch_id)
         trips, fares = _first_seen(records, "trip", CLEAN_TRIP_COLUMNS), _first_seen(records, "fare", FARE_COLUMNS)
         rides = join_rides(trips, fares, "_trip_batch", "_fare_batch")
         new = F.greatest("_trip_batch", "_fare_batch") == batch_id

@@ -139,6 +139,25 @@ def test_the_ride_join_shuffles_records_only_to_pair_them(spark, scratch, monkey
         assert [plans[table].count("Exchange hashpartitioning") for table in ("records", "out")] == [0, 2]
 
 
+@pytest.mark.parametrize("max_sent, paired", [(1 << 20, [1, 2, 2, 2]), (0, [1, 2, 3, 4])])
+def test_only_rides_of_the_batch_are_paired_again(spark, scratch, monkeypatch, max_sent, paired):
+    join, seen = ride_join.join_rides, []
+
+    def counted(trips, fares, *also):
+        seen.append(trips.count())
+        return join(trips, fares, *also)
+
+    monkeypatch.setattr(ride_join, "join_rides", counted)
+    monkeypatch.setattr(ride_join, "MAX_SENT", max_sent)
+    monkeypatch.setattr(ride_join, "MIN_TABLE", 0)
+    root = os.path.join(scratch, f"paired-{time.time_ns()}")
+    writer = ride_join.RideWriter(root)
+    for n in range(4):  # each fare comes one batch after its trip
+        writer(ride_join.record_stream(trips_df(spark, [trip(f"M{n}")]), fares_df(spark, [fare(f"M{n - 1}")])), n)
+    assert seen == paired
+    assert sorted(r.medallion for r in sj.read_rides(spark, root).collect()) == ["M0", "M1", "M2"]
+
+
 def test_streamed_shifts_need_no_state_stores(spark, scratch):
     root = os.path.join(scratch, f"shifts-{time.time_ns()}")
     build_rides(*_deliveries(spark)[0]).write.parquet(os.path.join(root, "rides", "out"))
